@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schema
-from crashlens.operators import derive, factors, reports, typed, versions
+from crashlens.operators import derive, factors, features, lookups, reports, sketches, typed, versions
+from crashlens.plans import modeling
 from crashlens.sources import raw as sources
 
 
@@ -238,3 +239,110 @@ def widespread_vehicle_types(spark: SparkSession, base_dir: str, k: int = 10) ->
 
 def widespread_vehicle_breakdown(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return reports.widespread_vehicle_breakdown(borough_vehicle_counts(spark, base_dir), k)
+
+
+# Lookups and sketches ------------------------------------------------------------
+
+def borough_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.borough_backfill(current_crashes(spark, base_dir), zip_areas(spark, base_dir))
+
+
+def zip_area_crash_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.zip_area_crash_density(current_crashes(spark, base_dir), zip_areas(spark, base_dir))
+
+
+def casualty_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.casualty_reconciliation(current_crashes(spark, base_dir), persons(spark, base_dir))
+
+
+def person_casualty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.person_casualty_counts(persons(spark, base_dir))
+
+
+def approx_distinct_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_locations(current_crashes(spark, base_dir))
+
+
+def approx_injury_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_injury_quantiles(current_crashes(spark, base_dir))
+
+
+# Features and models ------------------------------------------------------------
+
+def index_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    complete = modeling.complete_case_table(current_crashes(spark, base_dir))
+    return features.index_conditions(complete).select(
+        schema.KEY, "lighting_condition", "lighting_index", "environmental_condition", "environment_index"
+    )
+
+
+def one_hot_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    complete = modeling.complete_case_table(current_crashes(spark, base_dir))
+    encoded = features.one_hot_conditions(features.index_conditions(complete))
+    return encoded.select(
+        schema.KEY,
+        features.as_array("lighting_ohe").alias("lighting_vec"),
+        features.as_array("environment_ohe").alias("environment_vec"),
+    )
+
+
+def regression_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    complete = modeling.complete_case_table(current_crashes(spark, base_dir))
+    return modeling.regression_dataset(complete).select(schema.KEY, features.as_array("features"), "label")
+
+
+def index_environment(spark: SparkSession, base_dir: str) -> DataFrame:
+    derived = derive.derived_crash_table(current_crashes(spark, base_dir))
+    return features.index_environment(derived).select(schema.KEY, "environmental_condition", "environment_index")
+
+
+def classification_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    dataset = modeling.classification_dataset(current_crashes(spark, base_dir))
+    return dataset.select(schema.KEY, features.as_array("features"), "label")
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.train_test_split(current_crashes(spark, base_dir))
+
+
+def severity_forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = modeling.run_severity_regression(current_crashes(spark, base_dir))
+    return run.trees(spark)
+
+
+def severity_forest_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.run_severity_regression(current_crashes(spark, base_dir)).predictions
+
+
+def regression_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE of the severity forest; optimistic, because a feature contains the label."""
+    return modeling.run_severity_regression(current_crashes(spark, base_dir)).rmse()
+
+
+def fatality_logistic_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.run_fatality_classification(current_crashes(spark, base_dir)).parameters(spark)
+
+
+def fatality_logistic_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.run_fatality_classification(current_crashes(spark, base_dir)).predictions
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.run_fatality_classification(current_crashes(spark, base_dir)).auc()
+
+
+def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.run_fatality_classification(current_crashes(spark, base_dir)).metrics().select("accuracy")
+
+
+def weighted_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = modeling.run_fatality_classification(current_crashes(spark, base_dir))
+    return run.metrics().select("weighted_precision")
+
+
+def weighted_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.run_fatality_classification(current_crashes(spark, base_dir)).metrics().select("weighted_recall")
+
+
+def fatality_confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.run_fatality_classification(current_crashes(spark, base_dir)).confusion()
