@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens import schema
 from crashlens.operators import derive, factors, features, lookups, reports, sketches, typed, versions
 from crashlens.plans import modeling
+from crashlens.session import new_run_dir
+from crashlens.streaming import aggregates, ingest
 from crashlens.sources import raw as sources
 
 
@@ -346,3 +348,35 @@ def weighted_recall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fatality_confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.run_fatality_classification(current_crashes(spark, base_dir)).confusion()
+
+
+# Streaming ----------------------------------------------------------------------
+
+def crash_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the crash feed into a fresh current crash table and return that table."""
+    run = new_run_dir(spark, "crash_stream_ingest")
+    feed = ingest.read_feed(spark, base_dir, f"{sources.CRASH_RECORDS}.parquet")
+    ingest.run_until_caught_up(
+        ingest.start_ingest(feed, f"{run}/current", f"{run}/quarantine", f"{run}/checkpoints")
+    )
+    return ingest.read_current_table(spark, f"{run}/current")
+
+
+def _stream_result(spark: SparkSession, base_dir: str, name: str, result: aggregates.StreamingResult) -> DataFrame:
+    run = new_run_dir(spark, name)
+    feed = ingest.read_feed(spark, base_dir, f"{sources.CRASH_RECORDS}.parquet")
+    query = aggregates.start_streaming_result(feed, result, f"{run}/deltas", f"{run}/checkpoint")
+    ingest.run_until_caught_up([query])
+    return aggregates.read_streaming_result(spark, result, f"{run}/deltas")
+
+
+def stream_borough_hour_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream_result(spark, base_dir, "stream_borough_hour_severity", aggregates.BoroughHourSeverity())
+
+
+def stream_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream_result(spark, base_dir, "stream_daily_counts", aggregates.DailyCounts())
+
+
+def stream_factor_search_share(spark: SparkSession, base_dir: str, term: str = factors.UNSPECIFIED) -> DataFrame:
+    return _stream_result(spark, base_dir, "stream_factor_search_share", aggregates.FactorSearchShare(term))

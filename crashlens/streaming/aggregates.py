@@ -1,0 +1,289 @@
+"""Streaming aggregates over the current crashes, with replacement of earlier versions.
+
+A crash can be re-exported long after its first delivery, and its new
+version must replace the old one's contribution.  A stateful step
+(``transformWithStateInPandas`` with one map-state entry per crash) remembers
+each crash's current version and, when a greater version arrives, emits a retraction of
+the old contribution and an addition of the new one.  Each micro-batch then
+sums those signed changes per result group inside Spark and appends one row
+per (batch, group) to a delta folder.
+
+Results are the sum of the deltas per group.  A batch replayed after a
+failure writes the very same (batch, group) rows again; readers keep one row
+per (batch, group), so replays are never counted twice.  State and progress
+live in the checkpoint folder, so the job survives stops and restarts, and no
+row is ever dropped for lateness.
+"""
+
+from __future__ import annotations
+
+import datetime
+import json
+import math
+from collections.abc import Iterator
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from crashlens import schema
+from crashlens.functions.search import UNSPECIFIED, factor_matches
+from crashlens.operators.typed import type_crashes
+
+BATCH_COLUMN = "_batch_id"
+
+# The per-crash state function runs in Python workers.  Shipping this module's
+# functions by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Fields a crash contributes to the streaming results.
+CONTRIBUTION_FIELDS = ["borough", "hour_of_day", "persons_killed", "crash_date", "factor_1", "factor_2"]
+CONTRIBUTION_DDL = (
+    "borough string, hour_of_day int, persons_killed int, crash_date date, factor_1 string, factor_2 string"
+)
+CHANGE_DDL = "sign int, " + CONTRIBUTION_DDL
+_STATE_KEY = StructType([StructField("collision_id", LongType())])
+_STATE_VALUE = StructType([StructField("version_and_contribution", StringType())])
+
+# Hash buckets of collision_id that group rows for the state function: enough
+# to spread over every task, few enough that each Python call gets many rows.
+# The count is part of the checkpointed state layout; keep it across restarts.
+STATE_BUCKETS = 1024
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Plain values the state function uses (it may run where the package is absent).
+KEY = schema.KEY
+# Version order: published_at, then every other typed column in table order.
+VERSION_COLUMNS = list(schema.TYPED_COLUMNS[1:])
+_INT_FIELDS = {"hour_of_day", "persons_killed"}
+
+
+def _is_null(v) -> bool:
+    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+
+
+def _version_cell(v) -> list:
+    """Order-preserving, JSON-safe form of one value; null sorts lowest."""
+    if _is_null(v):
+        return [0]
+    if isinstance(v, pd.Timestamp):
+        return [1, int(v.value)]
+    if isinstance(v, datetime.datetime):
+        return [1, int(pd.Timestamp(v).value)]
+    if isinstance(v, datetime.date):
+        return [1, v.toordinal()]
+    if hasattr(v, "item"):
+        v = v.item()
+    return [1, v]
+
+
+def _contribution(row: dict) -> tuple:
+    out = []
+    for f in CONTRIBUTION_FIELDS:
+        v = row[f]
+        if _is_null(v):
+            out.append(None)
+        elif f in _INT_FIELDS:
+            out.append(int(v))
+        elif f == "crash_date":
+            out.append(v.date() if isinstance(v, (pd.Timestamp, datetime.datetime)) else v)
+        else:
+            out.append(str(v))
+    return tuple(out)
+
+
+def _encode(contribution: tuple) -> list:
+    out = list(contribution)
+    i = CONTRIBUTION_FIELDS.index("crash_date")
+    out[i] = None if out[i] is None else out[i].toordinal()
+    return out
+
+
+def _decode(encoded: list) -> tuple:
+    out = list(encoded)
+    i = CONTRIBUTION_FIELDS.index("crash_date")
+    out[i] = None if out[i] is None else datetime.date.fromordinal(out[i])
+    return tuple(out)
+
+
+class CrashVersionTracker(StatefulProcessor):
+    """Remembers the current version of every crash; emits -old/+new contributions.
+
+    Rows arrive grouped by a hash bucket of collision_id, so one Python call
+    handles a whole bucket's rows of a micro-batch.  Each crash has its own
+    entry in the bucket's map state (RocksDB), read and written one entry at a
+    time, so a batch costs in proportion to its rows, never to the state size.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.crashes = handle.getMapState("crashes", _STATE_KEY, _STATE_VALUE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        best: dict[int, tuple[list, dict]] = {}
+        for pdf in rows:
+            for row in pdf.to_dict("records"):
+                cid = int(row[KEY])
+                version = [_version_cell(row[c]) for c in VERSION_COLUMNS]
+                if cid not in best or version > best[cid][0]:
+                    best[cid] = (version, row)
+        changes = []
+        for cid, (version, row) in best.items():
+            entry = (cid,)
+            old = None
+            if self.crashes.containsKey(entry):
+                old = json.loads(self.crashes.getValue(entry)[0])
+                if version <= old[0]:
+                    continue
+                changes.append((-1, *_decode(old[1])))
+            new = _contribution(row)
+            changes.append((1, *new))
+            self.crashes.updateValue(entry, (json.dumps([version, _encode(new)]),))
+        if changes:
+            yield pd.DataFrame(changes, columns=["sign", *CONTRIBUTION_FIELDS])
+
+    def close(self) -> None:
+        pass
+
+
+def contribution_changes(raw_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Signed contribution changes of the crashes in a raw feed stream."""
+    typed = type_crashes(raw_stream).select(*schema.TYPED_COLUMNS)
+    bucketed = typed.withColumn("_bucket", F.pmod(F.xxhash64(schema.KEY), F.lit(buckets)))
+    return bucketed.groupBy("_bucket").transformWithStateInPandas(
+        statefulProcessor=CrashVersionTracker(), outputStructType=CHANGE_DDL, outputMode="Append", timeMode="None"
+    )
+
+
+class StreamingResult:
+    """One streaming result: how changes become group deltas and deltas a result."""
+
+    groups: list[str] = []
+
+    def deltas(self, changes: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def result(self, totals: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+
+class BoroughHourSeverity(StreamingResult):
+    groups = ["borough", "hour_of_day"]
+
+    def deltas(self, changes: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        return changes.groupBy(*self.groups).agg(
+            F.sum(sign).cast("bigint").alias("d_accidents"),
+            F.sum(sign * F.col("persons_killed")).cast("bigint").alias("d_severity"),
+            F.sum(F.when(F.col("persons_killed").isNotNull(), sign).otherwise(0)).cast("bigint").alias("d_known"),
+        )
+
+    def result(self, totals: DataFrame) -> DataFrame:
+        return totals.where(F.col("d_accidents") > 0).select(
+            "borough",
+            "hour_of_day",
+            F.col("d_accidents").alias("total_accidents"),
+            F.when(F.col("d_known") > 0, F.col("d_severity")).alias("total_severity"),
+        )
+
+
+class DailyCounts(StreamingResult):
+    groups = ["crash_date"]
+
+    def deltas(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.groups).agg(F.sum("sign").cast("bigint").alias("d_n"))
+
+    def result(self, totals: DataFrame) -> DataFrame:
+        return totals.where(F.col("d_n") > 0).select("crash_date", F.col("d_n").alias("n")).orderBy(
+            F.asc_nulls_last("crash_date")
+        )
+
+
+class FactorSearchShare(StreamingResult):
+    groups: list[str] = []
+
+    def __init__(self, term: str = UNSPECIFIED):
+        self.term = term
+
+    def deltas(self, changes: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        return changes.agg(
+            F.sum(sign).cast("bigint").alias("d_total"),
+            F.sum(F.when(factor_matches(self.term), sign).otherwise(0)).cast("bigint").alias("d_matching"),
+        )
+
+    def result(self, totals: DataFrame) -> DataFrame:
+        total = F.coalesce(F.col("d_total"), F.lit(0).cast("bigint"))
+        matching = F.coalesce(F.col("d_matching"), F.lit(0).cast("bigint"))
+        return totals.select(
+            F.lit(self.term).alias("term"),
+            matching.alias("matching"),
+            total.alias("total"),
+            F.coalesce(F.try_divide(matching * F.lit(100.0), total), F.lit(0.0)).alias("pct"),
+        )
+
+
+def _append_deltas(result: StreamingResult, delta_dir: str):
+    def write(changes: DataFrame, batch_id: int) -> None:
+        deltas = result.deltas(changes).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        deltas.write.mode("append").parquet(delta_dir)
+
+    return write
+
+
+def start_streaming_result(
+    raw_stream: DataFrame,
+    result: StreamingResult,
+    delta_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the changes -> deltas query; the delta folder starts as an empty table."""
+    spark = raw_stream.sparkSession
+    no_changes = spark.createDataFrame([], CHANGE_DDL)
+    result.deltas(no_changes).withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")).where(F.lit(False)).write.mode(
+        "append"
+    ).parquet(delta_dir)
+    writer = (
+        contribution_changes(raw_stream)
+        .writeStream.outputMode("append")
+        .foreachBatch(_append_deltas(result, delta_dir))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
+    return start_with_rocksdb(spark, writer)
+
+
+def start_with_rocksdb(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query on the RocksDB state store, which per-entry map state needs.
+
+    The query keeps the provider it started with (it is recorded in the
+    checkpoint); the session's own setting is restored right after the start.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def read_streaming_result(spark: SparkSession, result: StreamingResult, delta_dir: str) -> DataFrame:
+    """Sum the deltas per group, counting every (batch, group) row once."""
+    deltas = spark.read.parquet(delta_dir)
+    once = deltas.dropDuplicates([BATCH_COLUMN, *result.groups])
+    measures = [c for c in deltas.columns if c.startswith("d_")]
+    totals = once.groupBy(*result.groups).agg(*[F.sum(c).alias(c) for c in measures])
+    return result.result(totals)
