@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens import schema
 from crashlens.operators import derive, factors, features, lookups, reports, sketches, typed, versions
 from crashlens.plans import modeling
+from crashlens.plans import reports as report_plans
 from crashlens.session import new_run_dir
 from crashlens.streaming import aggregates, ingest
 from crashlens.sources import raw as sources
@@ -380,3 +381,50 @@ def stream_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_factor_search_share(spark: SparkSession, base_dir: str, term: str = factors.UNSPECIFIED) -> DataFrame:
     return _stream_result(spark, base_dir, "stream_factor_search_share", aggregates.FactorSearchShare(term))
+
+
+# End-to-end analyses ---------------------------------------------------------------
+# Each run writes to a new folder under the session's checkpoint folder.
+
+def _analysis(spark: SparkSession, base_dir: str, name: str, step) -> DataFrame:
+    out_dir = new_run_dir(spark, name)
+    current = report_plans.prepare_current(raw_crashes(spark, base_dir), out_dir)
+    return step(current, out_dir)
+
+
+def exploratory_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _analysis(spark, base_dir, "exploratory_report", report_plans.exploratory_report_from)
+
+
+def severity_hotspot_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _analysis(spark, base_dir, "severity_hotspot_report", report_plans.severity_hotspot_report_from)
+
+
+def lighting_environment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _analysis(spark, base_dir, "lighting_environment_report", report_plans.lighting_environment_report_from)
+
+
+def road_surface_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _analysis(spark, base_dir, "road_surface_report", report_plans.road_surface_report_from)
+
+
+def adverse_factor_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _analysis(spark, base_dir, "adverse_factor_report", report_plans.adverse_factor_report_from)
+
+
+def vehicle_spread_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _analysis(spark, base_dir, "vehicle_spread_report", report_plans.vehicle_spread_report_from)
+
+
+def severity_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forest fit and test RMSE; the RMSE is optimistic because a feature contains the label."""
+    return _analysis(spark, base_dir, "severity_regression", report_plans.severity_regression_from)
+
+
+def fatality_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _analysis(spark, base_dir, "fatality_classification", report_plans.fatality_classification_from)
+
+
+def crash_analysis_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    out_dir = new_run_dir(spark, "crash_analysis_run")
+    return report_plans.crash_analysis_run_from(spark, raw_crashes(spark, base_dir), out_dir)

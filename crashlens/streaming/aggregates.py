@@ -33,6 +33,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from crashlens import schema
 from crashlens.functions.search import UNSPECIFIED, factor_matches
+from crashlens.operators import factors, reports
 from crashlens.operators.typed import type_crashes
 
 BATCH_COLUMN = "_batch_id"
@@ -287,3 +288,9 @@ def read_streaming_result(spark: SparkSession, result: StreamingResult, delta_di
     measures = [c for c in deltas.columns if c.startswith("d_")]
     totals = once.groupBy(*result.groups).agg(*[F.sum(c).alias(c) for c in measures])
     return result.result(totals)
+
+
+# Reference SQL (DuckDB): after all rows, each streaming result equals its batch query.
+STREAM_BOROUGH_HOUR_SEVERITY_SQL = reports.BOROUGH_HOUR_SEVERITY_SQL
+STREAM_DAILY_COUNTS_SQL = reports.DAILY_COUNTS_SQL
+STREAM_FACTOR_SEARCH_SHARE_SQL = factors.FACTOR_SEARCH_SHARE_SQL

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens import schema
 from crashlens.operators.typed import crash_quarantine, type_crashes
+from crashlens.operators import versions
 from crashlens.operators.versions import latest_versions
 from crashlens.sources.raw import bind_raw_crashes
 
@@ -106,3 +107,7 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"streaming query failed: {q.exception()}")
+
+
+# Reference SQL (DuckDB): after all rows, the ingested table equals the batch one.
+CRASH_STREAM_INGEST_SQL = versions.LATEST_CRASH_VERSIONS_SQL
