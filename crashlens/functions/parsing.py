@@ -38,16 +38,13 @@ def lenient_int(c: Column | str) -> Column:
     '2.0' and '2.7' give 2, ' 7 ' gives 7, '-1' gives -1; 'abc', '1e1', '',
     'N/A' and values outside the 32-bit range give null.
     """
-    c = _col(c)
-    whole = F.regexp_extract(c, INTEGER_PATTERN, 1)
-    return F.when(c.rlike(INTEGER_PATTERN), whole.try_cast("int"))
+    # One regex per value: a failed match extracts '', which casts to null.
+    return F.regexp_extract(_col(c), INTEGER_PATTERN, 1).try_cast("int")
 
 
 def decimal_double(c: Column | str) -> Column:
     """Double value of decimal text (sign, fraction, exponent allowed); null otherwise."""
-    c = _col(c)
-    number = F.regexp_extract(c, DECIMAL_PATTERN, 1)
-    return F.when(c.rlike(DECIMAL_PATTERN), number.try_cast("double"))
+    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double")
 
 
 def strict_date(c: Column | str, fmt: str = DATE_FORMAT, pattern: str = DATE_PATTERN) -> Column:
@@ -59,8 +56,10 @@ def strict_date(c: Column | str, fmt: str = DATE_FORMAT, pattern: str = DATE_PAT
 def strict_minute_of_day(c: Column | str) -> Column:
     """Minutes after midnight of text written exactly as ``HH:mm``; no time zone involved."""
     c = _col(c)
-    hours = F.regexp_extract(c, TIME_PATTERN, 1).try_cast("int")
-    minutes = F.regexp_extract(c, TIME_PATTERN, 2).try_cast("int")
+    # The pattern fixes every position, so after one match the digits are
+    # plain substrings.
+    hours = F.substring(c, 1, 2).try_cast("int")
+    minutes = F.substring(c, 4, 2).try_cast("int")
     return F.when(c.rlike(TIME_PATTERN), hours * 60 + minutes)
 
 

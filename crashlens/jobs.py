@@ -14,6 +14,7 @@ from crashlens import schema
 from crashlens.operators import derive, factors, features, lookups, reports, sketches, typed, versions
 from crashlens.plans import modeling
 from crashlens.plans import reports as report_plans
+from crashlens.plans import tables
 from crashlens.session import new_run_dir
 from crashlens.streaming import aggregates, ingest
 from crashlens.sources import raw as sources
@@ -31,8 +32,12 @@ def typed_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per crash: the greatest delivered version of each collision_id."""
-    return versions.latest_versions(typed_crashes(spark, base_dir))
+    """One current row per crash: the greatest delivered version of each collision_id.
+
+    Read from the current crash table written for this snapshot of the extract
+    (written on first use), so jobs share one typing and de-duplication pass.
+    """
+    return tables.current_table(spark, sources.table_path(base_dir, sources.CRASH_RECORDS))
 
 
 def corrections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,6 +105,11 @@ def correction_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.apply_corrections(current_crashes(spark, base_dir), corrections(spark, base_dir))
 
 
+def orphan_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revisions naming a collision_id that has no current crash (they change nothing)."""
+    return versions.orphan_corrections(current_crashes(spark, base_dir), corrections(spark, base_dir))
+
+
 # Derived measures -------------------------------------------------------------
 
 def severity_score(spark: SparkSession, base_dir: str) -> DataFrame:

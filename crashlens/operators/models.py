@@ -1,10 +1,8 @@
 """Severity models: a seeded random-forest regressor and a logistic fatality classifier.
 
-Model fits are the only eager steps.  Their input is first written to the
-session's checkpoint folder (``DataFrame.checkpoint``), which cuts the lineage
-back to the raw extract: every training pass then reads the compact feature
-table instead of re-typing and re-deduplicating crashes, and a lost executor
-re-reads the checkpoint rather than recomputing the plan.
+Model fits are the only eager steps.  Their input derives from a written
+current crash table, so each training pass re-reads compact Parquet, and a
+lost executor recomputes from that table rather than from the raw text.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.operators.features import _ALL_ENV_CTE, SPLIT_SQL, TEST, TRAIN
-from crashlens.session import checkpoint_root
 
 FOREST_TREES = 20
 FOREST_DEPTH = 5
@@ -29,12 +26,6 @@ FOREST_SEED = 42
 ROWS_PER_PARTITION = 500_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back with its lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def deterministic_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Hash-partition by crash key into a count derived from the data, sorted by key.
 

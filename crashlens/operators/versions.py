@@ -127,7 +127,7 @@ def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def orphan_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrections naming a collision_id that has no current crash."""
-    return corrections.join(current.select(schema.KEY), schema.KEY, "left_anti")
+    return corrections.join(current.select(schema.KEY), schema.KEY, "left_anti").select(*corrections.columns)
 
 
 # Reference SQL (DuckDB).  CURRENT_CRASHES_CTE defines ``typed`` and
@@ -187,3 +187,8 @@ SELECT c.* REPLACE (coalesce(f.inj, c.persons_injured) AS persons_injured,
 FROM current c LEFT JOIN folded f USING (collision_id)
 WHERE NOT coalesce(f.deleted, false)
 """
+
+ORPHAN_CORRECTIONS_SQL = CURRENT_CRASHES_CTE + (
+    "SELECT k.* FROM crash_corrections k WHERE NOT EXISTS "
+    "(SELECT 1 FROM current c WHERE c.collision_id = k.collision_id)"
+)

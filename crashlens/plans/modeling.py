@@ -1,8 +1,9 @@
 """Model training plans: features, split, fit, score and evaluate.
 
-Each plan writes its feature table once (checkpoint) and runs every fitting
-and scoring pass over that table.  Fitted models stay in memory for scoring
-and can be saved with :func:`save_model` by callers that keep them.
+Plans take the current crashes as a written table (the jobs and analyses pass
+one), so every fitting and scoring pass re-reads compact Parquet plus a
+projection, never the raw text.  Fitted models stay in memory for scoring and
+can be saved with :func:`save_model` by callers that keep them.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from crashlens.operators import derive, features, metrics, models
 
 
 def complete_case_table(current: DataFrame) -> DataFrame:
-    """Complete cases of the analysis table, written once for the passes that follow."""
-    return models.materialize(derive.complete_cases(derive.derived_crash_table(current)))
+    """Complete cases of the analysis table (a projection and filter of ``current``)."""
+    return derive.complete_cases(derive.derived_crash_table(current))
 
 
 def regression_dataset(complete: DataFrame, seed: int = features.DEFAULT_SEED) -> DataFrame:
@@ -31,7 +32,7 @@ def regression_dataset(complete: DataFrame, seed: int = features.DEFAULT_SEED) -
 
 def classification_dataset(current: DataFrame, seed: int = features.DEFAULT_SEED) -> DataFrame:
     """All current crashes with the environment index, one-slot feature, label and split."""
-    derived = models.materialize(derive.derived_crash_table(current))
+    derived = derive.derived_crash_table(current)
     indexed = features.index_environment(derived)
     return features.classification_features(indexed).withColumn("split", features.split_of(schema.KEY, seed))
 

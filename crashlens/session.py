@@ -7,7 +7,6 @@ so tests and single-machine runs work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,15 +41,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/crashlens/{job}/{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/")
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent of a local path; remote stores need no folders."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
