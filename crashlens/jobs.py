@@ -26,11 +26,18 @@ def raw_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
     return sources.read_raw_crashes(spark, sources.table_path(base_dir, sources.CRASH_RECORDS))
 
 
-def typed_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw row typed; bad values become null."""
+def typed_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw row typed, as a lazy plan; bad values become null."""
     return typed.type_crashes(raw_crashes(spark, base_dir))
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder for this run of job ``name`` and read it back."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def current_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per crash: the greatest delivered version of each collision_id.
 
@@ -79,8 +86,14 @@ def cast_count_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed.cast_count_columns(raw_crashes(spark, base_dir))
 
 
+def typed_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the typed crash table (every raw row, repeats included) and return it."""
+    return _written(spark, "typed_crashes", typed_input(spark, base_dir))
+
+
 def crash_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return typed.crash_quarantine(raw_crashes(spark, base_dir))
+    """Write the rows with unparseable values, apart from the typed table, and return them."""
+    return _written(spark, "crash_quarantine", typed.crash_quarantine(raw_crashes(spark, base_dir)))
 
 
 def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +107,7 @@ def latest_crash_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base_dir: str, max_days: int = 30) -> DataFrame:
-    return versions.late_arrivals(typed_crashes(spark, base_dir), max_days)
+    return versions.late_arrivals(typed_input(spark, base_dir), max_days)
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +115,16 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def correction_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return versions.apply_corrections(current_crashes(spark, base_dir), corrections(spark, base_dir))
+    """Write the corrected current crash table and the orphan revisions; return the table.
+
+    The merge always starts from the delivered current crashes, so a rerun
+    writes the same table.
+    """
+    current, revisions = current_crashes(spark, base_dir), corrections(spark, base_dir)
+    run = new_run_dir(spark, "correction_merge")
+    versions.orphan_corrections(current, revisions).write.parquet(f"{run}/orphan_corrections")
+    versions.apply_corrections(current, revisions).write.parquet(f"{run}/current_crashes")
+    return spark.read.parquet(f"{run}/current_crashes")
 
 
 def orphan_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,11 +167,12 @@ def severity_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def derived_crash_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return derive.derived_crash_table(current_crashes(spark, base_dir))
+    """Write the analysis table (bands, totals and labels per current crash) and return it."""
+    return _written(spark, "derived_crash_table", derive.derived_crash_table(current_crashes(spark, base_dir)))
 
 
 def complete_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    return derive.complete_cases(derived_crash_table(spark, base_dir))
+    return derive.complete_cases(derive.derived_crash_table(current_crashes(spark, base_dir)))
 
 
 def adverse_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
