@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from crashlens import jobs
-from crashlens.operators import factors, reports, sketches
+from crashlens.operators import factors, reports, sketches, typed, versions
 
 
 def test_approx_distinct_locations_within_tolerance(spark, data_dir):
@@ -74,10 +74,19 @@ def test_search_filter_reaches_the_scan(spark, data_dir):
 
 
 def test_dedup_combines_before_the_shuffle(spark, data_dir):
-    plan = _plan(jobs.current_crashes(spark, f"{data_dir}/sf0.001"))
+    raw = jobs.raw_crashes(spark, f"{data_dir}/sf0.001")
+    plan = _plan(versions.latest_versions(typed.type_crashes(raw)))
     assert "partial_max" in plan
 
 
+def test_current_table_is_written_once_and_reused(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    first = jobs.current_crashes(spark, base).inputFiles()
+    second = jobs.current_crashes(spark, base).inputFiles()
+    assert first == second
+    assert "FileScan parquet" in _plan(jobs.current_crashes(spark, base))
+
+
 def test_density_counts_before_joining(spark, data_dir):
     plan = _plan(jobs.zip_area_crash_density(spark, f"{data_dir}/sf0.001"))
     assert "partial_count" in plan
