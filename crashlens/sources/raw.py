@@ -51,20 +51,31 @@ def read_raw_crashes(spark: SparkSession, path: str) -> DataFrame:
     return bind_raw_crashes(spark.read.parquet(path))
 
 
-def read_raw_crashes_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_crashes_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Read a CSV crash extract with a header; every column arrives as text.
 
     Header names are normalised to the lower-case, underscore form the jobs
-    use ("CRASH DATE" becomes crash_date).  The key and delivery time are the
-    only columns typed here, leniently, so a bad key never fails the read.
+    use ("CRASH DATE" becomes crash_date).  Values keep their surrounding
+    spaces.  An empty field reads as null unless ``null_value`` names the
+    extract's null marker (such as ``\\N``), in which case empty text stays
+    empty.  The key and delivery time are the only columns typed here,
+    leniently, so a bad key never fails the read.
     """
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    df = reader.csv(path)
     renamed = df.toDF(*[_normal_name(c) for c in df.columns])
     if schema.KEY in renamed.columns:
         renamed = renamed.withColumn(schema.KEY, F.col(schema.KEY).try_cast("bigint"))
     if schema.PUBLISHED in renamed.columns:
         renamed = renamed.withColumn(
-            schema.PUBLISHED, F.try_to_timestamp(F.col(schema.PUBLISHED)).cast("timestamp_ntz")
+            schema.PUBLISHED, F.try_to_timestamp(F.trim(F.col(schema.PUBLISHED))).cast("timestamp_ntz")
         )
     return bind_raw_crashes(renamed)
 

@@ -135,9 +135,9 @@ class CrashVersionTracker(StatefulProcessor):
         changes = []
         for cid, (version, row) in best.items():
             entry = (cid,)
-            old = None
-            if self.crashes.containsKey(entry):
-                old = json.loads(self.crashes.getValue(entry)[0])
+            stored = self.crashes.getValue(entry)
+            if stored is not None:
+                old = json.loads(stored[0])
                 if version <= old[0]:
                     continue
                 changes.append((-1, *_decode(old[1])))

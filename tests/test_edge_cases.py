@@ -14,7 +14,7 @@ from crashlens import schema
 from crashlens.functions import bands
 from crashlens.functions.parsing import decimal_double, lenient_int, strict_date, strict_minute_of_day
 from crashlens.operators import derive, factors, reports, typed, versions
-from crashlens.sources.raw import MissingColumnError, bind_raw_crashes
+from crashlens.sources.raw import MissingColumnError, bind_raw_crashes, read_raw_crashes_csv
 
 
 def one_col(spark, values, fn):
@@ -218,3 +218,27 @@ def test_top_k_ties_break_by_key_and_nulls_rank_last(spark):
     got = [(r["rank"], r.collision_id) for r in reports.top_fatal_crashes(current, 3).collect()]
     assert got == [(1, 1), (2, 3), (3, 4)]
     assert reports.top_fatal_crashes(current, 0).count() == 0
+
+
+def test_csv_reader_binds_upper_case_headers(spark, tmp_path):
+    # A tiny CSV extract made up for the test, with headers as a city feed writes them.
+    header = (
+        "CRASH DATE,CRASH TIME,COLLISION_ID,PUBLISHED_AT,TIME OF DAY,BOROUGH,ZIP CODE,LATITUDE,LONGITUDE,"
+        "NUMBER OF PERSONS INJURED,NUMBER OF PERSONS KILLED,CONTRIBUTING FACTOR VEHICLE 1,"
+        "CONTRIBUTING FACTOR VEHICLE 2,VEHICLE TYPE CODE 1,SOURCE NOTE"
+    )
+    rows = [
+        "01-30-2024,09:35,17,2024-02-01T08:00:00.123456,9,QUEENS , 07030,40.617,-73.95, 2 ,0,Glare,,Sedan,x",
+        "02-30-2024,24:00,18,2024-02-02T08:00:00,x,,,north,,abc,,Unspecified,Road Surface Defect,SUV,y",
+    ]
+    path = tmp_path / "extract.csv"
+    path.write_text("\n".join([header, *rows]) + "\n")
+    raw = read_raw_crashes_csv(spark, str(path))
+    assert raw.columns[: len(schema.REQUIRED_RAW_COLUMNS)] == schema.REQUIRED_RAW_COLUMNS
+    assert "source_note" in raw.columns
+    t = {r.collision_id: r for r in typed.type_crashes(raw).collect()}
+    assert t[17].crash_date == dt.date(2024, 1, 30) and t[17].crash_minute == 575
+    assert t[17].borough == "QUEENS " and t[17].zip_code == 7030 and t[17].persons_injured == 2
+    assert t[17].published_at == dt.datetime(2024, 2, 1, 8, 0, 0, 123456)
+    assert t[18].crash_date is None and t[18].crash_minute is None and t[18].hour_of_day is None
+    assert t[18].latitude is None and t[18].persons_injured is None and t[18].factor_2 == "Road Surface Defect"
