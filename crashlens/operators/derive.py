@@ -7,7 +7,6 @@ fused into the scan's generated code.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.functions import bands
