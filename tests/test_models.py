@@ -101,3 +101,17 @@ def test_index_ties_go_to_the_smaller_label(spark):
     got = {r.lighting_condition: r.lighting_index for r in features.index_conditions(df).collect()}
     assert got == {"Dusk": 0.0, "Dawn": 1.0, "Night": 2.0}
 
+
+
+def test_rmse_and_regression_summary_agree_with_a_direct_computation(spark, data_dir):
+    current = jobs.current_crashes(spark, f"{data_dir}/sf0.001")
+    run = modeling.run_severity_regression(current)
+    preds = [(r.label, r.prediction) for r in run.predictions.collect()]
+    direct = math.sqrt(sum((y - p) ** 2 for y, p in preds) / len(preds))
+    rmse = run.rmse().first()
+    assert rmse.n_test == len(preds) and rmse.rmse == pytest.approx(direct, rel=1e-12)
+    summary = modeling.regression_summary(run).first()
+    complete = jobs.complete_cases(spark, f"{data_dir}/sf0.001").count()
+    assert summary.n_train + summary.n_test == complete
+    assert summary.n_test == len(preds) and summary.num_trees == 20
+    assert summary.rmse == pytest.approx(direct, rel=1e-12)
