@@ -59,34 +59,39 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 # Plain values the state function uses (it may run where the package is absent).
 KEY = schema.KEY
-# Version order: published_at, then every other typed column in table order.
-VERSION_COLUMNS = list(schema.TYPED_COLUMNS[1:])
+PUBLISHED = schema.PUBLISHED
+# Columns compared after published_at when two versions share it, in table order.
+TIE_BREAK_COLUMNS = list(schema.TYPED_COLUMNS[2:])
 _INT_FIELDS = {"hour_of_day", "persons_killed"}
+_NO_TIME = -(2**63)
 
 
 def _is_null(v) -> bool:
     return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
 
 
-def _version_cell(v) -> list:
-    """Order-preserving, JSON-safe form of one value; null sorts lowest."""
-    if _is_null(v):
-        return [0]
-    if isinstance(v, pd.Timestamp):
-        return [1, int(v.value)]
-    if isinstance(v, datetime.datetime):
-        return [1, int(pd.Timestamp(v).value)]
-    if isinstance(v, datetime.date):
-        return [1, v.toordinal()]
-    if hasattr(v, "item"):
-        v = v.item()
-    return [1, v]
+def _tie_break(rest_json: str) -> list:
+    """Order-preserving form of the remaining columns; null sorts lowest.
+
+    The JSON holds every remaining column in table order (nulls included);
+    dates are ISO text, so text order is date order.
+    """
+    return [[0] if v is None else [1, v] for v in json.loads(rest_json).values()]
+
+
+def _newer(candidate: tuple[int, str], current: tuple[int, str]) -> bool:
+    """Whether version (published_ns, rest_json) is greater than another."""
+    if candidate[0] != current[0]:
+        return candidate[0] > current[0]
+    if candidate[1] == current[1]:
+        return False
+    return _tie_break(candidate[1]) > _tie_break(current[1])
 
 
-def _contribution(row: dict) -> tuple:
+def _contribution(values: dict) -> tuple:
     out = []
     for f in CONTRIBUTION_FIELDS:
-        v = row[f]
+        v = values[f]
         if _is_null(v):
             out.append(None)
         elif f in _INT_FIELDS:
@@ -119,31 +124,37 @@ class CrashVersionTracker(StatefulProcessor):
     handles a whole bucket's rows of a micro-batch.  Each crash has its own
     entry in the bucket's map state (RocksDB), read and written one entry at a
     time, so a batch costs in proportion to its rows, never to the state size.
+    A version is (published_at, the other columns as JSON); the JSON is only
+    parsed when two versions share a delivery time.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.crashes = handle.getMapState("crashes", _STATE_KEY, _STATE_VALUE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        best: dict[int, tuple[list, dict]] = {}
+        best: dict[int, tuple[tuple[int, str], int, pd.DataFrame]] = {}
         for pdf in rows:
-            for row in pdf.to_dict("records"):
-                cid = int(row[KEY])
-                version = [_version_cell(row[c]) for c in VERSION_COLUMNS]
-                if cid not in best or version > best[cid][0]:
-                    best[cid] = (version, row)
+            keys = pdf[KEY].tolist()
+            stamps = pdf[PUBLISHED].tolist()
+            rests = pdf["rest_json"].tolist()
+            for i, cid in enumerate(keys):
+                stamp = stamps[i]
+                version = (_NO_TIME if _is_null(stamp) else int(pd.Timestamp(stamp).value), rests[i])
+                cid = int(cid)
+                if cid not in best or _newer(version, best[cid][0]):
+                    best[cid] = (version, i, pdf)
         changes = []
-        for cid, (version, row) in best.items():
+        for cid, (version, i, pdf) in best.items():
             entry = (cid,)
             stored = self.crashes.getValue(entry)
             if stored is not None:
                 old = json.loads(stored[0])
-                if version <= old[0]:
+                if not _newer(version, (old[0], old[1])):
                     continue
-                changes.append((-1, *_decode(old[1])))
-            new = _contribution(row)
+                changes.append((-1, *_decode(old[2])))
+            new = _contribution({f: pdf[f].iat[i] for f in CONTRIBUTION_FIELDS})
             changes.append((1, *new))
-            self.crashes.updateValue(entry, (json.dumps([version, _encode(new)]),))
+            self.crashes.updateValue(entry, (json.dumps([version[0], version[1], _encode(new)]),))
         if changes:
             yield pd.DataFrame(changes, columns=["sign", *CONTRIBUTION_FIELDS])
 
@@ -152,10 +163,21 @@ class CrashVersionTracker(StatefulProcessor):
 
 
 def contribution_changes(raw_stream: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Signed contribution changes of the crashes in a raw feed stream."""
-    typed = type_crashes(raw_stream).select(*schema.TYPED_COLUMNS)
-    bucketed = typed.withColumn("_bucket", F.pmod(F.xxhash64(schema.KEY), F.lit(buckets)))
-    return bucketed.groupBy("_bucket").transformWithStateInPandas(
+    """Signed contribution changes of the crashes in a raw feed stream.
+
+    Only the key, the delivery time, the other columns as one JSON text and
+    the contributed fields cross into Python.
+    """
+    typed = type_crashes(raw_stream)
+    rest = F.to_json(F.struct(*TIE_BREAK_COLUMNS), {"ignoreNullFields": "false"})
+    compact = typed.select(
+        schema.KEY,
+        schema.PUBLISHED,
+        rest.alias("rest_json"),
+        *CONTRIBUTION_FIELDS,
+        F.pmod(F.xxhash64(schema.KEY), F.lit(buckets)).alias("state_bucket"),
+    )
+    return compact.groupBy("state_bucket").transformWithStateInPandas(
         statefulProcessor=CrashVersionTracker(), outputStructType=CHANGE_DDL, outputMode="Append", timeMode="None"
     )
 

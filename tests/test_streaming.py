@@ -41,6 +41,11 @@ def _feed_rows():
     rows.append(dict(rows[5], published_at=day + dt.timedelta(days=2), time_of_day="23"))
     rows.append(dict(rows[7]))
     rows.append(dict(rows[5]))
+    # Same delivery time, differing rows: the greater row wins, null lowest.
+    rows.append(dict(rows[9], borough=None))
+    rows.append(dict(rows[11], borough="ZZZ"))
+    rows.append(dict(rows[13], time_of_day="23", number_of_persons_killed="1"))
+    rows.append(dict(rows[15], crash_date=None))
     return sorted(rows, key=lambda r: r["published_at"])
 
 
