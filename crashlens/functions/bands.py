@@ -70,7 +70,7 @@ def total_injured() -> Column:
     """Persons + pedestrians + cyclists + motorists injured.
 
     The persons figure probably already includes the other three, so this
-    double counts; it is kept because the analysis it reproduces defines it so.
+    double counts; the total is defined this way on purpose and kept so.
     """
     return checked_sum(schema.INJURED_COUNTS)
 

@@ -96,7 +96,7 @@ def adverse_crashes(current: DataFrame) -> DataFrame:
     return current.where(bands.adverse_condition() == bands.ADVERSE).select(schema.KEY, "hour_of_day", "factor_1")
 
 
-# Reference SQL (DuckDB).  DERIVED_CTE adds ``derived`` to the current crashes.
+# Expected-result SQL (DuckDB).  DERIVED_CTE adds ``derived`` to the current crashes.
 DERIVED_CTE = CURRENT_CRASHES_CTE + """,
 derived AS (
   SELECT *,

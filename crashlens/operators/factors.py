@@ -65,7 +65,7 @@ def factor_term_shares(current: DataFrame, terms: tuple[str, ...] | list[str] =
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 def _match_sql(term: str) -> str:
     quoted = term.replace("'", "''")
     return (

@@ -1,8 +1,7 @@
 """Feature preparation for the severity models, with Spark ML transformers.
 
-Indexers are fitted before the split, as the analysis this reproduces does:
-the regressor's indexers over complete cases only, the classifier's over all
-current crashes.  Fitting an indexer is one distributed count per label; only
+Indexers are fitted before the split: the regressor's indexers over complete
+cases only, the classifier's over all current crashes.  Fitting an indexer is one distributed count per label; only
 the handful of labels reach the driver.  Train/test membership is a hash of
 the crash key, so it never depends on partitioning or row order.
 """
@@ -95,7 +94,7 @@ def as_array(vector_col: str) -> Column:
     return vector_to_array(F.col(vector_col)).alias(vector_col)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _COMPLETE_CTE = DERIVED_CTE + (
     ", complete AS (SELECT * FROM derived WHERE severity IS NOT NULL AND total_injured IS NOT NULL "
     "AND total_killed IS NOT NULL),\n"

@@ -117,7 +117,7 @@ def person_casualty_counts(persons: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _ZIP_SQL = r"TRY_CAST(regexp_extract(zip_code, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER)"
 
 BOROUGH_BACKFILL_SQL = CURRENT_CRASHES_CTE + (

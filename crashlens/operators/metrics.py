@@ -85,7 +85,7 @@ def exact_auc(predictions: DataFrame, score: str = "probability") -> DataFrame:
     return predictions.sparkSession.createDataFrame([(auc_value(predictions, score),)], "auc double")
 
 
-# Reference SQL (DuckDB), over the closed-form classifier of the models module.
+# Expected-result SQL (DuckDB), over the closed-form classifier of the models module.
 FATALITY_CONFUSION_COUNTS_SQL = CLASSIFICATION_CTE + (
     "SELECT label, prediction, CAST(count(*) AS BIGINT) AS n FROM scored GROUP BY label, prediction"
 )

@@ -128,7 +128,7 @@ def test_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == TEST)
 
 
-# Reference SQL (DuckDB).  The one-feature logistic fit has a closed form:
+# Expected-result SQL (DuckDB).  The one-feature logistic fit has a closed form:
 # with p_v the training fatality rate at index v, the intercept is logit(p_0)
 # and the coefficient logit(p_1) - logit(p_0).
 CLASSIFICATION_CTE = _ALL_ENV_CTE + (

@@ -210,7 +210,7 @@ def widespread_vehicle_breakdown(vehicle_groups: DataFrame, k: int = 10) -> Data
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 def _profile_numeric_sql(c: str) -> str:
     return (
         f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg(CAST({c} AS DOUBLE)) AS mean, "

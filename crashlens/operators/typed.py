@@ -147,7 +147,7 @@ def data_quality_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the typed select list over the raw crash_records view.
+# Expected-result SQL (DuckDB): the typed select list over the raw crash_records view.
 TYPED_SELECT_SQL = r"""
   collision_id, published_at,
   CASE WHEN regexp_full_match(crash_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')

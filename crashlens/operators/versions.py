@@ -130,7 +130,7 @@ def orphan_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
     return corrections.join(current.select(schema.KEY), schema.KEY, "left_anti").select(*corrections.columns)
 
 
-# Reference SQL (DuckDB).  CURRENT_CRASHES_CTE defines ``typed`` and
+# Expected-result SQL (DuckDB).  CURRENT_CRASHES_CTE defines ``typed`` and
 # ``current`` (one greatest version per collision_id) for the queries below.
 _VERSION_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in schema.TYPED_COLUMNS[1:])
 

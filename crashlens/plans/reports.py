@@ -153,7 +153,7 @@ def crash_analysis_run_from(spark: SparkSession, raw: DataFrame, out_dir: str) -
     return spark.createDataFrame(done, "analysis string, output_dir string, result_rows bigint")
 
 
-# Reference SQL (DuckDB) for the returned rows of the analyses that SQL can state.
+# Expected-result SQL (DuckDB) for the returned rows of the analyses that SQL can state.
 EXPLORATORY_REPORT_SQL = reports.SUMMARY_STATS_SQL
 ROAD_SURFACE_REPORT_SQL = factors.ROAD_SURFACE_SHARE_SQL
 ADVERSE_FACTOR_REPORT_SQL = reports.ADVERSE_FACTOR_COUNTS_SQL

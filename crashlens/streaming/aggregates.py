@@ -312,7 +312,7 @@ def read_streaming_result(spark: SparkSession, result: StreamingResult, delta_di
     return result.result(totals)
 
 
-# Reference SQL (DuckDB): after all rows, each streaming result equals its batch query.
+# Expected-result SQL (DuckDB): after all rows, each streaming result equals its batch query.
 STREAM_BOROUGH_HOUR_SEVERITY_SQL = reports.BOROUGH_HOUR_SEVERITY_SQL
 STREAM_DAILY_COUNTS_SQL = reports.DAILY_COUNTS_SQL
 STREAM_FACTOR_SEARCH_SHARE_SQL = factors.FACTOR_SEARCH_SHARE_SQL

@@ -109,5 +109,5 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query failed: {q.exception()}")
 
 
-# Reference SQL (DuckDB): after all rows, the ingested table equals the batch one.
+# Expected-result SQL (DuckDB): after all rows, the ingested table equals the batch one.
 CRASH_STREAM_INGEST_SQL = versions.LATEST_CRASH_VERSIONS_SQL

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows DuckDB returns for that SQL.
+"""Every query with expected-result SQL returns exactly the rows DuckDB returns for that SQL.
 
 Runs on the smallest scale and on the odd tables, which carry nulls,
 repeated rows and repeated keys.
