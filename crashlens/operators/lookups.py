@@ -3,8 +3,8 @@
 Joins are planned so the hot keys never meet a shuffle un-reduced: the busiest
 postal code is counted per task before any join (density), the postal lookup
 is small enough for Spark's size-checked broadcast, and person records are
-reduced to one row per crash before they meet the crash table, which is
-already partitioned by collision_id.
+reduced to one row per crash before they meet the crash table (broadcast at
+runtime when that reduced side is small, otherwise one shuffle per side).
 """
 
 from __future__ import annotations

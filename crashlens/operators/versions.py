@@ -7,7 +7,7 @@ lowest, text by code point).  That order is a plain struct comparison, so the
 reduction is one ``max(struct(...))`` aggregate: tasks keep one row per key
 before the shuffle (map-side combine), which also tames a collision_id that is
 delivered very many times, and the result comes out hash-partitioned by
-collision_id, so later joins on the key reuse that partitioning.
+collision_id, so joins on the key in the same plan reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -99,9 +99,12 @@ def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Identical correction rows need no special care: taking the last update
     per column and "any delete" gives the same answer for one copy or many,
-    and rerunning on the same inputs gives the same table.  Both joins are on
-    collision_id, which ``current`` is already partitioned by, so only the
-    (much smaller) correction side moves.
+    and rerunning on the same inputs gives the same table.  The corrections
+    meet only the (key, published_at) columns of the crashes, and fold to one
+    row per crash before the final join, where Spark broadcasts them when
+    they are small and otherwise shuffles each side once (none at all when
+    ``current`` comes straight from the de-duplication, which is already
+    partitioned by collision_id).
     """
     folded = (
         _applicable_corrections(current, corrections)
