@@ -25,7 +25,8 @@ DATE_FORMAT = "MM-dd-yyyy"
 # Two-digit hour 00-23, a colon and a two-digit minute 00-59, nothing else.
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
 
-BLANK_PATTERN = r"^\s*$"
+# The white-space characters the patterns above ignore (those of \s).
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -64,9 +65,9 @@ def strict_minute_of_day(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for null, empty or white-space-only text."""
+    """True for null, empty or white-space-only text (a trim, cheaper than a regex)."""
     c = _col(c)
-    return c.isNull() | c.rlike(BLANK_PATTERN)
+    return c.isNull() | (F.btrim(c, F.lit(WHITESPACE)) == F.lit(""))
 
 
 def trimmed_upper(c: Column | str) -> Column:
