@@ -2,8 +2,12 @@
 
 A job reads the Parquet tables it needs from ``base_dir`` (crash_records,
 crash_corrections, crash_persons, zip_areas), builds its plan from the
-operators and returns the result DataFrame without running it, unless the job
-fits a model, which is eager by nature.
+operators and returns the result DataFrame.  Most jobs return a lazy plan.
+Jobs whose result is a table of record (the typed, derived, quarantine and
+corrected tables, the analyses and the streaming jobs) write it to a new
+folder under the session's checkpoint folder and return it read back; model
+jobs fit eagerly.  Every job over current crashes reads the shared current
+crash table (see ``crashlens.plans.tables``).
 """
 
 from __future__ import annotations
