@@ -21,9 +21,11 @@ FOREST_TREES = 20
 FOREST_DEPTH = 5
 FOREST_BINS = 32
 FOREST_SEED = 42
-# Rows per training partition.  The partition count follows from the data
-# alone, so the same data gives the same partitions (and trees) everywhere.
+# Training partitions: one per ROWS_PER_PARTITION rows, at least
+# MIN_TRAIN_PARTITIONS.  The count follows from the data alone, so the same
+# data gives the same partitions (and trees) on any cluster.
 ROWS_PER_PARTITION = 500_000
+MIN_TRAIN_PARTITIONS = 16
 
 
 def deterministic_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
@@ -33,7 +35,7 @@ def deterministic_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTI
     fixed layout is what makes a seeded forest repeat on any cluster.
     """
     n = df.count()
-    partitions = max(1, math.ceil(n / rows_per_partition))
+    partitions = max(MIN_TRAIN_PARTITIONS, math.ceil(n / rows_per_partition))
     return df.repartition(partitions, schema.KEY).sortWithinPartitions(schema.KEY)
 
 
