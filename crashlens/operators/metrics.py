@@ -3,13 +3,14 @@
 Classification metrics derive from the confusion counts, a (label,
 prediction) aggregate of at most four rows, so the test rows are scanned once
 for all of them.  The area under the ROC curve uses Spark's distributed
-ranking without score binning, which is exact: ties count one half.
+ranking without score binning, which is exact (ties count one half); a
+scorer with few distinct scores uses a grouped rank statistic instead.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.models import CLASSIFICATION_CTE
@@ -67,6 +68,26 @@ def classification_metrics(confusion: DataFrame) -> DataFrame:
     )
 
 
+def auc_from_score_counts(predictions: DataFrame, score: str = "probability") -> DataFrame:
+    """Exact AUC (ties count one half) as a lazy one-row frame, for few distinct scores.
+
+    The rank statistic is computed over one row per distinct score, ordered in
+    a single window.  Use it only where the scorer bounds the number of
+    distinct scores (a model on a few categorical levels scores each level
+    with one value); for continuous scores use :func:`auc_value`.
+    """
+    by_score = predictions.groupBy(score).agg(
+        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg")
+    )
+    below = F.coalesce(
+        F.sum("neg").over(Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    pairs = by_score.select("pos", "neg", (F.col("pos") * (below + F.col("neg") * 0.5)).alias("wins"))
+    totals = pairs.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum("wins").alias("w"))
+    both = (F.col("p") > 0) & (F.col("n") > 0)
+    return totals.select(F.when(both, F.col("w") / (F.col("p") * F.col("n"))).cast("double").alias("auc"))
+
+
 def auc_value(predictions: DataFrame, score: str = "probability") -> float | None:
     """Exact area under the ROC curve; None when either class is absent."""
     counts = predictions.agg(

@@ -74,7 +74,8 @@ class FatalityClassification:
         return metrics.classification_metrics(self.confusion())
 
     def auc(self) -> DataFrame:
-        return metrics.exact_auc(self.predictions)
+        """Exact AUC; the model scores each of its two levels with one value."""
+        return metrics.auc_from_score_counts(self.predictions)
 
 
 def run_fatality_classification(current: DataFrame, seed: int = features.DEFAULT_SEED) -> FatalityClassification:
@@ -106,7 +107,7 @@ def regression_summary(run: SeverityRegression) -> DataFrame:
 
 def classification_summary(run: FatalityClassification) -> DataFrame:
     """n_test, AUC, accuracy, weighted precision and recall, and the confusion cells in one row."""
-    auc = metrics.auc_value(run.predictions)
+    auc = run.auc().first()["auc"]
     return run.metrics().select(
         "n_test",
         F.lit(auc).cast("double").alias("auc"),

@@ -115,3 +115,15 @@ def test_rmse_and_regression_summary_agree_with_a_direct_computation(spark, data
     assert summary.n_train + summary.n_test == complete
     assert summary.n_test == len(preds) and summary.num_trees == 20
     assert summary.rmse == pytest.approx(direct, rel=1e-12)
+
+
+def test_grouped_auc_equals_the_evaluator(spark, data_dir):
+    run = modeling.run_fatality_classification(jobs.current_crashes(spark, f"{data_dir}/sf0.01"))
+    grouped = run.auc().first().auc
+    assert grouped == pytest.approx(metrics.auc_value(run.predictions), rel=1e-12)
+    # Hand rows (made up for the test) with a tie across classes at 0.4.
+    preds = spark.createDataFrame(
+        [(1.0, 0.9), (1.0, 0.4), (0.0, 0.4), (0.0, 0.2), (0.0, 0.1)], "label double, probability double"
+    )
+    assert metrics.auc_from_score_counts(preds).first().auc == pytest.approx(11 / 12)
+    assert metrics.auc_from_score_counts(preds.where("label = 1")).first().auc is None
