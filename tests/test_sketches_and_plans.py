@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens import jobs
@@ -66,6 +67,15 @@ def test_share_is_one_scan_and_top_k_is_not_a_full_sort(spark, data_dir):
     assert "TakeOrderedAndProject" in _plan(reports.top_fatal_crashes(current))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["top_injury_crashes", "top_fatal_crashes", "hotspots_by_volume", "hotspots_by_severity", "top_factors",
+     "widespread_vehicle_types"],
+)
+def test_every_top_k_list_avoids_a_full_sort(spark, data_dir, name):
+    assert "TakeOrderedAndProject" in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
 def test_search_filter_reaches_the_scan(spark, data_dir):
     raw = jobs.raw_crashes(spark, f"{data_dir}/sf0.001")
     plan = _plan(raw.where(F.col("contributing_factor_vehicle_1").contains("Road Surface")).select("collision_id"))
