@@ -59,7 +59,7 @@ def read_raw_crashes_csv(spark: SparkSession, path: str, null_value: str | None
     spaces.  An empty field reads as null unless ``null_value`` names the
     extract's null marker (such as ``\\N``), in which case empty text stays
     empty.  The key and delivery time are the only columns typed here,
-    leniently, so a bad key never fails the read.
+    leniently (the time without any zone), so a bad key never fails the read.
     """
     reader = (
         spark.read.option("header", True)
@@ -75,7 +75,7 @@ def read_raw_crashes_csv(spark: SparkSession, path: str, null_value: str | None
         renamed = renamed.withColumn(schema.KEY, F.col(schema.KEY).try_cast("bigint"))
     if schema.PUBLISHED in renamed.columns:
         renamed = renamed.withColumn(
-            schema.PUBLISHED, F.try_to_timestamp(F.trim(F.col(schema.PUBLISHED))).cast("timestamp_ntz")
+            schema.PUBLISHED, F.trim(F.col(schema.PUBLISHED)).try_cast("timestamp_ntz")
         )
     return bind_raw_crashes(renamed)
 
