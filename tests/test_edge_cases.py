@@ -242,3 +242,17 @@ def test_csv_reader_binds_upper_case_headers(spark, tmp_path):
     assert t[17].published_at == dt.datetime(2024, 2, 1, 8, 0, 0, 123456)
     assert t[18].crash_date is None and t[18].crash_minute is None and t[18].hour_of_day is None
     assert t[18].latitude is None and t[18].persons_injured is None and t[18].factor_2 == "Road Surface Defect"
+
+
+def test_csv_delivery_times_ignore_the_session_zone(spark, tmp_path):
+    # Made-up extract whose delivery time falls in a daylight-saving gap of New York.
+    path = tmp_path / "gap.csv"
+    header = ",".join(schema.REQUIRED_RAW_COLUMNS)
+    path.write_text(header + "\n" + "1,2024-03-10T02:30:00.000001" + "," * (len(schema.REQUIRED_RAW_COLUMNS) - 2) + "\n")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = read_raw_crashes_csv(spark, str(path)).first().published_at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == dt.datetime(2024, 3, 10, 2, 30, 0, 1)
