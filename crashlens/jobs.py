@@ -67,7 +67,8 @@ def zip_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_crash_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw extract as delivered, reduced to the columns every extract must carry."""
-    return raw_crashes(spark, base_dir).select(*schema.REQUIRED_RAW_COLUMNS)
+    path = sources.table_path(base_dir, sources.CRASH_RECORDS)
+    return sources.read_raw_crashes(spark, path, spread=False).select(*schema.REQUIRED_RAW_COLUMNS)
 
 
 def parse_crash_date(spark: SparkSession, base_dir: str) -> DataFrame:

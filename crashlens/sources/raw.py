@@ -46,9 +46,29 @@ def bind_raw_crashes(df: DataFrame) -> DataFrame:
     return df.select(*known, *extra)
 
 
-def read_raw_crashes(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet crash extract as delivered, bound by column name."""
-    return bind_raw_crashes(spark.read.parquet(path))
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer tasks than the cluster has cores before parsing it.
+
+    An extract stored as a few large, unsplittable row groups is read by as
+    many tasks, which would then do all the text parsing alone.  In that case
+    the rows are dealt round-robin over the default parallelism first.  A
+    large extract already yields many scan tasks and passes through untouched,
+    so the extra shuffle never applies at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw_crashes(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a Parquet crash extract as delivered, bound by column name.
+
+    ``spread`` deals a narrow scan over the cores for the parsing that
+    follows (see :func:`spread_narrow_scan`); a plain scan needs no spreading.
+    """
+    raw = bind_raw_crashes(spark.read.parquet(path))
+    return spread_narrow_scan(raw) if spread else raw
 
 
 def read_raw_crashes_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
