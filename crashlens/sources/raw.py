@@ -55,10 +55,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     large extract already yields many scan tasks and passes through untouched,
     so the extra shuffle never applies at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return df
+    return df.repartition(cores) if scan_tasks < cores else df
 
 
 def read_raw_crashes(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
