@@ -67,8 +67,16 @@ def _committed(spark: SparkSession, folder: str) -> bool:
 
 
 def current_table(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The current crashes of the extract at ``raw_path``, from a written table."""
-    folder = f"{checkpoint_root(spark)}/crashlens/current_crashes/{source_fingerprint(spark, raw_path)}"
+    """The current crashes of the extract at ``raw_path``, from a written table.
+
+    Sessions without access to the cluster's file system API (Spark Connect)
+    get the same rows as a plan computed from the raw extract.
+    """
+    try:
+        fingerprint = source_fingerprint(spark, raw_path)
+    except Exception:
+        return versions.latest_versions(typed.type_crashes(read_raw_crashes(spark, raw_path)))
+    folder = f"{checkpoint_root(spark)}/crashlens/current_crashes/{fingerprint}"
     if not _committed(spark, folder):
         staging = f"{folder}.{uuid.uuid4().hex}.writing"
         current = versions.latest_versions(typed.type_crashes(read_raw_crashes(spark, raw_path)))
