@@ -12,7 +12,7 @@ collision_id, so joins on the key in the same plan reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
@@ -49,13 +49,31 @@ def late_arrivals(typed: DataFrame, max_days: int = 30) -> DataFrame:
     )
 
 
+def row_fingerprint(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Two independent hashes of a row's values, null positions included.
+
+    Spark's hashes skip null inputs, so each column also contributes whether
+    it is null; ('x', null) and (null, 'x') then hash apart.  Together the two
+    hashes give 96 bits, and versions are only ever compared within one
+    collision_id, so a collision among them is far below any practical concern.
+    """
+    parts = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return [F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2")]
+
+
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Crashes delivered more than once, with their number of distinct versions.
 
-    Two aggregates, both with map-side combine: identical rows collapse first
-    (grouping on every column, nulls equal), then versions roll up per key.
+    Two aggregates, both with map-side combine.  Identical rows collapse first,
+    grouped by key, delivery time and a fingerprint of all other columns
+    (nulls equal), so only those narrow columns cross the shuffle, never the
+    whole raw row.  Versions then roll up per key.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rest = [c for c in raw.columns if c not in (schema.KEY, schema.PUBLISHED)]
+    keyed = raw.select(schema.KEY, schema.PUBLISHED, *row_fingerprint(raw, rest))
+    versions = keyed.groupBy(schema.KEY, schema.PUBLISHED, "_h1", "_h2").agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy(schema.KEY)
         .agg(

@@ -256,3 +256,14 @@ def test_csv_delivery_times_ignore_the_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == dt.datetime(2024, 3, 10, 2, 30, 0, 1)
+
+
+def test_versions_differing_only_in_null_positions_are_distinct(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [
+        {"collision_id": 5, "published_at": t, "on_street_name": "ELM", "cross_street_name": None},
+        {"collision_id": 5, "published_at": t, "on_street_name": None, "cross_street_name": "ELM"},
+        {"collision_id": 5, "published_at": t, "on_street_name": None, "cross_street_name": "ELM"},
+    ]
+    dup = {r.collision_id: (r.n_rows, r.n_versions) for r in versions.duplicate_deliveries(_raw(spark, rows)).collect()}
+    assert dup == {5: (3, 2)}
