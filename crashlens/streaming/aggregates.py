@@ -50,6 +50,10 @@ CONTRIBUTION_DDL = (
 CHANGE_DDL = "sign int, " + CONTRIBUTION_DDL
 _STATE_KEY = StructType([StructField("collision_id", LongType())])
 _STATE_VALUE = StructType([StructField("version_and_contribution", StringType())])
+_COUNT_SCHEMA = StructType([StructField("crashes", LongType())])
+# Read a bucket's whole map in one pass when it holds at most this many
+# entries per crash in the batch; otherwise look crashes up one by one.
+BULK_READ_FACTOR = 4
 
 # Hash buckets of collision_id that group rows for the state function: enough
 # to spread over every task, few enough that each Python call gets many rows.
@@ -122,14 +126,37 @@ class CrashVersionTracker(StatefulProcessor):
 
     Rows arrive grouped by a hash bucket of collision_id, so one Python call
     handles a whole bucket's rows of a micro-batch.  Each crash has its own
-    entry in the bucket's map state (RocksDB), read and written one entry at a
-    time, so a batch costs in proportion to its rows, never to the state size.
-    A version is (published_at, the other columns as JSON); the JSON is only
-    parsed when two versions share a delivery time.
+    entry in the bucket's map state (RocksDB), so a batch never rewrites the
+    bucket's other crashes.  A version is (published_at, the other columns as
+    JSON); the JSON is only parsed when two versions share a delivery time.
+
+    Stored versions are fetched in the cheapest exact way.  The bucket keeps
+    its entry count: none stored means no lookups at all, a bucket not much
+    larger than the batch is read in one streamed pass, and otherwise each
+    crash of the batch is looked up on its own.  The count is only started
+    for a bucket whose map is still empty, so it is always exact.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.crashes = handle.getMapState("crashes", _STATE_KEY, _STATE_VALUE)
+        self.size = handle.getValueState("crash_count", _COUNT_SCHEMA)
+
+    def _stored(self, wanted: list[int]) -> tuple[dict[int, str], int | None]:
+        """Stored version JSON of the wanted crashes, and the bucket's entry count."""
+        counted = self.size.get()
+        size = None if counted is None else int(counted[0])
+        if size is None and not self.crashes.exists():
+            size = 0
+        if size == 0:
+            return {}, size
+        if size is not None and size <= BULK_READ_FACTOR * len(wanted):
+            return {k[0]: v[0] for k, v in self.crashes.iterator()}, size
+        found = {}
+        for cid in wanted:
+            value = self.crashes.getValue((cid,))
+            if value is not None:
+                found[cid] = value[0]
+        return found, size
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         best: dict[int, tuple[tuple[int, str], int, pd.DataFrame]] = {}
@@ -143,18 +170,24 @@ class CrashVersionTracker(StatefulProcessor):
                 cid = int(cid)
                 if cid not in best or _newer(version, best[cid][0]):
                     best[cid] = (version, i, pdf)
+        stored, size = self._stored(list(best))
         changes = []
+        added = 0
         for cid, (version, i, pdf) in best.items():
-            entry = (cid,)
-            stored = self.crashes.getValue(entry)
-            if stored is not None:
-                old = json.loads(stored[0])
+            if cid in stored:
+                old = json.loads(stored[cid])
                 if not _newer(version, (old[0], old[1])):
                     continue
                 changes.append((-1, *_decode(old[2])))
+            else:
+                added += 1
             new = _contribution({f: pdf[f].iat[i] for f in CONTRIBUTION_FIELDS})
             changes.append((1, *new))
-            self.crashes.updateValue(entry, (json.dumps([version[0], version[1], _encode(new)]),))
+            self.crashes.updateValue((cid,), (json.dumps([version[0], version[1], _encode(new)]),))
+        if size is not None and added:
+            self.size.update((size + added,))
+        elif size == 0:
+            self.size.update((0,))
         if changes:
             yield pd.DataFrame(changes, columns=["sign", *CONTRIBUTION_FIELDS])
 
@@ -265,15 +298,19 @@ def start_streaming_result(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
-    """Start the changes -> deltas query; the delta folder starts as an empty table."""
+    """Start the changes -> deltas query; the delta folder starts as an empty table.
+
+    ``buckets`` is part of the checkpointed state layout: keep it across restarts.
+    """
     spark = raw_stream.sparkSession
     no_changes = spark.createDataFrame([], CHANGE_DDL)
     result.deltas(no_changes).withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")).where(F.lit(False)).write.mode(
         "append"
     ).parquet(delta_dir)
     writer = (
-        contribution_changes(raw_stream)
+        contribution_changes(raw_stream, buckets)
         .writeStream.outputMode("append")
         .foreachBatch(_append_deltas(result, delta_dir))
         .option("checkpointLocation", checkpoint_dir)

@@ -82,14 +82,16 @@ def test_ingest_survives_restart_and_matches_batch(spark):
     assert same_rows(rows_of(quarantined), rows_of(expected_bad))
 
 
-def _stream_results(spark, rows, result, restarts):
+def _stream_results(spark, rows, result, restarts, buckets=aggregates.STATE_BUCKETS):
     feed = tempfile.mkdtemp(prefix="crash-feed-")
     run = tempfile.mkdtemp(prefix="crash-agg-")
     size = (len(rows) + restarts - 1) // restarts
     for p in range(restarts):
         chunk = rows[p * size : (p + 1) * size]
         _deliver(spark, chunk, feed, f"drop-{p}")
-        query = aggregates.start_streaming_result(_feed_stream(spark, feed), result, f"{run}/deltas", f"{run}/ckpt")
+        query = aggregates.start_streaming_result(
+            _feed_stream(spark, feed), result, f"{run}/deltas", f"{run}/ckpt", buckets=buckets
+        )
         ingest.run_until_caught_up([query])
     return aggregates.read_streaming_result(spark, result, f"{run}/deltas")
 
@@ -126,3 +128,13 @@ def test_empty_feed_gives_zero_share(spark):
     ingest.run_until_caught_up([aggregates.start_streaming_result(stream, result, f"{run}/deltas", f"{run}/ckpt")])
     got = aggregates.read_streaming_result(spark, result, f"{run}/deltas")
     assert rows_of(got) == [("Unspecified", 0, 0, 0.0)]
+
+
+def test_one_large_bucket_takes_the_per_crash_lookup_path(spark):
+    # One state bucket holds every crash, so later small deliveries look up
+    # their crashes one by one instead of reading the whole bucket.
+    rows = _feed_rows()
+    head, tail = rows[:-6], rows[-6:]
+    current = versions.latest_versions(typed.type_crashes(_raw_rows(spark, rows)))
+    got = _stream_results(spark, head + tail, aggregates.BoroughHourSeverity(), restarts=8, buckets=1)
+    assert same_rows(rows_of(got), rows_of(reports.borough_hour_severity(current)))
