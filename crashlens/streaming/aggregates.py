@@ -35,6 +35,7 @@ from crashlens import schema
 from crashlens.functions.search import UNSPECIFIED, factor_matches
 from crashlens.operators import factors, reports
 from crashlens.operators.typed import type_crashes
+from crashlens.streaming.state import start_with_rocksdb
 
 BATCH_COLUMN = "_batch_id"
 
@@ -59,7 +60,6 @@ BULK_READ_FACTOR = 4
 # to spread over every task, few enough that each Python call gets many rows.
 # The count is part of the checkpointed state layout; keep it across restarts.
 STATE_BUCKETS = 1024
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Plain values the state function uses (it may run where the package is absent).
 KEY = schema.KEY
@@ -322,24 +322,6 @@ def start_streaming_result(
     return start_with_rocksdb(spark, writer)
 
 
-def start_with_rocksdb(spark: SparkSession, writer) -> StreamingQuery:
-    """Start a query on the RocksDB state store, which per-entry map state needs.
-
-    The query keeps the provider it started with (it is recorded in the
-    checkpoint); the session's own setting is restored right after the start.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB_PROVIDER)
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def read_streaming_result(spark: SparkSession, result: StreamingResult, delta_dir: str) -> DataFrame:
     """Sum the deltas per group, counting every (batch, group) row once."""
     deltas = spark.read.parquet(delta_dir)

@@ -1,8 +1,8 @@
 """Continuous ingest of the crash feed into the current crash table.
 
 The feed is read with Structured Streaming as raw text and typed on the fly.
-The current version of every crash lives in Spark's state store: a streaming
-``max(struct(...))`` per collision_id, the same ordering the batch jobs use,
+The current version of every crash lives in Spark's state store (RocksDB): a
+streaming ``max(struct(...))`` per collision_id, the same ordering the batch jobs use,
 so no row is dropped for lateness and a re-export replaces the earlier
 version whenever it arrives.  Progress and state are checkpointed; a stopped
 job resumes where it left off.
@@ -25,6 +25,7 @@ from crashlens.operators.typed import crash_quarantine, type_crashes
 from crashlens.operators import versions
 from crashlens.operators.versions import latest_versions
 from crashlens.sources.raw import bind_raw_crashes
+from crashlens.streaming.state import start_with_rocksdb
 
 BATCH_COLUMN = "_batch_id"
 
@@ -75,12 +76,15 @@ def start_ingest(
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=processing_time or "1 minute")
 
-    ingest = trigger(
-        current_versions_stream(raw_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_append_batch(table_dir))
-        .option("checkpointLocation", f"{checkpoint_dir}/current")
-    ).start()
+    ingest = start_with_rocksdb(
+        spark,
+        trigger(
+            current_versions_stream(raw_stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(_append_batch(table_dir))
+            .option("checkpointLocation", f"{checkpoint_dir}/current")
+        ),
+    )
     quarantine = trigger(
         crash_quarantine(raw_stream)
         .writeStream.outputMode("append")
