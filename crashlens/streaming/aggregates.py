@@ -2,9 +2,9 @@
 
 A crash can be re-exported long after its first delivery, and its new
 version must replace the old one's contribution.  A stateful step
-(``transformWithStateInPandas`` with one map-state entry per crash) remembers
-each crash's current version and, when a greater version arrives, emits a retraction of
-the old contribution and an addition of the new one.  Each micro-batch then
+(``transformWithStateInPandas`` with one map-state entry per crash)
+remembers each crash's current version and, when a greater version arrives,
+emits a retraction of the old contribution and an addition of the new one.  Each micro-batch then
 sums those signed changes per result group inside Spark and appends one row
 per (batch, group) to a delta folder.
 
@@ -20,9 +20,8 @@ from __future__ import annotations
 import datetime
 import json
 import math
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
