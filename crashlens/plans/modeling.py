@@ -92,16 +92,20 @@ def save_model(model, path: str) -> str:
     return path
 
 
-def regression_summary(run: SeverityRegression) -> DataFrame:
-    """n_train, n_test, the tree count and the test RMSE in one row, from one scoring pass."""
-    scored = run.model.transform(run.dataset)
-    is_test = F.col("split") == features.TEST
-    err = F.when(is_test, F.pow(F.col("label") - F.col("prediction"), 2))
-    return scored.agg(
-        F.count_if(F.col("split") == features.TRAIN).alias("n_train"),
-        F.count_if(is_test).alias("n_test"),
+def regression_summary(run: SeverityRegression, predictions: DataFrame | None = None) -> DataFrame:
+    """n_train, n_test, the tree count and the test RMSE in one row.
+
+    Only the test rows are scored: the RMSE comes from ``predictions`` (the
+    run's own, or a written copy of them) and the training count from one
+    count over the feature table.
+    """
+    n_train = run.dataset.agg(F.count_if(F.col("split") == features.TRAIN).alias("n")).first()["n"]
+    scored = metrics.regression_rmse(run.predictions if predictions is None else predictions)
+    return scored.select(
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        "n_test",
         F.lit(len(run.model.trees)).cast("int").alias("num_trees"),
-        F.sqrt(F.avg(err)).alias("rmse"),
+        "rmse",
     )
 
 

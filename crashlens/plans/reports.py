@@ -113,9 +113,9 @@ def vehicle_spread_report_from(current: DataFrame, out_dir: str, k: int = 10) ->
 def severity_regression_from(current: DataFrame, out_dir: str) -> DataFrame:
     """Fit and evaluate the severity forest; writes predictions, the model and the leak note."""
     run = modeling.run_severity_regression(current)
-    write_table(run.predictions, f"{out_dir}/severity_predictions")
+    predictions = write_table(run.predictions, f"{out_dir}/severity_predictions")
     modeling.save_model(run.model, f"{out_dir}/severity_forest_model")
-    summary = modeling.regression_summary(run)
+    summary = modeling.regression_summary(run, predictions)
     write_table(summary.withColumn("note", F.lit(REGRESSION_LEAK_NOTE)), f"{out_dir}/severity_regression")
     return current.sparkSession.read.parquet(f"{out_dir}/severity_regression").drop("note")
 
