@@ -245,7 +245,7 @@ def test_csv_reader_binds_upper_case_headers(spark, tmp_path):
 
 
 def test_csv_delivery_times_ignore_the_session_zone(spark, tmp_path):
-    # Made-up extract whose delivery time falls in a daylight-saving gap of New York.
+    # Made-up extract whose delivery time falls in a daylight-saving gap of the zone set below.
     path = tmp_path / "gap.csv"
     header = ",".join(schema.REQUIRED_RAW_COLUMNS)
     path.write_text(header + "\n" + "1,2024-03-10T02:30:00.000001" + "," * (len(schema.REQUIRED_RAW_COLUMNS) - 2) + "\n")
