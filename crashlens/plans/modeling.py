@@ -109,10 +109,15 @@ def regression_summary(run: SeverityRegression, predictions: DataFrame | None =
     )
 
 
-def classification_summary(run: FatalityClassification) -> DataFrame:
-    """n_test, AUC, accuracy, weighted precision and recall, and the confusion cells in one row."""
-    auc = run.auc().first()["auc"]
-    return run.metrics().select(
+def classification_summary(run: FatalityClassification, predictions: DataFrame | None = None) -> DataFrame:
+    """n_test, AUC, accuracy, weighted precision and recall, and the confusion cells in one row.
+
+    ``predictions`` may be a written copy of the run's predictions, so the
+    summary reads them instead of scoring again.
+    """
+    scored = run.predictions if predictions is None else predictions
+    auc = metrics.auc_from_score_counts(scored).first()["auc"]
+    return metrics.classification_metrics(metrics.confusion_counts(scored)).select(
         "n_test",
         F.lit(auc).cast("double").alias("auc"),
         "accuracy",

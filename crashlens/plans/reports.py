@@ -124,9 +124,10 @@ def fatality_classification_from(current: DataFrame, out_dir: str) -> DataFrame:
     """Fit and evaluate the fatality classifier; writes predictions and the fitted parameters."""
     spark = current.sparkSession
     run = modeling.run_fatality_classification(current)
-    write_table(run.predictions, f"{out_dir}/fatality_predictions")
+    predictions = write_table(run.predictions, f"{out_dir}/fatality_predictions")
     write_table(run.parameters(spark), f"{out_dir}/fatality_model")
-    return write_table(modeling.classification_summary(run), f"{out_dir}/fatality_classification")
+    summary = modeling.classification_summary(run, predictions)
+    return write_table(summary, f"{out_dir}/fatality_classification")
 
 
 def crash_analysis_run_from(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
