@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import exact_dedup, packing, sharding
+from crashlens.llm import exact_dedup, near_dedup, packing, sharding, toxicity
 from crashlens.llm.storage import read_table, written
 
 SHARDS = 16
@@ -53,3 +53,27 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = written(pieces.withColumn("loss", F.col("length")), "token_pieces")
     packed = packing.pack(pieces, SEQUENCE_TOKENS, SEQUENCE_SEGMENTS, SEQUENCE_TOKENS)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose 3-word shingles overlap by 85 % or more; the smallest id stays."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"), words=3, percent=85)
+
+
+def labelled_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(id, text, toxic) of the labelled documents that are not held out for evaluation."""
+    labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.TRAINING_TEXTS).select("doc_id", "toxic")
+    texts = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return texts.join(F.broadcast(sample), "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: one in three, by a checksum of its id."""
+    return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 3 == 1
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model trained on the labels not held out."""
+    scored = toxicity.toxicity_scores(read_table(spark, base_dir, "documents"), labelled_texts(spark, base_dir))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
