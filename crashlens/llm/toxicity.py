@@ -178,12 +178,12 @@ def learn_terms(labelled: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def _measured(texts: DataFrame, stems: list[str], terms: list[str]) -> DataFrame:
-    """``texts`` (id, text) as (id, abuse)."""
+    """``texts`` (id, text) as (id, abuse), which rises from 0 towards 1 with the hits."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         meter = AbuseMeter(stems, terms)
         for pdf in batches:
-            yield pd.DataFrame({"id": pdf["id"], "abuse": [math.log1p(meter.measure(t)) for t in pdf["text"]]})
+            yield pd.DataFrame({"id": pdf["id"], "abuse": [-math.expm1(-meter.measure(t)) for t in pdf["text"]]})
 
     return texts.mapInPandas(run, "id long, abuse double")
 
@@ -212,7 +212,7 @@ def toxicity_scores(
         rows = VectorAssembler(inputCols=["abuse"], outputCol="features").transform(
             measured.join(sample.select("id", F.col("toxic").cast("double").alias("label")), "id")
         )
-        model = LogisticRegression(regParam=1e-3, standardization=False).fit(rows)
+        model = LogisticRegression(regParam=1e-4, standardization=False).fit(rows)
         if model.coefficients[0] > 0:
             slope, offset = float(model.coefficients[0]), float(model.intercept)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
