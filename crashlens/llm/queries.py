@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import exact_dedup, near_dedup, packing, sharding, toxicity
+from crashlens.llm import exact_dedup, near_dedup, neighbours, packing, sharding, toxicity
 from crashlens.llm.storage import read_table, written
 
 SHARDS = 16
@@ -77,3 +77,9 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for toxicity with a model trained on the labels not held out."""
     scored = toxicity.toxicity_scores(read_table(spark, base_dir, "documents"), labelled_texts(spark, base_dir))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth embedding."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
