@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import exact_dedup, near_dedup, neighbours, packing, sharding, toxicity
+from crashlens.llm import (
+    exact_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    secret_scan,
+    sharding,
+    toxicity,
+    url_filter,
+)
 from crashlens.llm.storage import read_table, written
 
 SHARDS = 16
@@ -48,11 +58,18 @@ def tokenizer_file() -> str:
 
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack every document into sequences of 2048 tokens; every token bears loss."""
-    docs = read_table(spark, base_dir, "documents")
-    pieces = packing.tokenized_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS, END_OF_TEXT).drop("ids")
-    pieces = written(pieces.withColumn("loss", F.col("length")), "token_pieces")
-    packed = packing.pack(pieces, SEQUENCE_TOKENS, SEQUENCE_SEGMENTS, SEQUENCE_TOKENS)
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packed_pieces(read_table(spark, base_dir, "documents"))
+
+
+def packed_pieces(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Tokenise and pack documents; ``with_ids`` adds each piece's token ids."""
+    pieces = packing.tokenized_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS, END_OF_TEXT)
+    pieces = written((pieces if with_ids else pieces.drop("ids")).withColumn("loss", F.col("length")), "token_pieces")
+    slots = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, SEQUENCE_SEGMENTS, SEQUENCE_TOKENS)
+    packed = slots.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    if with_ids:
+        packed = packed.join(pieces.select("doc_id", "start", "ids_crc32", "ids").distinct(), ["doc_id", "start", "ids_crc32"])
+    return packed
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,3 +100,48 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth embedding."""
     vectors = read_table(spark, base_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every random-looking value in the documents, and whether it is a secret.
+
+    The value itself is given as a digest, so the result can be shared.
+    """
+    found = secret_scan.find_secrets(read_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id", "position", F.length("finding").alias("length"), F.sha2("finding", 256).alias("finding_sha256"),
+        "probability", "secret",
+    )
+
+
+#: Host, path and verdict of the crawl's rules.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by the crawl's rules and by its aliases."""
+    pages = read_table(spark, base_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, url_filter.page_links(pages))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weigh and sample the documents so that source, language and form have their target shares."""
+    return mix_to_targets(read_table(spark, base_dir, "documents"))
+
+
+def mix_to_targets(docs: DataFrame) -> DataFrame:
+    """Mix documents to tempered shares of source, language and form, counted in words."""
+    blanks = F.length("text") - F.length(F.translate("text", " ", ""))
+    sized = written(
+        docs.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("form"), (blanks + 1).alias("words")),
+        "document_sizes",
+    )
+    targets = mixing.tempered_targets(sized, ["source", "lang", "form"], "words")
+    return mixing.mix(sized, targets, "words")
