@@ -77,11 +77,24 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInPandas(cut, "id long, hashes binary")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int, name: str) -> DataFrame:
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """(id, own): how many shingles of each set no other of the sets has; none gives no row."""
+
+    def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for first in range(0, len(pdf), 1000):
+                part = pdf.iloc[first : first + 1000]
+                sizes = part["hashes"].str.len().to_numpy() // 8
+                hashes = np.frombuffer(b"".join(part["hashes"]), dtype=np.int64)
+                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), sizes), "shingle": hashes})
+
+    shingles = sets.mapInPandas(unfold, "id long, shingle long")
+    once = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+    return once.groupBy("id").agg(F.count("*").alias("own"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, name: str) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = written(pairs, f"{name}_candidates")
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = written(_sets(texts.join(named, "id", "left_semi"), words), f"{name}_sets")
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -95,7 +108,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int, name:
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b"
     )
-    return written(both.select("a", "b", "left", "right").mapInPandas(confirm, "a long, b long"), f"{name}_links")
+    return written(both.select("a", "b", "left", "right").mapInPandas(confirm, "a long, b long"), name)
 
 
 def near_duplicates(
@@ -109,10 +122,11 @@ def near_duplicates(
     without words have no shingles and no links.  Other columns are ignored.
 
     Equal sets are reduced to one representative first.  Representatives that
-    share a bucket are compared with the bucket's smallest id.  Only where a
-    bucket still holds unconnected groups are its members compared across
-    those groups.  So a large group of near copies costs a comparison for each
-    copy, and no link is left out that could join two groups.
+    share a bucket are compared with the bucket's smallest id.  Where a bucket
+    still holds unconnected groups, its members are compared across those
+    groups, unless the shingles that only one of them has rule a link out.  So
+    a large group of near copies costs about a comparison for each copy, and no
+    link is left out that could join two groups.
     """
     texts = _texts(docs, id_col, text_col)
     signed = written(signatures(docs, id_col, text_col, words, bands_needed(percent)), "signatures")
@@ -121,34 +135,47 @@ def near_duplicates(
         signed.where("n > 0").groupBy(*own_set).agg(F.min("id").alias("rep"), F.first("buckets").alias("buckets")),
         "shingle_classes",
     )
-    members = written(classes.select("rep", "n", F.explode("buckets").alias("bucket")), "bucket_members")
-    centres = members.groupBy("bucket").agg(F.min("rep").alias("centre"), F.min_by("n", "rep").alias("m"), F.count("*").alias("size"))
-    shared = written(
-        members.join(centres.where("size > 1"), "bucket"), "shared_buckets"
+    members = classes.select("rep", "n", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(
+        F.min("rep").alias("centre"), F.min_by("n", "rep").alias("m"), F.count("*").alias("size")
     )
+    shared = written(members.join(centres.where("size > 1"), "bucket"), "shared_buckets")
+    compared = shared.select(F.col("rep").alias("id")).distinct()
+    # The merge hint keeps the plan, and what it moves, alike at every size.
+    sets = written(_sets(texts.join(compared.hint("merge"), "id", "left_semi"), words), "shingle_sets")
     near_in_size = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     stars = shared.where(f"rep != centre and {near_in_size}").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
-    links = _similar(stars.distinct(), texts, words, percent, "star")
+    links = _similar(stars.distinct(), sets, percent, "links_to_centres")
 
-    groups = components(links, "a", "b")
+    groups = components(links, "a", "b").withColumnRenamed("node", "rep")
     labelled = written(
-        shared.select("bucket", "rep", "n").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("bucket", "rep", "n", F.coalesce("component", "rep").alias("label")),
+        shared.select("bucket", "rep", "n").join(groups, "rep", "left").withColumn("label", F.coalesce("component", "rep")),
         "labelled_buckets",
     )
-    per_label = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"))
-    mixed = per_label.groupBy("bucket").agg(F.max_by("label", "size").alias("main"), F.count("*").alias("labels"))
-    open_members = labelled.join(mixed.where("labels > 1").drop("labels"), "bucket")
-    rest = open_members.where("label != main")
-    others = labelled.select("bucket", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"))
+    sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("label", "size").alias("main"), F.count("*").alias("labels"))
+    unsettled = labelled.join(mixed.where("labels > 1"), "bucket").select("bucket", "rep", "n", "label", "main")
+    own = _own_shingles(sets.join(unsettled.select(F.col("rep").alias("id")).distinct().hint("merge"), "id", "left_semi"))
+    # A link needs this share of a set's shingles in the other set too.
+    unsettled = written(
+        unsettled.join(own.withColumnRenamed("id", "rep"), "rep", "left")
+        .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+        .where(f"100 * common >= {percent} * n").drop("own"),
+        "unsettled_buckets",
+    )
+    others = unsettled.select(
+        "bucket", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"),
+        F.col("common").alias("other_common"),
+    )
+    most = "least(common, other_common)"
     across = (
-        rest.join(others, "bucket")
-        .where(f"label != other_label and (other_label = main or rep < other) and {near_in_size}")
+        unsettled.where("label != main").join(others, "bucket")
+        .where("label != other_label and (other_label = main or rep < other)")
+        .where(f"100 * {most} >= {percent} * (n + m - {most})")
         .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"))
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
     )
-    links = links.union(_similar(across, texts, words, percent, "across"))
+    links = links.union(_similar(across, sets, percent, "links_across_groups"))
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
     placed = classes.select(*own_set, "rep").join(groups, "rep", "left").select(
         *own_set, F.coalesce("component", "rep").alias("group")
