@@ -17,6 +17,7 @@ from crashlens.llm import (
     near_dedup,
     neighbours,
     packing,
+    repeated_text,
     secret_scan,
     sharding,
     toxicity,
@@ -145,3 +146,9 @@ def mix_to_targets(docs: DataFrame) -> DataFrame:
     )
     targets = mixing.tempered_targets(sized, ["source", "lang", "form"], "words")
     return mixing.mix(sized, targets, "words")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut every 100-byte string that also starts earlier, and give a digest of what remains."""
+    cut = repeated_text.remove_repeats(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

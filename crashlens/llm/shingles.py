@@ -23,7 +23,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _POWERS or len(_POWERS["up"]) < n:
         size = max(n, 2 * BLOCK_BYTES)
         _POWERS["up"] = np.cumprod(np.full(size, _BASE))
@@ -37,7 +37,7 @@ def _hashes(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
     space = _SPACE[raw]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    up, down = _powers(len(raw))
+    up, down = powers(len(raw))
     sums = np.cumsum(_LOWER[raw] * up)
     word = mix((sums[ends - 1] - sums[starts - 1]) * down[starts] + (ends - starts).astype(np.uint64))
     offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
