@@ -18,12 +18,13 @@ INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 # optional exponent; surrounding white space is ignored.  Group 1 is the number.
 DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
-# Two-digit month, day and four-digit year joined by dashes, nothing else.
-DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+# Two-digit month, day and four-digit year joined by dashes, nothing else; \z
+# does not let a line break follow, as $ would.
+DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 DATE_FORMAT = "MM-dd-yyyy"
 
 # Two-digit hour 00-23, a colon and a two-digit minute 00-59, nothing else.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])\z"
 
 # The white-space characters the patterns above ignore (those of \s).
 WHITESPACE = " \t\n\r\f\u000b"

@@ -16,18 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schema
 from crashlens.operators import derive, factors, features, lookups, reports, sketches, typed, versions
-from crashlens.plans import modeling
+from crashlens.plans import commit, modeling, tables
 from crashlens.plans import reports as report_plans
-from crashlens.plans import tables
 from crashlens.session import new_run_dir
-from crashlens.streaming import aggregates, ingest
+from crashlens.streaming import ingest
 from crashlens.sources import raw as sources
 
 
 # Inputs -------------------------------------------------------------------
 
+def raw_path(spark: SparkSession, base_dir: str) -> str:
+    """The crash extract in ``base_dir``: crash_records.parquet, or else crash_records.csv."""
+    parquet = sources.table_path(base_dir, sources.CRASH_RECORDS)
+    text = f"{base_dir.rstrip('/')}/{sources.CRASH_RECORDS}.csv"
+    return text if not commit.exists(spark, parquet) and commit.exists(spark, text) else parquet
+
+
 def raw_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sources.read_raw_crashes(spark, sources.table_path(base_dir, sources.CRASH_RECORDS))
+    return sources.read_raw_crashes(spark, raw_path(spark, base_dir))
 
 
 def typed_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def current_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
     Read from the current crash table written for this snapshot of the extract
     (written on first use), so jobs share one typing and de-duplication pass.
     """
-    return tables.current_table(spark, sources.table_path(base_dir, sources.CRASH_RECORDS))
+    return tables.current_table(spark, raw_path(spark, base_dir))
 
 
 def corrections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,8 +73,7 @@ def zip_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_crash_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw extract as delivered, reduced to the columns every extract must carry."""
-    path = sources.table_path(base_dir, sources.CRASH_RECORDS)
-    return sources.read_raw_crashes(spark, path, spread=False).select(*schema.REQUIRED_RAW_COLUMNS)
+    return raw_crashes(spark, base_dir).select(*schema.REQUIRED_RAW_COLUMNS)
 
 
 def parse_crash_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -391,34 +396,36 @@ def fatality_confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Streaming ----------------------------------------------------------------------
 
-def crash_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the crash feed into a fresh current crash table and return that table."""
-    run = new_run_dir(spark, "crash_stream_ingest")
-    feed = ingest.read_feed(spark, base_dir, f"{sources.CRASH_RECORDS}.parquet")
+def crash_stream_ingest(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream what the crash feed holds into a current crash table and return that table.
+
+    A later call with the same ``run_dir`` resumes: it reads only files that
+    came since.  Without one, each call starts afresh in a new folder.
+    """
+    run = run_dir or new_run_dir(spark, "crash_stream_ingest")
+    feed = ingest.read_feed(spark, sources.table_path(base_dir, sources.CRASH_RECORDS))
     ingest.run_until_caught_up(
         ingest.start_ingest(feed, f"{run}/current", f"{run}/quarantine", f"{run}/checkpoints")
     )
+    ingest.compact(spark, f"{run}/current")
     return ingest.read_current_table(spark, f"{run}/current")
 
 
-def _stream_result(spark: SparkSession, base_dir: str, name: str, result: aggregates.StreamingResult) -> DataFrame:
-    run = new_run_dir(spark, name)
-    feed = ingest.read_feed(spark, base_dir, f"{sources.CRASH_RECORDS}.parquet")
-    query = aggregates.start_streaming_result(feed, result, f"{run}/deltas", f"{run}/checkpoint")
-    ingest.run_until_caught_up([query])
-    return aggregates.read_streaming_result(spark, result, f"{run}/deltas")
+def stream_borough_hour_severity(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Crashes and deaths per borough and hour, from the table the stream keeps current."""
+    return reports.borough_hour_severity(crash_stream_ingest(spark, base_dir, run_dir))
 
 
-def stream_borough_hour_severity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream_result(spark, base_dir, "stream_borough_hour_severity", aggregates.BoroughHourSeverity())
+def stream_daily_counts(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Crashes per date, from the table the stream keeps current."""
+    return reports.daily_counts(crash_stream_ingest(spark, base_dir, run_dir))
 
 
-def stream_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream_result(spark, base_dir, "stream_daily_counts", aggregates.DailyCounts())
-
-
-def stream_factor_search_share(spark: SparkSession, base_dir: str, term: str = factors.UNSPECIFIED) -> DataFrame:
-    return _stream_result(spark, base_dir, "stream_factor_search_share", aggregates.FactorSearchShare(term))
+def stream_factor_search_share(
+    spark: SparkSession, base_dir: str, term: str = factors.UNSPECIFIED, run_dir: str | None = None
+) -> DataFrame:
+    """The share of crashes that cite ``term``, from the table the stream keeps current."""
+    return factors.factor_search_share(crash_stream_ingest(spark, base_dir, run_dir), term)
 
 
 # End-to-end analyses ---------------------------------------------------------------

@@ -147,8 +147,9 @@ def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def orphan_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Corrections naming a collision_id that has no current crash."""
-    return corrections.join(current.select(schema.KEY), schema.KEY, "left_anti").select(*corrections.columns)
+    """Corrections naming a collision_id that has no current crash; identical rows count once."""
+    orphans = corrections.join(current.select(schema.KEY), schema.KEY, "left_anti")
+    return orphans.select(*corrections.columns).distinct()
 
 
 # Expected-result SQL (DuckDB).  CURRENT_CRASHES_CTE defines ``typed`` and
@@ -210,6 +211,6 @@ WHERE NOT coalesce(f.deleted, false)
 """
 
 ORPHAN_CORRECTIONS_SQL = CURRENT_CRASHES_CTE + (
-    "SELECT k.* FROM crash_corrections k WHERE NOT EXISTS "
+    "SELECT DISTINCT k.* FROM crash_corrections k WHERE NOT EXISTS "
     "(SELECT 1 FROM current c WHERE c.collision_id = k.collision_id)"
 )

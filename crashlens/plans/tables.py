@@ -6,11 +6,12 @@ collision_id.  Jobs therefore write the current crash table once to the
 session's checkpoint folder and read that compact Parquet table afterwards.
 
 A written table is reused only for the same source snapshot and the same
-typing code: its folder is named by a fingerprint of the source (path, total
-bytes, file count, modification time) and of the source code of the typing
-and version modules.  A new delivery or a code change gets a new table.
-Writers first write to a private folder and then rename it into place, so a
-reader never sees a half-written table and concurrent writers cannot clash.
+typing code: its folder is named by a fingerprint of every source file (path,
+length and modification time) and of the source code of the typing and version
+modules.  A new delivery, a replaced part file or a code change gets a new
+table.  A table counts only once a marker names it (see
+:mod:`crashlens.plans.commit`), so a reader never sees a half-written one and
+concurrent writers cannot clash.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from __future__ import annotations
 import hashlib
 import inspect
 import sys
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schema
 from crashlens.functions import parsing
 from crashlens.operators import typed, versions
+from crashlens.plans import commit
 from crashlens.session import checkpoint_root
 from crashlens.sources import raw as raw_source
 from crashlens.sources.raw import read_raw_crashes
@@ -40,49 +41,22 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """Path, byte count, file count and modification time of a source, hashed."""
-    fs, jpath = _hadoop_fs(spark, path)
-    summary = fs.getContentSummary(jpath)
-    status = fs.getFileStatus(jpath)
-    parts = [
-        str(fs.makeQualified(jpath)),
-        str(summary.getLength()),
-        str(summary.getFileCount()),
-        str(status.getModificationTime()),
-        CODE_FINGERPRINT,
-    ]
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    fs, _ = _hadoop_fs(spark, folder)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")))
+    """Path, length and modification time of every file of a source, hashed."""
+    fs, target = commit.hadoop_path(spark, path)
+    files = fs.listFiles(target, True)
+    parts = []
+    while files.hasNext():
+        file = files.next()
+        parts.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return hashlib.sha256("\n".join([CODE_FINGERPRINT, *sorted(parts)]).encode()).hexdigest()[:24]
 
 
 def current_table(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The current crashes of the extract at ``raw_path``, from a written table.
-
-    Sessions without access to the cluster's file system API (Spark Connect)
-    get the same rows as a plan computed from the raw extract.
-    """
-    try:
-        fingerprint = source_fingerprint(spark, raw_path)
-    except Exception:
-        return versions.latest_versions(typed.type_crashes(read_raw_crashes(spark, raw_path)))
-    folder = f"{checkpoint_root(spark)}/crashlens/current_crashes/{fingerprint}"
-    if not _committed(spark, folder):
-        staging = f"{folder}.{uuid.uuid4().hex}.writing"
+    """The current crashes of the extract at ``raw_path``, from a written table."""
+    folder = f"{checkpoint_root(spark)}/crashlens/current_crashes/{source_fingerprint(spark, raw_path)}"
+    version = commit.current_version(spark, folder)
+    if version is None:
         current = versions.latest_versions(typed.type_crashes(read_raw_crashes(spark, raw_path)))
-        current.write.parquet(staging)
-        fs, jstaging = _hadoop_fs(spark, staging)
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        if not fs.rename(jstaging, target) and not _committed(spark, folder):
-            folder = staging
-    return spark.read.parquet(folder)
+        version = commit.write_version(current, folder)
+    return spark.read.parquet(f"{folder}/{version}")

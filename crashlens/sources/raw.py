@@ -38,69 +38,89 @@ def require_columns(df: DataFrame, required: list[str], what: str) -> DataFrame:
 def bind_raw_crashes(df: DataFrame) -> DataFrame:
     """Check a raw crash frame and put the known columns first, extras after.
 
-    Values are not touched: no trimming, case change or null replacement.
+    Values are not touched: no trimming, case change or null replacement.  A
+    known column that the extract may lack is added as null, so every typed
+    table has all its columns.
     """
     require_columns(df, schema.REQUIRED_RAW_COLUMNS, "crash extract")
-    known = [c for c in schema.RAW_COLUMNS if c in df.columns]
+    known = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in schema.RAW_COLUMNS]
     extra = [c for c in df.columns if c not in set(schema.RAW_COLUMNS)]
     return df.select(*known, *extra)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer tasks than the cluster has cores before parsing it.
+def read_raw_crashes(spark: SparkSession, path: str) -> DataFrame:
+    """Read a crash extract as delivered, bound by column name.
 
-    An extract stored as a few large, unsplittable row groups is read by as
-    many tasks, which would then do all the text parsing alone.  In that case
-    the rows are dealt round-robin over the default parallelism first.  A
-    large extract already yields many scan tasks and passes through untouched,
-    so the extra shuffle never applies at scale.
+    ``path`` is a Parquet file or folder, or a CSV extract whose name ends in
+    ``.csv`` (see :func:`read_raw_crashes_csv`).
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the scan as it is.
-        return df
-    return df.repartition(cores) if scan_tasks < cores else df
+    if path.rstrip("/").endswith(".csv"):
+        return read_raw_crashes_csv(spark, path)
+    return bind_raw_crashes(spark.read.parquet(path))
 
 
-def read_raw_crashes(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Read a Parquet crash extract as delivered, bound by column name.
-
-    ``spread`` deals a narrow scan over the cores for the parsing that
-    follows (see :func:`spread_narrow_scan`); a plain scan needs no spreading.
-    """
-    raw = bind_raw_crashes(spark.read.parquet(path))
-    return spread_narrow_scan(raw) if spread else raw
+CORRUPT_RECORD = "_corrupt_record"
 
 
-def read_raw_crashes_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
-    """Read a CSV crash extract with a header; every column arrives as text.
-
-    Header names are normalised to the lower-case, underscore form the jobs
-    use ("CRASH DATE" becomes crash_date).  Values keep their surrounding
-    spaces.  An empty field reads as null unless ``null_value`` names the
-    extract's null marker (such as ``\\N``), in which case empty text stays
-    empty.  The key and delivery time are the only columns typed here,
-    leniently (the time without any zone), so a bad key never fails the read.
-    """
+def _csv_records(spark: SparkSession, path: str, null_value: str | None, multi_line: bool) -> DataFrame:
+    """Every record of a CSV extract as text, with the whole record where its field count is wrong."""
     reader = (
         spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    df = reader.csv(path)
+    names = reader.csv(path).columns
+    fields = ", ".join(f"`{c.replace('`', '``')}` string" for c in [*names, CORRUPT_RECORD])
+    # A file whose header names other columns, or in another order, fails the read.
+    return reader.option("enforceSchema", False).schema(fields).csv(path)
+
+
+def read_raw_crashes_csv(
+    spark: SparkSession, path: str, null_value: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read a CSV crash extract with a header; every column arrives as text.
+
+    Header names are normalised to the lower-case, underscore form the jobs
+    use ("CRASH DATE" becomes crash_date).  All files of a folder must have the
+    same header; one that differs fails the read instead of mixing up columns.
+    Quotes inside quoted fields are doubled.  Set ``multi_line`` for extracts
+    with line breaks inside quoted fields; each file is then read by one task.
+    Records with too few or too many fields are left out; see
+    :func:`read_corrupt_csv_records`.
+
+    Values keep their surrounding spaces.  An empty field reads as null unless
+    ``null_value`` names the extract's null marker (such as ``\\N``), in which
+    case empty text stays empty.  The key and delivery time are the only
+    columns typed here, leniently (the time without any zone), so a bad key
+    never fails the read.  An extract without delivery times gets null ones.
+    """
+    records = _csv_records(spark, path, null_value, multi_line).where(F.col(CORRUPT_RECORD).isNull())
+    df = records.drop(CORRUPT_RECORD)
     renamed = df.toDF(*[_normal_name(c) for c in df.columns])
+    if schema.PUBLISHED not in renamed.columns:
+        renamed = renamed.withColumn(schema.PUBLISHED, F.lit(None).cast("string"))
     if schema.KEY in renamed.columns:
         renamed = renamed.withColumn(schema.KEY, F.col(schema.KEY).try_cast("bigint"))
-    if schema.PUBLISHED in renamed.columns:
-        renamed = renamed.withColumn(
-            schema.PUBLISHED, F.trim(F.col(schema.PUBLISHED)).try_cast("timestamp_ntz")
-        )
-    return bind_raw_crashes(renamed)
+    return bind_raw_crashes(
+        renamed.withColumn(schema.PUBLISHED, F.trim(F.col(schema.PUBLISHED)).try_cast("timestamp_ntz"))
+    )
+
+
+def read_corrupt_csv_records(
+    spark: SparkSession, path: str, null_value: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """The records of a CSV extract with too few or too many fields.
+
+    ``record`` is the whole record; the other columns hold what could be read.
+    """
+    records = _csv_records(spark, path, null_value, multi_line)
+    return records.where(F.col(CORRUPT_RECORD).isNotNull()).withColumnRenamed(CORRUPT_RECORD, "record")
 
 
 def _normal_name(name: str) -> str:

@@ -1,7 +1,7 @@
 """Streaming jobs: replacement of earlier versions, late rows, and stop/restart.
 
-The feed rows are made up for the tests and split into files delivered in
-published_at order.
+The feed rows are made up for the tests and split into part files delivered
+in published_at order.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from crashlens import schema
+from crashlens import jobs, schema
 from crashlens.operators import factors, reports, typed, versions
-from crashlens.streaming import aggregates, ingest
+from crashlens.sources.raw import table_path
+from crashlens.streaming import ingest
 
 from .conftest import rows_of, same_rows
 
@@ -46,95 +47,45 @@ def _feed_rows():
     rows.append(dict(rows[11], borough="ZZZ"))
     rows.append(dict(rows[13], time_of_day="23", number_of_persons_killed="1"))
     rows.append(dict(rows[15], crash_date=None))
+    # Same delivery time, a coordinate beyond any number and a plain one.
+    rows.append(dict(rows[17], latitude="1e999"))
+    rows.append(dict(rows[17], latitude="40.5"))
     return sorted(rows, key=lambda r: r["published_at"])
 
 
-def _feed_stream(spark, feed):
-    """The feed folder as a stream, one delivered file per micro-batch."""
-    return (
-        spark.readStream.schema(schema.RAW_DDL)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(feed)
-    )
+def _deliver(spark, rows, base):
+    """Add one part file to the extract, which is a folder."""
+    _raw_rows(spark, rows).coalesce(1).write.mode("append").parquet(table_path(base, "crash_records"))
 
 
-def _deliver(spark, rows, feed, name):
-    _raw_rows(spark, rows).coalesce(1).write.parquet(f"{feed}/{name}")
-
-
-def test_ingest_survives_restart_and_matches_batch(spark):
-    rows = _feed_rows()
-    feed = tempfile.mkdtemp(prefix="crash-feed-")
-    run = tempfile.mkdtemp(prefix="crash-ingest-")
-    half = len(rows) // 2
-    for p, chunk in enumerate([rows[:half][:10], rows[:half][10:], rows[half:][:10], rows[half:][10:]]):
-        _deliver(spark, chunk, feed, f"drop-{p}")
-        if p in (1, 3):
-            stream = _feed_stream(spark, feed)
-            queries = ingest.start_ingest(stream, f"{run}/current", f"{run}/quarantine", f"{run}/ckpt")
-            ingest.run_until_caught_up(queries)
-    streamed = ingest.read_current_table(spark, f"{run}/current")
-    batch = versions.latest_versions(typed.type_crashes(_raw_rows(spark, rows)))
-    assert same_rows(rows_of(streamed), rows_of(batch))
-    quarantined = ingest.read_quarantine(spark, f"{run}/quarantine")
-    expected_bad = typed.crash_quarantine(_raw_rows(spark, rows))
-    assert same_rows(rows_of(quarantined), rows_of(expected_bad))
-
-
-def _stream_results(spark, rows, result, restarts, buckets=aggregates.STATE_BUCKETS):
-    feed = tempfile.mkdtemp(prefix="crash-feed-")
-    run = tempfile.mkdtemp(prefix="crash-agg-")
-    size = (len(rows) + restarts - 1) // restarts
-    for p in range(restarts):
-        chunk = rows[p * size : (p + 1) * size]
-        _deliver(spark, chunk, feed, f"drop-{p}")
-        query = aggregates.start_streaming_result(
-            _feed_stream(spark, feed), result, f"{run}/deltas", f"{run}/ckpt", buckets=buckets
-        )
-        ingest.run_until_caught_up([query])
-    return aggregates.read_streaming_result(spark, result, f"{run}/deltas")
-
-
-def test_streaming_aggregates_match_batch_after_restarts(spark):
-    rows = _feed_rows()
+def test_jobs_resume_and_match_batch_on_a_folder_of_part_files(spark):
+    rows, base, run = _feed_rows(), tempfile.mkdtemp(prefix="crash-feed-"), tempfile.mkdtemp(prefix="crash-run-")
+    third = len(rows) // 3
+    for part in (rows[:10], rows[10:third], rows[third : 2 * third]):
+        _deliver(spark, part, base)
+    current = versions.latest_versions(typed.type_crashes(_raw_rows(spark, rows[: 2 * third])))
+    assert same_rows(rows_of(jobs.crash_stream_ingest(spark, base, run)), rows_of(current))
+    _deliver(spark, rows[2 * third :], base)
     current = versions.latest_versions(typed.type_crashes(_raw_rows(spark, rows)))
-    got = _stream_results(spark, rows, aggregates.BoroughHourSeverity(), restarts=3)
+    assert same_rows(rows_of(jobs.crash_stream_ingest(spark, base, run)), rows_of(current))
+    got = jobs.stream_borough_hour_severity(spark, base, run)
     assert same_rows(rows_of(got), rows_of(reports.borough_hour_severity(current)))
-    got = _stream_results(spark, rows, aggregates.DailyCounts(), restarts=2)
-    assert same_rows(rows_of(got), rows_of(reports.daily_counts(current)))
-    got = _stream_results(spark, rows, aggregates.FactorSearchShare("Unspecified"), restarts=2)
+    assert rows_of(jobs.stream_daily_counts(spark, base, run)) == rows_of(reports.daily_counts(current))
+    got = jobs.stream_factor_search_share(spark, base, "Unspecified", run)
     assert rows_of(got) == rows_of(factors.factor_search_share(current, "Unspecified"))
+    quarantined = ingest.read_quarantine(spark, f"{run}/quarantine")
+    assert same_rows(rows_of(quarantined), rows_of(typed.crash_quarantine(_raw_rows(spark, rows))))
 
 
-def test_replayed_batch_is_counted_once(spark):
-    run = tempfile.mkdtemp(prefix="crash-replay-")
-    result = aggregates.DailyCounts()
-    changes = spark.createDataFrame(
-        [(1, None, None, None, dt.date(2023, 5, 1), None, None)], aggregates.CHANGE_DDL
-    )
-    write = aggregates._append_deltas(result, f"{run}/deltas")
-    write(changes, 0)
-    write(changes, 0)
-    got = aggregates.read_streaming_result(spark, result, f"{run}/deltas")
-    assert rows_of(got) == [(dt.date(2023, 5, 1), 1)]
-
-
-def test_empty_feed_gives_zero_share(spark):
-    feed = tempfile.mkdtemp(prefix="crash-feed-empty-")
-    run = tempfile.mkdtemp(prefix="crash-agg-empty-")
-    stream = spark.readStream.schema(schema.RAW_DDL).parquet(feed)
-    result = aggregates.FactorSearchShare("Unspecified")
-    ingest.run_until_caught_up([aggregates.start_streaming_result(stream, result, f"{run}/deltas", f"{run}/ckpt")])
-    got = aggregates.read_streaming_result(spark, result, f"{run}/deltas")
-    assert rows_of(got) == [("Unspecified", 0, 0, 0.0)]
-
-
-def test_one_large_bucket_takes_the_per_crash_lookup_path(spark):
-    # One state bucket holds every crash, so later small deliveries look up
-    # their crashes one by one instead of reading the whole bucket.
-    rows = _feed_rows()
-    head, tail = rows[:-6], rows[-6:]
+def test_small_batches_and_a_replay_give_the_same_table(spark):
+    rows, base, run = _feed_rows(), tempfile.mkdtemp(prefix="crash-feed-"), tempfile.mkdtemp(prefix="crash-run-")
+    for at in range(0, len(rows), 12):
+        _deliver(spark, rows[at : at + 12], base)
+    feed = ingest.read_feed(spark, table_path(base, "crash_records"), files_per_batch=1)
+    ingest.run_until_caught_up(ingest.start_ingest(feed, f"{run}/t", f"{run}/q", f"{run}/c"))
     current = versions.latest_versions(typed.type_crashes(_raw_rows(spark, rows)))
-    got = _stream_results(spark, head + tail, aggregates.BoroughHourSeverity(), restarts=8, buckets=1)
-    assert same_rows(rows_of(got), rows_of(reports.borough_hour_severity(current)))
+    ingest._append_batch(f"{run}/t")(current, 1)  # a batch that is written a second time
+    assert same_rows(rows_of(ingest.read_current_table(spark, f"{run}/t")), rows_of(current))
+    ingest.compact(spark, f"{run}/t")
+    ingest.compact(spark, f"{run}/t")
+    assert same_rows(rows_of(ingest.read_current_table(spark, f"{run}/t")), rows_of(current))
