@@ -70,8 +70,8 @@ def test_forest_removes_false_findings(spark, documents):
     assert len(got) == len(held_out)
     assert sum(r["secret"] == bool(held_out[r["doc_id"]][1]) for r in got) >= 0.95 * len(got)
     assert secret_scan.find_secrets(documents(ODD_TEXTS[:8])).count() == 0
-    alone = secret_scan.find_secrets(documents(["password=4f8a1b2c3d4e5f6a7b", "plain words"])).collect()
-    assert [(r["doc_id"], r["position"], r["secret"]) for r in alone] == [(0, 0, True)]
+    alone = secret_scan.find_secrets(documents(["password=4f8a1b2c3d4e5f6a7b", "plain words", "4f8a1b2c3d4e5f6a7b"])).collect()
+    assert [(r["doc_id"], r["position"], r["secret"]) for r in sorted(alone)] == [(0, 0, True), (2, 0, False)]
 
 
 def test_url_rules_and_aliases(spark):
