@@ -234,7 +234,7 @@ def test_csv_reader_binds_upper_case_headers(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_text("\n".join([header, *rows]) + "\n")
     raw = read_raw_crashes_csv(spark, str(path))
-    assert raw.columns[: len(schema.REQUIRED_RAW_COLUMNS)] == schema.REQUIRED_RAW_COLUMNS
+    assert raw.columns[: len(schema.RAW_COLUMNS)] == schema.RAW_COLUMNS
     assert "source_note" in raw.columns
     t = {r.collision_id: r for r in typed.type_crashes(raw).collect()}
     assert t[17].crash_date == dt.date(2024, 1, 30) and t[17].crash_minute == 575
