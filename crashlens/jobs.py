@@ -259,6 +259,20 @@ def borough_vehicle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.borough_vehicle_counts(current_crashes(spark, base_dir))
 
 
+def vehicle_factor_report(
+    spark: SparkSession, base_dir: str, vehicles: tuple[int, ...] = reports.ALL_VEHICLES
+) -> DataFrame:
+    """Vehicles and crashes per borough, vehicle type and factor, over all vehicles of each crash.
+
+    The share of crashes that cite each search term in the factor of any of
+    these vehicles is written beside the report.
+    """
+    current, run = current_crashes(spark, base_dir), new_run_dir(spark, "vehicle_factor_report")
+    searched = tuple(f"factor_{v}" for v in vehicles)
+    factors.factor_term_shares(current, columns=searched).write.parquet(f"{run}/factor_shares")
+    return reports.vehicle_factor_counts(current, vehicles)
+
+
 def top_injury_crashes(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     return reports.top_injury_crashes(current_crashes(spark, base_dir), k)
 
@@ -351,11 +365,18 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.train_test_split(current_crashes(spark, base_dir))
 
 
-def severity_forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+def severity_forest_fit(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the forest, save it with its encoders to ``model_path`` or a new folder, and list its trees."""
     run = modeling.run_severity_regression(current_crashes(spark, base_dir))
+    modeling.save_model(run.pipeline(), model_path or f"{new_run_dir(spark, 'severity_forest_fit')}/model")
     return run.trees(spark)
 
 
+def severity_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each input drives the severity forest; total_killed leads because it contains the label."""
+    return modeling.run_severity_regression(current_crashes(spark, base_dir)).importances(spark)
+
+
 def severity_forest_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.run_severity_regression(current_crashes(spark, base_dir)).predictions
 

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
-from crashlens.functions.search import ROAD_SURFACE, UNSPECIFIED, factor_matches
+from crashlens.functions.search import ROAD_SURFACE, SEARCHED_FACTORS, UNSPECIFIED, factor_matches
 from crashlens.operators.versions import CURRENT_CRASHES_CTE
 
 DEFAULT_TERMS = (ROAD_SURFACE, UNSPECIFIED)
 
 
-def factor_search(current: DataFrame, term: str = UNSPECIFIED) -> DataFrame:
-    """Current crashes whose first or second factor contains ``term`` literally."""
-    return current.where(factor_matches(term)).select(schema.KEY, "factor_1", "factor_2")
+def factor_search(
+    current: DataFrame, term: str = UNSPECIFIED, columns: tuple[str, ...] = SEARCHED_FACTORS
+) -> DataFrame:
+    """Current crashes in which one of the factor ``columns`` contains ``term`` literally."""
+    return current.where(factor_matches(term, columns)).select(schema.KEY, *columns)
 
 
 def road_surface_crashes(current: DataFrame) -> DataFrame:
@@ -29,10 +31,12 @@ def _pct(matching: F.Column, total: F.Column) -> F.Column:
     return F.coalesce(F.try_divide(matching * F.lit(100.0), total), F.lit(0.0))
 
 
-def factor_search_share(current: DataFrame, term: str = UNSPECIFIED) -> DataFrame:
+def factor_search_share(
+    current: DataFrame, term: str = UNSPECIFIED, columns: tuple[str, ...] = SEARCHED_FACTORS
+) -> DataFrame:
     """One row: the term, matching crashes, all crashes and the percentage (0.0 when empty)."""
     counts = current.agg(
-        F.count_if(factor_matches(term)).alias("matching"), F.count(F.lit(1)).alias("total")
+        F.count_if(factor_matches(term, columns)).alias("matching"), F.count(F.lit(1)).alias("total")
     )
     return counts.select(
         F.lit(term).alias("term"), "matching", "total", _pct(F.col("matching"), F.col("total")).alias("pct")
@@ -43,13 +47,17 @@ def road_surface_share(current: DataFrame) -> DataFrame:
     return factor_search_share(current, ROAD_SURFACE)
 
 
-def factor_term_shares(current: DataFrame, terms: tuple[str, ...] | list[str] = DEFAULT_TERMS) -> DataFrame:
+def factor_term_shares(
+    current: DataFrame,
+    terms: tuple[str, ...] | list[str] = DEFAULT_TERMS,
+    columns: tuple[str, ...] = SEARCHED_FACTORS,
+) -> DataFrame:
     """Shares of many search terms from a single scan: one conditional count per term."""
     distinct_terms = list(dict.fromkeys(terms))
     if not distinct_terms:
         raise ValueError("at least one search term is required")
     aggs = [F.count(F.lit(1)).alias("total")] + [
-        F.count_if(factor_matches(t)).alias(f"m{i}") for i, t in enumerate(distinct_terms)
+        F.count_if(factor_matches(t, columns)).alias(f"m{i}") for i, t in enumerate(distinct_terms)
     ]
     wide = current.agg(*aggs)
     rows = F.explode(

@@ -8,6 +8,7 @@ the crash key, so it never depends on partitioning or row order.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -33,26 +34,54 @@ def fit_indexer(df: DataFrame, inputs: list[str], outputs: list[str]) -> StringI
     return StringIndexer(inputCols=inputs, outputCols=outputs, stringOrderType="frequencyDesc").fit(df)
 
 
+BANDS = ["lighting_condition", "environmental_condition"]
+BAND_INDICES = ["lighting_index", "environment_index"]
+BAND_VECTORS = ["lighting_ohe", "environment_ohe"]
+
+
 def index_conditions(complete: DataFrame) -> DataFrame:
     """Lighting and environment indices, frequencies counted over the given rows only."""
-    model = fit_indexer(complete, ["lighting_condition", "environmental_condition"], ["lighting_index", "environment_index"])
-    return model.transform(complete)
+    return fit_indexer(complete, BANDS, BAND_INDICES).transform(complete)
+
+
+def _require_two_levels(indexed: DataFrame) -> None:
+    for name in BAND_INDICES:
+        levels = len(indexed.schema[name].metadata.get("ml_attr", {}).get("vals", []))
+        if levels < 2:
+            raise SingleLevelError(f"cannot one-hot encode {name}: {levels} level(s) present, at least two are needed")
+
+
+def _one_hot_encoder() -> OneHotEncoder:
+    return OneHotEncoder(inputCols=BAND_INDICES, outputCols=BAND_VECTORS, dropLast=True)
 
 
 def one_hot_conditions(indexed: DataFrame) -> DataFrame:
     """One-hot vectors dropping the last level; a band with a single level is an error."""
-    sizes = {}
-    for name in ("lighting_index", "environment_index"):
-        attrs = indexed.schema[name].metadata.get("ml_attr", {})
-        sizes[name] = len(attrs.get("vals", []))
-        if sizes[name] < 2:
-            raise SingleLevelError(
-                f"cannot one-hot encode {name}: {sizes[name]} level(s) present, at least two are needed"
-            )
-    encoder = OneHotEncoder(
-        inputCols=["lighting_index", "environment_index"], outputCols=["lighting_ohe", "environment_ohe"], dropLast=True
-    )
-    return encoder.fit(indexed).transform(indexed)
+    _require_two_levels(indexed)
+    return _one_hot_encoder().fit(indexed).transform(indexed)
+
+
+def fit_regression_encoders(complete: DataFrame) -> PipelineModel:
+    """The steps from a complete case to its feature vector, fitted over the given rows.
+
+    Kept together with a model, they give each band the index that it had in
+    training.  A band that the rows lacked has no index; such a crash is
+    skipped.
+    """
+    indexer = fit_indexer(complete, BANDS, BAND_INDICES).setHandleInvalid("skip")
+    indexed = indexer.transform(complete)
+    _require_two_levels(indexed)
+    return PipelineModel([indexer, _one_hot_encoder().fit(indexed), _regression_assembler()])
+
+
+def _regression_assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=[*BAND_VECTORS, *REGRESSION_NUMERIC], outputCol="features")
+
+
+def regression_slots(encoders: PipelineModel) -> list[str]:
+    """What each slot of the feature vector stands for: a band's label or a count's name."""
+    lighting, environment = encoders.stages[0].labelsArray
+    return [*lighting[:-1], *environment[:-1], *REGRESSION_NUMERIC]
 
 
 def regression_features(encoded: DataFrame) -> DataFrame:
@@ -61,10 +90,11 @@ def regression_features(encoded: DataFrame) -> DataFrame:
     total_killed contains the label's own value (persons killed); the leak is
     kept on purpose, so any error reported for this model is optimistic.
     """
-    assembler = VectorAssembler(
-        inputCols=["lighting_ohe", "environment_ohe", *REGRESSION_NUMERIC], outputCol="features"
-    )
-    return assembler.transform(encoded).withColumn("label", F.col("severity").cast("double"))
+    return with_severity(_regression_assembler().transform(encoded))
+
+
+def with_severity(df: DataFrame) -> DataFrame:
+    return df.withColumn("label", F.col("severity").cast("double"))
 
 
 def index_environment(derived: DataFrame) -> DataFrame:

@@ -129,6 +129,28 @@ def row_count(current: DataFrame) -> DataFrame:
     return current.agg(F.count(F.lit(1)).alias("n"))
 
 
+#: A crash names up to five vehicles.
+ALL_VEHICLES = (1, 2, 3, 4, 5)
+
+
+def vehicle_factor_counts(current: DataFrame, vehicles: tuple[int, ...] = ALL_VEHICLES) -> DataFrame:
+    """Vehicles, and crashes with such a vehicle, per borough, vehicle type and factor.
+
+    A vehicle exists when its type or its factor is known.  The vehicles of a
+    crash that agree in both are counted before they are spread over rows, so
+    the report takes one aggregate and no distinct count.
+    """
+    named = [F.struct(F.col(f"vehicle_type_{v}").alias("vehicle_type"), F.col(f"factor_{v}").alias("factor")) for v in vehicles]
+    known = F.filter(F.array(*named), lambda v: v["vehicle_type"].isNotNull() | v["factor"].isNotNull())
+    kinds = current.select("borough", known.alias("known")).select(
+        "borough", "known", F.explode(F.array_distinct("known")).alias("kind")
+    )
+    alike = F.size(F.filter("known", lambda v: v.eqNullSafe(F.col("kind"))))
+    return kinds.groupBy("borough", "kind.vehicle_type", "kind.factor").agg(
+        F.sum(alike).alias("n_vehicles"), F.count(F.lit(1)).alias("n_crashes")
+    )
+
+
 def borough_vehicle_counts(current: DataFrame) -> DataFrame:
     """Crashes per (borough, first vehicle type); ordered by borough then n, both descending."""
     return _counts(current, ["borough", "vehicle_type_1"]).orderBy(
@@ -312,3 +334,13 @@ WIDESPREAD_VEHICLE_BREAKDOWN_SQL = _SPREAD_CTE + (
     "WHERE vehicle_type_1 IN (SELECT vehicle_type_1 FROM spread WHERE rank <= 10) "
     "ORDER BY borough DESC NULLS LAST, n DESC, vehicle_type_1"
 )
+
+VEHICLE_FACTOR_REPORT_SQL = CURRENT_CRASHES_CTE + (
+    ", vehicles AS ("
+    + " UNION ALL ".join(
+        f"SELECT collision_id, borough, vehicle_type_{v} AS vehicle_type, factor_{v} AS factor FROM current"
+        for v in ALL_VEHICLES
+    )
+    + ")\nSELECT borough, vehicle_type, factor, count(*) AS n_vehicles, count(DISTINCT collision_id) AS n_crashes "
+    "FROM vehicles WHERE vehicle_type IS NOT NULL OR factor IS NOT NULL GROUP BY ALL"
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,11 @@ def complete_case_table(current: DataFrame) -> DataFrame:
 
 def regression_dataset(complete: DataFrame, seed: int = features.DEFAULT_SEED) -> DataFrame:
     """Complete cases with indices, one-hot vectors, the feature vector, label and split."""
-    indexed = features.index_conditions(complete)
-    encoded = features.one_hot_conditions(indexed)
-    return features.regression_features(encoded).withColumn("split", features.split_of(schema.KEY, seed))
+    return _encoded(complete, features.fit_regression_encoders(complete), seed)
+
+
+def _encoded(complete: DataFrame, encoders: PipelineModel, seed: int) -> DataFrame:
+    return features.with_severity(encoders.transform(complete)).withColumn("split", features.split_of(schema.KEY, seed))
 
 
 def classification_dataset(current: DataFrame, seed: int = features.DEFAULT_SEED) -> DataFrame:
@@ -40,9 +43,23 @@ def classification_dataset(current: DataFrame, seed: int = features.DEFAULT_SEED
 @dataclass
 class SeverityRegression:
     dataset: DataFrame
+    encoders: PipelineModel
     model: RandomForestRegressionModel
     predictions: DataFrame
 
+    def pipeline(self) -> PipelineModel:
+        """The encoders and the forest as one model that scores complete cases."""
+        return PipelineModel([*self.encoders.stages, self.model])
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """(slot, feature, importance) of every feature slot; all together sum to 1.
+
+        total_killed contains the label, persons killed, so it leads.
+        """
+        weights = self.model.featureImportances.toArray()
+        rows = [(i, name, float(weights[i])) for i, name in enumerate(features.regression_slots(self.encoders))]
+        return spark.createDataFrame(rows, "slot int, feature string, importance double")
+
     def trees(self, spark: SparkSession) -> DataFrame:
         return models.forest_summary(spark, self.model)
 
@@ -52,10 +69,12 @@ class SeverityRegression:
 
 def run_severity_regression(current: DataFrame, seed: int = features.DEFAULT_SEED) -> SeverityRegression:
     """Fit the forest on training complete cases and score the test complete cases."""
-    dataset = regression_dataset(complete_case_table(current), seed)
+    complete = complete_case_table(current)
+    encoders = features.fit_regression_encoders(complete)
+    dataset = _encoded(complete, encoders, seed)
     model = models.fit_severity_forest(models.train_rows(dataset))
     predictions = models.score_forest(model, models.test_rows(dataset))
-    return SeverityRegression(dataset, model, predictions)
+    return SeverityRegression(dataset, encoders, model, predictions)
 
 
 @dataclass
@@ -63,10 +82,15 @@ class FatalityClassification:
     dataset: DataFrame
     model: models.LevelLogit
     predictions: DataFrame
+    levels: list[str]
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         return models.logistic_parameters(spark, self.model)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the parameters with the environment bands in the order of their indices."""
+        self.parameters(spark).withColumn("levels", F.array(*map(F.lit, self.levels))).write.parquet(path)
+
     def confusion(self) -> DataFrame:
         return metrics.confusion_counts(self.predictions)
 
@@ -83,7 +107,24 @@ def run_fatality_classification(current: DataFrame, seed: int = features.DEFAULT
     dataset = classification_dataset(current, seed)
     model = models.fit_fatality_logistic(models.train_rows(dataset))
     predictions = models.score_logistic(model, models.test_rows(dataset))
-    return FatalityClassification(dataset, model, predictions)
+    levels = dataset.schema["environment_index"].metadata["ml_attr"]["vals"]
+    return FatalityClassification(dataset, model, predictions, levels)
+
+
+def score_severity(spark: SparkSession, model_path: str, current: DataFrame) -> DataFrame:
+    """(collision_id, prediction): deaths that a saved severity model expects for complete cases."""
+    scored = PipelineModel.load(model_path).transform(complete_case_table(current))
+    return scored.select(schema.KEY, "prediction")
+
+
+def score_fatality(spark: SparkSession, model_path: str, current: DataFrame) -> DataFrame:
+    """(collision_id, probability, prediction) of every crash by a saved fatality classifier."""
+    saved = spark.read.parquet(model_path).first()
+    model = models.LevelLogit(saved["intercept"], saved["coefficient"])
+    levels = F.array(*map(F.lit, saved["levels"]))
+    index = F.nullif(F.array_position(levels, F.col("environmental_condition")), F.lit(0)) - 1
+    crashes = derive.environmental_condition(current).withColumn("environment_index", index.cast("double"))
+    return models.score_logistic(model, crashes.withColumn("label", F.lit(None).cast("double"))).drop("label")
 
 
 def save_model(model, path: str) -> str:

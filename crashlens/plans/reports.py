@@ -114,7 +114,7 @@ def severity_regression_from(current: DataFrame, out_dir: str) -> DataFrame:
     """Fit and evaluate the severity forest; writes predictions, the model and the leak note."""
     run = modeling.run_severity_regression(current)
     predictions = write_table(run.predictions, f"{out_dir}/severity_predictions")
-    modeling.save_model(run.model, f"{out_dir}/severity_forest_model")
+    modeling.save_model(run.pipeline(), f"{out_dir}/severity_model")
     summary = modeling.regression_summary(run, predictions)
     write_table(summary.withColumn("note", F.lit(REGRESSION_LEAK_NOTE)), f"{out_dir}/severity_regression")
     return current.sparkSession.read.parquet(f"{out_dir}/severity_regression").drop("note")
@@ -125,7 +125,7 @@ def fatality_classification_from(current: DataFrame, out_dir: str) -> DataFrame:
     spark = current.sparkSession
     run = modeling.run_fatality_classification(current)
     predictions = write_table(run.predictions, f"{out_dir}/fatality_predictions")
-    write_table(run.parameters(spark), f"{out_dir}/fatality_model")
+    run.save(spark, f"{out_dir}/fatality_model")
     summary = modeling.classification_summary(run, predictions)
     return write_table(summary, f"{out_dir}/fatality_classification")
 

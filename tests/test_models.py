@@ -54,7 +54,7 @@ def test_split_is_stable_and_about_one_fifth(spark, data_dir):
     assert 0.18 < share < 0.22
     # '42:4000000' hashes to a fixed bucket, independent of everything else.
     one = spark.createDataFrame([(4000000,)], "collision_id bigint").select(features.split_of().alias("s")).first().s
-    assert one in ("train", "test")
+    assert one == "train"
 
 
 def test_logistic_fit_is_the_per_level_log_odds(spark, data_dir):
@@ -127,3 +127,20 @@ def test_grouped_auc_equals_the_evaluator(spark, data_dir):
     )
     assert metrics.auc_from_score_counts(preds).first().auc == pytest.approx(11 / 12)
     assert metrics.auc_from_score_counts(preds.where("label = 1")).first().auc is None
+
+
+def test_saved_models_score_as_they_did_before(spark, data_dir, tmp_path):
+    current = jobs.current_crashes(spark, f"{data_dir}/sf0.001")
+    run = modeling.run_severity_regression(current)
+    modeling.save_model(run.pipeline(), f"{tmp_path}/severity")
+    scored = {r.collision_id: r.prediction for r in modeling.score_severity(spark, f"{tmp_path}/severity", current).collect()}
+    tested = run.predictions.collect()
+    assert tested and all(scored[r.collision_id] == pytest.approx(r.prediction) for r in tested)
+    fatal = modeling.run_fatality_classification(current)
+    fatal.save(spark, f"{tmp_path}/fatality")
+    scored = {r.collision_id: (r.probability, r.prediction) for r in modeling.score_fatality(spark, f"{tmp_path}/fatality", current).collect()}
+    assert all(scored[r.collision_id] == (r.probability, r.prediction) for r in fatal.predictions.collect())
+    slots = run.importances(spark).collect()
+    assert [r.slot for r in slots] == list(range(len(run.dataset.first()["features"])))
+    assert sum(r.importance for r in slots) == pytest.approx(1)
+    assert max(slots, key=lambda r: r.importance).feature == "total_killed"
