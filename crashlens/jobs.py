@@ -20,6 +20,7 @@ from crashlens.plans import commit, modeling, tables
 from crashlens.plans import reports as report_plans
 from crashlens.session import new_run_dir
 from crashlens.streaming import ingest
+from crashlens.sources import csv_files
 from crashlens.sources import raw as sources
 
 
@@ -116,6 +117,22 @@ def latest_crash_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_crashes(spark, base_dir)
 
 
+def csv_delivery_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load delivered CSV files into the current crash table and return the table.
+
+    A record replaces a crash where it is the later delivery.  Rejected records
+    are written apart with their file, and loading a file again changes nothing.
+    """
+    run = new_run_dir(spark, "csv_delivery_merge")
+    csv_files.parse_csv_files(sources.read_table(spark, base_dir, "crash_csv_files")).write.parquet(f"{run}/records")
+    records = spark.read.parquet(f"{run}/records")
+    records.where("not accepted").write.parquet(f"{run}/rejected_records")
+    further = typed.type_crashes(records.where("accepted").drop(*csv_files.SOURCE_COLUMNS))
+    merged = versions.latest_versions(current_crashes(spark, base_dir).unionByName(further))
+    merged.write.parquet(f"{run}/current_crashes")
+    return spark.read.parquet(f"{run}/current_crashes")
+
+
 def late_arrivals(spark: SparkSession, base_dir: str, max_days: int = 30) -> DataFrame:
     return versions.late_arrivals(typed_input(spark, base_dir), max_days)
 
@@ -231,6 +248,10 @@ def daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.daily_counts(current_crashes(spark, base_dir))
 
 
+def crash_trend_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.crash_trend(current_crashes(spark, base_dir))
+
+
 def borough_hour_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.borough_hour_severity(current_crashes(spark, base_dir))
 

@@ -90,6 +90,29 @@ def daily_counts(current: DataFrame) -> DataFrame:
     return _counts(current, ["crash_date"]).orderBy(F.asc_nulls_last("crash_date"))
 
 
+def crash_trend(current: DataFrame) -> DataFrame:
+    """Crashes and deaths of every calendar date, with the weekly level and the change on the year.
+
+    Dates without crashes count 0.  The windows run over one row for each date,
+    however many crashes there are.
+    """
+    dated = current.where(F.col("crash_date").isNotNull())
+    daily = dated.groupBy("crash_date").agg(F.count(F.lit(1)).alias("n"), F.sum("persons_killed").alias("deaths"))
+    days = daily.agg(F.min("crash_date").alias("first"), F.max("crash_date").alias("last")).where("first is not null")
+    calendar = days.select(F.explode(F.sequence("first", "last")).alias("crash_date"))
+    by_date = Window.orderBy("crash_date")
+    zero = F.lit(0).cast("bigint")
+    return (
+        calendar.join(daily, "crash_date", "left")
+        .select(
+            "crash_date", (F.weekday("crash_date") + 1).alias("weekday"), F.coalesce("n", zero).alias("n"),
+            F.coalesce("deaths", zero).alias("deaths"),
+        )
+        .withColumn("avg_7_days", F.when(F.row_number().over(by_date) > 6, F.avg("n").over(by_date.rowsBetween(-6, 0))))
+        .withColumn("change_on_year", F.col("n") - F.lag("n", 364).over(by_date))
+    )
+
+
 def borough_hour_severity(current: DataFrame) -> DataFrame:
     """Crashes and deaths per (borough, hour); deaths sum to null when all are unknown."""
     return current.groupBy("borough", "hour_of_day").agg(
@@ -344,3 +367,13 @@ VEHICLE_FACTOR_REPORT_SQL = CURRENT_CRASHES_CTE + (
     + ")\nSELECT borough, vehicle_type, factor, count(*) AS n_vehicles, count(DISTINCT collision_id) AS n_crashes "
     "FROM vehicles WHERE vehicle_type IS NOT NULL OR factor IS NOT NULL GROUP BY ALL"
 )
+
+CRASH_TREND_REPORT_SQL = CURRENT_CRASHES_CTE + (
+    ", days AS (SELECT CAST(unnest(generate_series(min(crash_date), max(crash_date), INTERVAL 1 DAY)) AS DATE) AS d "
+    "FROM current), counted AS (SELECT d, count(collision_id) AS n, "
+    "CAST(coalesce(sum(persons_killed), 0) AS BIGINT) AS deaths FROM days LEFT JOIN current ON crash_date = d GROUP BY d)\n"
+    "SELECT a.d AS crash_date, isodow(a.d) AS weekday, a.n, a.deaths, "
+    "CASE WHEN a.d >= (SELECT min(d) FROM days) + 6 "
+    "THEN (SELECT avg(b.n) FROM counted b WHERE b.d BETWEEN a.d - 6 AND a.d) END AS avg_7_days, "
+    "a.n - y.n AS change_on_year FROM counted a LEFT JOIN counted y ON y.d = a.d - 364"
+)

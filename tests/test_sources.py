@@ -11,7 +11,7 @@ from crashlens import jobs, schema
 from crashlens.functions import parsing
 from crashlens.operators import typed, versions
 from crashlens.plans import commit
-from crashlens.sources import raw
+from crashlens.sources import csv_files, raw
 
 # Made-up extract headers in the form a city portal exports.
 HEADER = [c.upper().replace("_", " ") for c in schema.REQUIRED_RAW_COLUMNS if c != schema.PUBLISHED]
@@ -116,3 +116,28 @@ def test_a_table_without_its_marker_is_not_read(spark):
     name = commit.write_version(spark.range(5), folder)
     assert commit.current_version(spark, folder) == name
     assert spark.read.parquet(f"{folder}/{name}").count() == 5
+
+
+def test_delivered_csv_files_bind_by_their_own_header(spark):
+    # File contents made up for the test.
+    files = [
+        (1, "2023-01-02", 'COLLISION_ID,BOROUGH,ON STREET NAME\r\n7,QUEENS,"A ""b"", c\nd"\r\n8,,x\r\n'),
+        (2, "2023-01-03", "ON STREET NAME,REPORT SOURCE,COLLISION_ID\n y ,web,7\ntoo,few\nz,web,pending\nz,web,99999999999999999999\n"),
+        (3, "2023-01-04", None),
+    ]
+    table = spark.createDataFrame(files, "file_id long, delivered_at string, content string")
+    rows = csv_files.parse_csv_files(table.withColumn("delivered_at", table["delivered_at"].cast("timestamp_ntz"))).collect()
+    got = [(r["file_id"], r["record"], r["accepted"], r["collision_id"], r["borough"], r["on_street_name"]) for r in rows]
+    assert sorted(got[:3]) == [
+        (1, 1, True, 7, "QUEENS", 'A "b", c\nd'), (1, 2, True, 8, None, "x"), (2, 1, True, 7, None, " y "),
+    ]
+    assert [(r[0], r[1], r[2]) for r in got[3:]] == [(2, 2, False), (2, 3, False), (2, 4, False)]
+
+
+def test_csv_deliveries_replace_older_versions(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    before = {r["collision_id"]: r for r in jobs.current_crashes(spark, base).collect()}
+    after = {r["collision_id"]: r for r in jobs.csv_delivery_merge(spark, base).collect()}
+    assert before.keys() < after.keys()
+    assert all(after[k]["published_at"] >= v["published_at"] for k, v in before.items())
+    assert any(after[k]["published_at"] > v["published_at"] for k, v in before.items())
