@@ -149,8 +149,10 @@ def correction_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     current, revisions = current_crashes(spark, base_dir), corrections(spark, base_dir)
     run = new_run_dir(spark, "correction_merge")
-    versions.orphan_corrections(current, revisions).write.parquet(f"{run}/orphan_corrections")
-    versions.apply_corrections(current, revisions).write.parquet(f"{run}/current_crashes")
+    versions.match_corrections(current, revisions).write.parquet(f"{run}/matched_corrections")
+    matched = spark.read.parquet(f"{run}/matched_corrections")
+    versions.unmatched(matched).write.parquet(f"{run}/orphan_corrections")
+    versions.apply_matched(current, matched).write.parquet(f"{run}/current_crashes")
     return spark.read.parquet(f"{run}/current_crashes")
 
 

@@ -73,11 +73,11 @@ def zip_area_crash_density(current: DataFrame, zip_areas: DataFrame) -> DataFram
 def person_counts_per_crash(persons: DataFrame) -> DataFrame:
     """Distinct injured and killed persons per collision_id.
 
-    Copies of a person row collapse in the first aggregate; the second rolls
-    people up per crash with partial sums, so one crash with very many person
-    rows is pre-reduced in every task.
+    Copies of a person row collapse in the first aggregate, and the second rolls
+    people up per crash.  Both, and a join on the crash that follows, use one
+    partitioning by crash, so person rows cross the network once.
     """
-    people = persons.groupBy(schema.KEY, "person_id").agg(
+    people = persons.repartition(schema.KEY).groupBy(schema.KEY, "person_id").agg(
         F.max((F.col("person_injury") == INJURED).cast("int")).alias("_inj"),
         F.max((F.col("person_injury") == KILLED).cast("int")).alias("_kil"),
     )

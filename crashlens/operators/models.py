@@ -7,7 +7,6 @@ lost executor recomputes from that table rather than from the raw text.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -21,26 +20,27 @@ FOREST_TREES = 20
 FOREST_DEPTH = 5
 FOREST_BINS = 32
 FOREST_SEED = 42
-# Training partitions: one per ROWS_PER_PARTITION rows, at least
-# MIN_TRAIN_PARTITIONS.  The count follows from the data alone, so the same
-# data gives the same partitions (and trees) on any cluster.
-ROWS_PER_PARTITION = 500_000
-MIN_TRAIN_PARTITIONS = 16
+# Training partitions.
+TRAIN_PARTITIONS = 64
 
 
-def deterministic_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Hash-partition by crash key into a count derived from the data, sorted by key.
+def deterministic_layout(df: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+    """Hash-partition by crash key into a fixed number of partitions, sorted by key.
 
     Spark's forest draws bootstrap samples per partition in row order, so a
     fixed layout is what makes a seeded forest repeat on any cluster.
     """
-    n = df.count()
-    partitions = max(MIN_TRAIN_PARTITIONS, math.ceil(n / rows_per_partition))
     return df.repartition(partitions, schema.KEY).sortWithinPartitions(schema.KEY)
 
 
-def fit_severity_forest(train: DataFrame, seed: int = FOREST_SEED) -> RandomForestRegressionModel:
-    """20 bootstrap trees, depth at most 5, 32 bins, variance impurity, fixed seed."""
+def fit_severity_forest(
+    train: DataFrame, seed: int = FOREST_SEED, partitions: int = TRAIN_PARTITIONS
+) -> RandomForestRegressionModel:
+    """20 bootstrap trees, depth at most 5, 32 bins, variance impurity, fixed seed.
+
+    ``partitions`` is part of what the seed stands for: another number gives
+    other bootstrap samples.  Raise it for more training rows than fit 64 tasks.
+    """
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -53,7 +53,7 @@ def fit_severity_forest(train: DataFrame, seed: int = FOREST_SEED) -> RandomFore
         featureSubsetStrategy="auto",
         seed=seed,
     )
-    return forest.fit(deterministic_layout(train.select(schema.KEY, "features", "label")))
+    return forest.fit(deterministic_layout(train.select(schema.KEY, "features", "label"), partitions))
 
 
 def forest_summary(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:

@@ -86,21 +86,22 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def _applicable_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
+def match_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each distinct correction with whether its crash exists and when that version was delivered."""
+    stamps = current.select(schema.KEY, F.col(schema.PUBLISHED).alias("_version_at"), F.lit(True).alias("_known"))
+    return corrections.distinct().join(stamps, schema.KEY, "left")
+
+
+def _applicable_corrections(matched: DataFrame) -> DataFrame:
     """Corrections made after the version they revise, with parsed values."""
-    stamps = current.select(schema.KEY, F.col(schema.PUBLISHED).alias("_version_at"))
-    return (
-        corrections.select(
-            schema.KEY,
-            "correction_id",
-            "revised_at",
-            trimmed_upper("action").alias("action"),
-            lenient_int("number_of_persons_injured").alias("new_injured"),
-            lenient_int("number_of_persons_killed").alias("new_killed"),
-            F.col("contributing_factor_vehicle_1").alias("new_factor_1"),
-        )
-        .join(stamps, schema.KEY)
-        .where(F.col("revised_at") > F.col("_version_at"))
+    return matched.where(F.col("revised_at") > F.col("_version_at")).select(
+        schema.KEY,
+        "correction_id",
+        "revised_at",
+        trimmed_upper("action").alias("action"),
+        lenient_int("number_of_persons_injured").alias("new_injured"),
+        lenient_int("number_of_persons_killed").alias("new_killed"),
+        F.col("contributing_factor_vehicle_1").alias("new_factor_1"),
     )
 
 
@@ -113,6 +114,11 @@ def _last_update(value: str):
 
 
 def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Upsert the revision log into the current crashes, deletions included."""
+    return apply_matched(current, match_corrections(current, corrections))
+
+
+def apply_matched(current: DataFrame, matched: DataFrame) -> DataFrame:
     """Upsert the revision log into the current crashes, deletions included.
 
     Identical correction rows need no special care: taking the last update
@@ -125,7 +131,7 @@ def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
     partitioned by collision_id).
     """
     folded = (
-        _applicable_corrections(current, corrections)
+        _applicable_corrections(matched)
         .groupBy(schema.KEY)
         .agg(
             F.max(F.col("action") == "DELETE").alias("_deleted"),
@@ -148,8 +154,11 @@ def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def orphan_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrections naming a collision_id that has no current crash; identical rows count once."""
-    orphans = corrections.join(current.select(schema.KEY), schema.KEY, "left_anti")
-    return orphans.select(*corrections.columns).distinct()
+    return unmatched(match_corrections(current, corrections)).select(*corrections.columns)
+
+
+def unmatched(matched: DataFrame) -> DataFrame:
+    return matched.where(F.col("_known").isNull()).drop("_version_at", "_known")
 
 
 # Expected-result SQL (DuckDB).  CURRENT_CRASHES_CTE defines ``typed`` and

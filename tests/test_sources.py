@@ -83,7 +83,7 @@ def test_a_line_break_after_a_date_or_time_makes_it_bad(spark):
 
 
 def test_repeated_orphan_revisions_are_listed_once(spark):
-    current = spark.createDataFrame([(1,)], "collision_id long")
+    current = spark.createDataFrame([(1, None)], "collision_id long, published_at timestamp_ntz")
     revisions = spark.createDataFrame([(5, 9, "UPDATE"), (5, 9, "UPDATE"), (6, 1, "DELETE")], "correction_id long, collision_id long, action string")
     assert [tuple(r) for r in versions.orphan_corrections(current, revisions).collect()] == [(5, 9, "UPDATE")]
 
