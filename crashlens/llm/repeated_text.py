@@ -10,11 +10,12 @@ kind, and only where the strings around the anchor repeat too.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.shingles import mix, powers
@@ -87,20 +88,36 @@ class Windows:
         return self.hash(begin, last + WINDOW - begin) + group.astype(np.uint64)
 
 
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys.astype(np.int64) & (FILTER_BITS - 1)
-    return (bits[slot >> 3] >> (slot & 7)) & 1 == 1
+class KeyFilter:
+    """A bit for each slot that a key falls in; a key without its bit is not among them."""
 
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
 
-def _filter(keys: DataFrame, key: Column) -> np.ndarray:
-    """A bit for each slot that a key falls in."""
-    slot = key.bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    maps = keys.groupBy(F.bitmap_bucket_number(slot).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    def __reduce__(self):
+        """Travel compressed: most bits are alike while the filter is not full."""
+        return _unpacked, (zlib.compress(self.bits.tobytes(), 1),)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        slot = keys.astype(np.int64) & (FILTER_BITS - 1)
+        return (self.bits[slot >> 3] >> (slot & 7)) & 1 == 1
+
+
+def _unpacked(packed: bytes) -> KeyFilter:
+    return KeyFilter(np.frombuffer(zlib.decompress(packed), dtype=np.uint8))
+
+
+def _filter(keys: DataFrame) -> KeyFilter:
+    """A filter of the column ``key``."""
+    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(slot).alias("n")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for row in maps.collect():  # at most FILTER_BITS bits in all
         part = np.frombuffer(bytes(row["bits"]), dtype=np.uint8)
         bits[(row["n"] - 1) * len(part) :][: len(part)] = part
-    return bits
+    return KeyFilter(bits)
 
 
 def _scan(texts: DataFrame, schema: str, rows: Callable[[Windows, np.ndarray], pd.DataFrame]) -> DataFrame:
@@ -134,35 +151,56 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": keys, "n": n})
 
     counted = _scan(texts, "key long, n long", anchors).groupBy("key").agg(F.sum("n").alias("n"))
-    repeated = _filter(counted.where("n > 1"), F.col("key"))
+    repeated = _filter(counted.where("n > 1"))
 
     def candidates(w: Windows, ids: np.ndarray) -> pd.DataFrame:
-        keep = _passes(repeated, w.key[w.first])
-        first, size = w.first[keep], w.size[keep]
-        return pd.DataFrame({
-            "key": w.key[first], "whole": w.hash(w.at[first], size + WINDOW - 1).astype(np.int64),
-            "id": ids[w.doc[first]], "low": w.lows()[keep], "size": size,
-            "place": _place(ids[w.doc[first]], w.lows()[keep]),
+        keep = repeated.passes(w.key[w.first])
+        first, size, low = w.first[keep], w.size[keep], w.lows()[keep]
+        key, whole, doc = w.key[first], w.hash(w.at[first], size + WINDOW - 1).astype(np.int64), w.doc[first]
+        # What a text repeats of itself is settled here, as ranges without a key.
+        in_text = mix(mix(key.astype(np.uint64) + doc.astype(np.uint64)) + whole.astype(np.uint64))
+        again = np.ones(len(first), dtype=bool)
+        again[np.unique(in_text, return_index=True)[1]] = False
+        rows = pd.DataFrame({"key": key, "whole": whole, "id": ids[doc], "low": low, "size": size})
+        at = np.flatnonzero(again)
+        if not len(at):
+            return rows
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (doc[at[1:]] != doc[at[:-1]]) | (low[at[1:]] != low[at[:-1]] + size[at[:-1]])
+        begin = np.flatnonzero(new)
+        last = np.append(begin[1:], len(at)) - 1
+        own = pd.DataFrame({
+            "key": None, "whole": None, "id": ids[doc[at[begin]]], "low": low[at[begin]],
+            "size": low[at[last]] + size[at[last]] - low[at[begin]],
         })
+        return pd.concat([rows[~again], own]).astype({"key": "Int64", "whole": "Int64"})
 
     segments = written(
-        _scan(texts, "key long, whole long, id long, low long, size long, place long", candidates), "text_segments"
+        _scan(texts, "key long, whole long, id long, low long, size long", candidates), "text_segments"
     )
-    earliest = F.min(F.struct("id", "low", "place")).alias("earliest")
-    kinds = written(segments.groupBy("key", "whole").agg(earliest, F.count("*").alias("n")), "segment_kinds")
+    earliest = F.min(F.struct("id", "low")).alias("earliest")
+    keyed = segments.where("key is not null")
+    kinds = written(keyed.groupBy("key", "whole").agg(earliest, F.count("*").alias("n")), "segment_kinds")
+    high = (F.col("low") + F.col("size") + WINDOW - 1).alias("high")
+    within = segments.where("key is null").select("id", "low", high)
     copies = (
-        segments.join(kinds.where("n > 1"), ["key", "whole"]).where("id != earliest.id or low != earliest.low")
-        .select("id", "low", (F.col("low") + F.col("size") + WINDOW - 1).alias("high"))
+        keyed.join(kinds.where("n > 1"), ["key", "whole"]).where("id != earliest.id or low != earliest.low")
+        .select("id", "low", high)
     )
     several = kinds.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    open_places = _filter(kinds.join(several, "key", "left_semi"), F.col("earliest.place"))
-    filters: list[np.ndarray] = []
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"key": _place(pdf["id"].to_numpy(), pdf["low"].to_numpy())})
+
+    open_places = _filter(kinds.join(several, "key", "left_semi").select("earliest.*").mapInPandas(places, "key long"))
+    filters: list[KeyFilter] = []
 
     def open_windows(w: Windows, ids: np.ndarray) -> np.ndarray:
-        is_open = _passes(open_places, _place(ids[w.doc[w.first]], w.lows())) & _passes(repeated, w.key[w.first])
+        is_open = open_places.passes(_place(ids[w.doc[w.first]], w.lows()))
         left = np.flatnonzero(np.repeat(is_open, w.size))
-        for block, bits in zip(BLOCKS, filters):
-            left = left[w.tied[left] | _passes(bits, w.around(left, block))]
+        for block, strings in zip(BLOCKS, filters):
+            left = left[w.tied[left] | strings.passes(w.around(left, block))]
         return left
 
     for block in BLOCKS:
@@ -179,7 +217,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
             return pd.DataFrame({"key": keys, "n": n})
 
         found = _scan(texts, "key long, n long", strings).groupBy("key").agg(F.sum("n").alias("n"))
-        filters.append(_filter(found.where("n > 1"), F.col("key")))
+        filters.append(_filter(found.where("n > 1")))
 
     def single(w: Windows, ids: np.ndarray) -> pd.DataFrame:
         left = open_windows(w, ids)
@@ -195,7 +233,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         windows.join(earliest.where("n > 1"), ["key", "whole"]).where("id != earliest.id or low != earliest.low")
         .select("id", "low", (F.col("low") + WINDOW).alias("high"))
     )
-    return copies.union(later)
+    return within.union(copies).union(later)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
