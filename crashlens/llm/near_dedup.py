@@ -93,6 +93,26 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return once.groupBy("id").agg(F.count("*").alias("own"))
 
 
+def _beside_centres(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(rep, centre, inside, outside): how many shingles of a set its centre has, and the others."""
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            outside = [
+                np.setdiff1d(np.frombuffer(x, dtype=np.int64), np.frombuffer(y, dtype=np.int64), assume_unique=True)
+                for x, y in zip(pdf["left"], pdf["right"])
+            ]
+            inside = [len(x) // 8 - len(o) for x, o in zip(pdf["left"], outside)]
+            yield pdf[["rep", "centre"]].assign(inside=inside, outside=outside)
+
+    both = pairs.join(sets.select(F.col("id").alias("rep"), F.col("hashes").alias("left")), "rep").join(
+        sets.select(F.col("id").alias("centre"), F.col("hashes").alias("right")), "centre"
+    )
+    return both.select("rep", "centre", "left", "right").mapInPandas(
+        part, "rep long, centre long, inside long, outside array<long>"
+    )
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int, name: str) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -124,8 +144,8 @@ def near_duplicates(
     Equal sets are reduced to one representative first.  Representatives that
     share a bucket are compared with the bucket's smallest id.  Where a bucket
     still holds unconnected groups, its members are compared across those
-    groups, unless the shingles that only one of them has rule a link out.  So
-    a large group of near copies costs about a comparison for each copy, and no
+    groups, unless the shingles that they do not share rule a link out.  So a
+    large group of near copies costs about a comparison for each copy, and no
     link is left out that could join two groups.
     """
     texts = _texts(docs, id_col, text_col)
@@ -149,12 +169,12 @@ def near_duplicates(
 
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
     labelled = written(
-        shared.select("bucket", "rep", "n").join(groups, "rep", "left").withColumn("label", F.coalesce("component", "rep")),
+        shared.select("bucket", "centre", "rep", "n").join(groups, "rep", "left").withColumn("label", F.coalesce("component", "rep")),
         "labelled_buckets",
     )
     sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("label", "size").alias("main"), F.count("*").alias("labels"))
-    unsettled = labelled.join(mixed.where("labels > 1"), "bucket").select("bucket", "rep", "n", "label", "main")
+    unsettled = labelled.join(mixed.where("labels > 1"), "bucket").drop("labels", "component")
     own = _own_shingles(sets.join(unsettled.select(F.col("rep").alias("id")).distinct().hint("merge"), "id", "left_semi"))
     # A link needs this share of a set's shingles in the other set too.
     unsettled = written(
@@ -163,18 +183,23 @@ def near_duplicates(
         .where(f"100 * common >= {percent} * n").drop("own"),
         "unsettled_buckets",
     )
-    others = unsettled.select(
-        "bucket", F.col("rep").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"),
-        F.col("common").alias("other_common"),
-    )
+    # Two sets that share too little with their bucket's centre to be alike in
+    # that alone must share a shingle that the centre lacks.
+    beside = written(_beside_centres(unsettled.select("rep", "centre").distinct(), sets), "beside_centres")
+    members = unsettled.join(beside.drop("outside"), ["rep", "centre"])
     most = "least(common, other_common)"
-    across = (
-        unsettled.where("label != main").join(others, "bucket")
-        .where("label != other_label and (other_label = main or rep < other)")
-        .where(f"100 * {most} >= {percent} * (n + m - {most})")
-        .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"))
-        .distinct()
+    possible = f"label != other_label and 100 * {most} >= {percent} * (n + m - {most})"
+    inside = f"{100 + percent} * least(inside, other_inside) >= {percent} * (n + m)"
+    renamed = {"rep": "other", "n": "m", "label": "other_label", "common": "other_common", "inside": "other_inside"}
+    in_buckets = (
+        members.where("label != main").join(members.drop("centre", "main").withColumnsRenamed(renamed), "bucket")
+        .where(f"{possible} and {inside} and (other_label = main or rep < other)")
     )
+    facts = members.select("rep", "centre", "n", "label", "common").distinct()
+    outside = facts.join(beside.select("rep", "centre", F.explode("outside").alias("shingle")), ["rep", "centre"])
+    by_shingle = outside.join(outside.withColumnsRenamed(renamed), ["centre", "shingle"]).where(f"{possible} and rep < other")
+    pair = [F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")]
+    across = in_buckets.select(*pair).union(by_shingle.select(*pair)).distinct()
     links = links.union(_similar(across, sets, percent, "links_across_groups"))
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
     placed = classes.select(*own_set, "rep").join(groups, "rep", "left").select(
