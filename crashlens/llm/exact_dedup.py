@@ -34,7 +34,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     parts = keyed.groupBy("digest", "salt", "body").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
     winners = parts.groupBy("digest", "body").agg(
-        F.min("first_id").alias("keep_id"), F.sum("n").alias("group_size"), F.bit_or(F.expr("shiftleft(1L, int(salt))")).alias("used")
+        F.min("first_id").alias("keep_id"),
+        F.sum("n").alias("group_size"),
+        F.bit_or(F.expr("shiftleft(1L, int(salt))")).alias("used"),
     )
     # A winner goes to each part that holds copies, so no part is larger than its share.
     part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt")

@@ -16,7 +16,7 @@ from crashlens.llm import bins
 #: Pieces that one task packs.
 CELL_PIECES = 100_000
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 900_000
 #: Texts whose new words are looked up together.
 TEXTS_AT_ONCE = 500
 

@@ -79,6 +79,7 @@ def with_features(found: DataFrame) -> DataFrame:
         return F.length(F.regexp_replace(finding, f"[^{signs}]", "")) / size
 
     near = F.concat("before", F.split(F.lower(word), "[=:]"))
+    just_before = F.try_element_at("before", F.lit(-1))
     return found.withColumns({
         "length": size.cast("double"),
         "transitions": F.length(kinds) / size,
@@ -89,7 +90,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "slashes": F.length(F.regexp_replace(word, "[^/]", "")).cast("double"),
         "dots": F.length(F.regexp_replace(word, "[^.]", "")).cast("double"),
         "address": word.rlike("@|://|^www[.]").cast("double"),
-        "assigned": (word.rlike("[A-Za-z_][=:]") | F.coalesce(F.try_element_at("before", F.lit(-1)).rlike("[=:]$"), F.lit(False))).cast("double"),
+        "assigned": (word.rlike("[A-Za-z_][=:]") | F.coalesce(just_before.rlike("[=:]$"), F.lit(False))).cast("double"),
         "secret_name": _any_of(near, SECRET_NAMES),
         "other_name": _any_of(F.concat(near, "after"), OTHER_NAMES),
     })

@@ -34,7 +34,7 @@ STEM_LETTERS = range(4, 9)
 #: What a hit counts when misspelled, and when quoted.
 MISSPELLED, QUOTED = 0.7, 0.3
 #: Words and automaton states that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 150_000
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _QUOTES = re.compile("[\"“”„«»]")
@@ -161,7 +161,8 @@ def learn_terms(labelled: DataFrame) -> tuple[list[str], list[str]]:
     seen = F.col("bad") + F.col("good")
     expected = seen * bad / (bad + good)
     other = seen - expected
-    ratio = 2 * (F.col("bad") * F.log(F.col("bad") / expected) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / other)).otherwise(0))
+    clean_part = F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / other)).otherwise(0)
+    ratio = 2 * (F.col("bad") * F.log(F.col("bad") / expected) + clean_part)
     strong = (
         counted.where("bad >= 3").withColumn("ratio", ratio)
         .where((F.col("ratio") >= EVIDENCE) & (F.col("bad") * good > 20 * F.col("good") * bad))
@@ -171,7 +172,7 @@ def learn_terms(labelled: DataFrame) -> tuple[list[str], list[str]]:
     terms = [t[:-1] for t in support if t.endswith("$")]
     stems = []
     for stem, n in support.items():
-        longer = max((m for t, m in support.items() if len(t) == len(stem) + 1 and t[:-1] == stem and t[-1] != "$"), default=0)
+        longer = max((m for t, m in support.items() if t[:-1] == stem and t[-1] != "$"), default=0)
         if not stem.endswith("$") and longer < 0.95 * n and support.get(stem[:-1], 0) < 1.05 * n:
             stems.append(stem)
     return stems, terms

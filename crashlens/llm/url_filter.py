@@ -93,7 +93,8 @@ def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     rules = rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
-    best = F.max_by(F.struct("rule_host", "rule_path", "verdict"), F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host")))
+    length = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"))
+    best = F.max_by(F.struct("rule_host", "rule_path", "verdict"), length)
     return (
         addresses.select("host", "path", F.explode(above).alias("rule_host")).join(rules, "rule_host")
         .where(F.col("path").startswith(F.col("rule_path")))
