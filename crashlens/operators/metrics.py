@@ -101,11 +101,6 @@ def auc_value(predictions: DataFrame, score: str = "probability") -> float | Non
     return float(evaluator.evaluate(predictions.select(score, "label")))
 
 
-def exact_auc(predictions: DataFrame, score: str = "probability") -> DataFrame:
-    """One-row frame holding :func:`auc_value`."""
-    return predictions.sparkSession.createDataFrame([(auc_value(predictions, score),)], "auc double")
-
-
 # Expected-result SQL (DuckDB), over the closed-form classifier of the models module.
 FATALITY_CONFUSION_COUNTS_SQL = CLASSIFICATION_CTE + (
     "SELECT label, prediction, CAST(count(*) AS BIGINT) AS n FROM scored GROUP BY label, prediction"

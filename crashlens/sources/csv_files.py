@@ -31,7 +31,8 @@ def _records(file_id: int, delivered_at, content: str) -> Iterator[dict]:
         row = dict(zip(names, fields))
         key = _key(row.get(schema.KEY, "")) if len(fields) == len(names) else None
         values = {c: row.get(c) or None for c in _TEXT_COLUMNS}
-        yield {schema.KEY: key, schema.PUBLISHED: delivered_at, **values, "file_id": file_id, "record": number, "accepted": key is not None}
+        source = {"file_id": file_id, "record": number, "accepted": key is not None}
+        yield {schema.KEY: key, schema.PUBLISHED: delivered_at, **values, **source}
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
