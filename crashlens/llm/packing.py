@@ -8,8 +8,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from crashlens.llm import bins
 
@@ -101,6 +103,24 @@ def tokenized_pieces(
     )
 
 
+def with_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with ``tokens``, the number of each text's tokens, in place of the text.
+
+    A text's end counts as one token, as in :func:`tokenized_pieces`; a null
+    text has that one alone.  The other columns pass through as they are.
+    """
+    kept = [c for c in docs.columns if c != text_col]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _tokenizer(tokenizer_file).encode
+        for batch in batches:
+            texts = [text or "" for text in batch.column(text_col).to_pylist()]
+            tokens = pa.array([len(ids) // 4 + 1 for ids in encode(texts)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), tokens], names=[*kept, "tokens"])
+
+    return docs.mapInArrow(count, StructType([docs.schema[c] for c in kept]).add("tokens", LongType()))
+
+
 def pack(pieces: DataFrame, tokens: int, segments: int, loss_tokens: int) -> DataFrame:
     """Place pieces in sequences under three limits at once.
 

@@ -33,7 +33,8 @@ END_OF_TEXT = 1
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Put every document into one of 16 shards with near equal bytes, tokens and rows."""
-    placed = sharding.assign_shards(sharding.text_loads(read_table(spark, base_dir, "documents")), SHARDS)
+    loads = sharding.text_loads(read_table(spark, base_dir, "documents"), tokenizer_file())
+    placed = sharding.assign_shards(loads, SHARDS)
     numbered = sharding.number_rows(placed, "shard", "id", "sharded_documents")
     return numbered.select(
         F.col("id").alias("doc_id"),
@@ -138,14 +139,11 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mix_to_targets(docs: DataFrame) -> DataFrame:
-    """Mix documents to tempered shares of source, language and form, counted in words."""
-    blanks = F.length("text") - F.length(F.translate("text", " ", ""))
-    sized = written(
-        docs.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("form"), (blanks + 1).alias("words")),
-        "document_sizes",
-    )
-    targets = mixing.tempered_targets(sized, ["source", "lang", "form"], "words")
-    return mixing.mix(sized, targets, "words")
+    """Mix documents to tempered shares of source, language and form, counted in tokens."""
+    formed = docs.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("form"), "text")
+    sized = written(packing.with_token_counts(formed, tokenizer_file()), "document_sizes")
+    targets = mixing.tempered_targets(sized, ["source", "lang", "form"], "tokens")
+    return mixing.mix(sized, targets, "tokens")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from crashlens.llm import bins
+from crashlens.llm import bins, packing
 from crashlens.llm.storage import written
 
 #: What a shard is balanced by.
@@ -23,23 +23,24 @@ CELL_GROUPS = 50_000
 NUMBERED_ROWS = 100_000
 
 
-def text_loads(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_loads(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, group_key, text_crc32, bytes, tokens, rows) of each document, for :func:`assign_shards`.
 
-    Bytes are those of the UTF-8 text plus one for its end; tokens are counted
-    as blanks plus one.  A null text has one byte and one token.  Equal texts
-    share a group key.
+    Bytes are those of the UTF-8 text and tokens those of the tokenizer, each
+    plus one for the text's end.  A null text has one byte and one token.
+    Equal texts share a group key.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    blanks = F.length(text) - F.length(F.translate(text, " ", ""))
-    return docs.select(
+    sized = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(text).alias("group_key"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         (F.octet_length(text) + 1).cast("long").alias("bytes"),
-        (blanks + 1).cast("long").alias("tokens"),
         F.lit(1).cast("long").alias("rows"),
+        text.alias("text"),
     )
+    counted = packing.with_token_counts(sized, tokenizer_file)
+    return counted.select("id", "group_key", "text_crc32", *LOADS)
 
 
 def assign_shards(loads: DataFrame, shards: int) -> DataFrame:

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from crashlens.llm import bins, mixing, packing, sharding
+from crashlens.llm import bins, mixing, packing, queries, sharding
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -19,9 +19,9 @@ def texts_with_a_hot_copy() -> list[str | None]:
     return ["hot text " * 20] * 150 + ["w " * rng.randint(1, 200) + str(i) for i in range(300)] + ODD_TEXTS[:7]
 
 
-def test_shards_are_level_and_whole(documents):
+def test_shards_are_level_and_whole(documents, tokenizer_file):
     texts = texts_with_a_hot_copy()
-    loads = sharding.text_loads(documents(texts, "shard_note"))
+    loads = sharding.text_loads(documents(texts, "shard_note"), tokenizer_file)
     placed = sharding.assign_shards(loads, 4)
     rows = sharding.number_rows(placed, "shard", "id", "test_shards").collect()
     assert sorted(r["id"] for r in rows) == list(range(len(texts)))
@@ -36,8 +36,10 @@ def test_shards_are_level_and_whole(documents):
     assert all(len(s) == 1 for t, s in shards_of.items() if not t.startswith("hot"))
 
 
-def test_a_group_larger_than_a_shard_is_split(documents):
-    rows = sharding.assign_shards(sharding.text_loads(documents(["same text"] * 400 + ["other"])), 4).collect()
+def test_a_group_larger_than_a_shard_is_split(documents, tokenizer_file):
+    rows = sharding.assign_shards(
+        sharding.text_loads(documents(["same text"] * 400 + ["other"]), tokenizer_file), 4
+    ).collect()
     counts = np.bincount([r["shard"] for r in rows], minlength=4)
     assert counts.sum() == 401 and counts.max() < 150
 
@@ -76,6 +78,15 @@ def test_packed_pieces_give_back_every_token(documents, tokenizer_file):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]]
 
 
+def test_loads_and_mix_count_the_tokens_that_packing_makes(documents, tokenizer_file):
+    texts = ["one\ntwo\tthree\nfour", "漢字だけの文章です" * 5, "a  b", *ODD_TEXTS]
+    pieces = packing.tokenized_pieces(documents(texts), tokenizer_file, 128, end_id=1).collect()
+    want = {r["doc_id"]: r["doc_tokens"] for r in pieces}
+    assert want[0] == 5 and want[1] > 5
+    assert {r["id"]: r["tokens"] for r in sharding.text_loads(documents(texts), tokenizer_file).collect()} == want
+    assert {r["doc_id"]: r["tokens"] for r in queries.mix_to_targets(documents(texts)).collect()} == want
+
+
 def test_raking_meets_all_targets_within_what_there_is():
     tokens = np.array([[800.0, 100.0], [50.0, 50.0]])
     targets = [np.array([0.7, 0.3]), np.array([0.6, 0.4])]
@@ -100,7 +111,7 @@ def test_mix_samples_near_the_targets(spark):
 
 def test_empty_tables(documents, tokenizer_file):
     none = documents(["x"]).where("false")
-    assert sharding.assign_shards(sharding.text_loads(none), 4).count() == 0
+    assert sharding.assign_shards(sharding.text_loads(none, tokenizer_file), 4).count() == 0
     pieces = packing.tokenized_pieces(none, tokenizer_file, 128, 1)
     assert packing.pack(pieces.withColumn("loss", pieces["length"]), 128, 6, 128).count() == 0
     assert mixing.mix(none, {"source": {"a": 1.0}}, "n_chars").count() == 0
