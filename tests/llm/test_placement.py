@@ -90,10 +90,11 @@ def test_loads_and_mix_count_the_tokens_that_packing_makes(documents, tokenizer_
 def test_raking_meets_all_targets_within_what_there_is():
     tokens = np.array([[800.0, 100.0], [50.0, 50.0]])
     targets = [np.array([0.7, 0.3]), np.array([0.6, 0.4])]
-    taken = tokens * mixing.rake(tokens, targets, keep=0.2)
+    classes = [axis.ravel() for axis in np.indices(tokens.shape)]
+    taken = tokens * mixing.rake(tokens.ravel(), classes, targets, keep=0.2).reshape(tokens.shape)
     share = taken / taken.sum()
     assert np.allclose(share.sum(axis=1), targets[0], atol=1e-6) and np.allclose(share.sum(axis=0), targets[1], atol=1e-6)
-    everything = mixing.rake(tokens, targets, keep=0.9)
+    everything = mixing.rake(tokens.ravel(), classes, targets, keep=0.9).reshape(tokens.shape)
     assert everything.max() == 1 and everything[1].min() > 0.9  # the scarce class is taken almost whole
 
 
@@ -106,7 +107,21 @@ def test_mix_samples_near_the_targets(spark):
     taken = got[got["sampled"]].groupby("source")["tokens"].sum()
     assert (taken / taken.sum()).round(1).to_dict() == {"web": 0.5, "book": 0.3, mixing.REST: 0.2}
     targets = mixing.tempered_targets(docs, ["source"], "words", power=1.0)
-    assert sum(targets["source"].values()) == pytest.approx(1)
+    assert sum(r["share"] for r in targets["source"].collect()) == pytest.approx(1)
+
+
+def test_every_source_has_its_own_target(spark, monkeypatch):
+    rows = [(i, f"site{i % 90 if i % 3 else i % 7}", "ab"[i % 11 % 2], 10 + i % 90) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
+    targets = mixing.tempered_targets(docs, ["source", "lang"], "tokens", power=0.5)
+    want = {r["value"]: r["share"] for r in targets["source"].collect()}
+    in_task = mixing.mix(docs, targets, "tokens", keep=0.1).toPandas()
+    taken = (in_task["tokens"] * in_task["probability"]).groupby(in_task["source"]).sum()
+    assert len(want) > 60 and (taken / taken.sum()).to_dict() == pytest.approx(want, abs=1e-6)
+    monkeypatch.setattr(mixing, "TASK_CELLS", 0)
+    as_tables = mixing.mix(docs, targets, "tokens", keep=0.1).toPandas()
+    chances = [t.set_index("doc_id")["probability"].to_dict() for t in (in_task, as_tables)]
+    assert chances[0] == pytest.approx(chances[1], abs=1e-6)
 
 
 def test_empty_tables(documents, tokenizer_file):
