@@ -105,13 +105,13 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every random-looking value in the documents, and whether it is a secret.
+    """Every random-looking or named value in the documents, and whether it is a secret.
 
     The value itself is given as a digest, so the result can be shared.
     """
     found = secret_scan.find_secrets(read_table(spark, base_dir, "documents"))
     return found.select(
-        "doc_id", "position", F.length("finding").alias("length"), F.sha2("finding", 256).alias("finding_sha256"),
+        "doc_id", "position", "offset", F.length("finding").alias("length"), F.sha2("finding", 256).alias("finding_sha256"),
         "probability", "secret",
     )
 

@@ -21,6 +21,13 @@ NEIGHBOURS = 3
 #: Words that name a secret, and words that name other random-looking values.
 SECRET_NAMES = "password passwd pwd token secret apikey api_key credential auth bearer private access_key".split()
 OTHER_NAMES = "sha sha1 sha256 md5 commit checksum digest hash etag uuid guid revision build example sample".split()
+_NAME = f"(?i:{'|'.join(SECRET_NAMES)})"
+#: A name and sign of assignment within a word, and the value: quoted, or up to the next separator.
+ASSIGNED = rf"""([A-Za-z0-9_.-]*{_NAME}[\\"']*(?:=>|:=|[=:])[\\"']*)((?<=")(?:\\[^"]|[^"\\])+|(?<=')(?:\\[^']|[^'\\])+|[^"',;]+?(?=&\w+=|["',;]|$))"""
+#: A word after such a name: signs, the value and what follows its closing quote.
+FOLLOWING = r"""^([\\"'(]*)((?<=")(?:\\[^"]|[^"\\])+|(?<=')(?:\\[^']|[^'\\])+|.+?(?=[\\"'),;.]*$))(.*)$"""
+#: A word that is such a name, and one that only joins a name and its value.
+NAMING, JOINING = rf"^[^A-Za-z0-9_]*{_NAME}[^A-Za-z0-9_]*$", "^(=|:|:=|=>|is|was)$"
 #: Words that identifiers, paths and addresses are made of.
 DICTIONARY = (
     "the and for you with this that from file files page pages index image images static assets content user users "
@@ -45,24 +52,55 @@ def _any_of(words: Column, names: list[str]) -> Column:
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, position, word, finding, before, after): every word with a long run of letters and digits.
-
-    ``position`` counts the words before it and ``finding`` is its longest
-    such run; ``before`` and ``after`` are its neighbours in lower case.
+    """(id, position, offset, word, finding, named, before, after): every value that may be a secret.
+
+    These are all long runs of letters and digits in words with a digit, and
+    whatever is assigned to, or follows, a name such as password.  Of a value
+    with blanks only the first word is found.  ``position`` counts the words
+    before the finding's, ``offset`` the signs before it in its word, and
+    ``named`` says that it is assigned to such a name; ``before`` and ``after``
+    are the word's neighbours in lower case.
     """
-    words = F.split(F.col("text"), r"\s+")
-    spot = F.transform("words", lambda w, i: F.when((F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(RUN), i))
+    words = F.split(F.col(text_col), r"\s+")
+
+    def previous(i: Column, steps: int) -> Column:
+        return F.coalesce(F.when(i >= steps, F.get("words", i - steps)), F.lit(""))
+
+    def follows(w: Column, i: Column) -> Column:
+        joined = previous(i, 1).rlike(JOINING) & previous(i, 2).rlike(NAMING)
+        return (previous(i, 1).rlike(NAMING) | joined) & ~w.rlike(JOINING) & w.rlike("[A-Za-z0-9]")
+
+    def spot(w: Column, i: Column) -> Column:
+        has_run = (F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(RUN)
+        return F.when(has_run | (w.rlike("[=:]") & w.rlike(ASSIGNED)) | follows(w, i), i)
+
     found = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike(RUN))
-        .select("id", words.alias("words")).select("id", "words", F.explode(F.filter(spot, lambda i: i.isNotNull())).alias("at"))
+        docs.select(F.col(id_col).alias("id"), words.alias("words")).where(F.col(text_col).rlike(f"{RUN}|{_NAME}"))
+        .select("id", "words", F.explode(F.filter(F.transform("words", spot), lambda i: i.isNotNull())).alias("at"))
     )
-    runs = F.expr(f"regexp_extract_all(word, '{RUN}', 0)")
     first = F.greatest(F.col("at") - NEIGHBOURS, F.lit(0))
-    return found.select(
+    word = F.col("word")
+    found = found.select(
         "id", F.col("at").cast("long").alias("position"), F.element_at("words", F.col("at") + 1).alias("word"),
         F.transform(F.slice("words", first + 1, F.col("at") - first), F.lower).alias("before"),
         F.transform(F.slice("words", F.col("at") + 2, F.lit(NEIGHBOURS)), F.lower).alias("after"),
-    ).withColumn("finding", F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run"))))["run"])
+        follows(F.element_at("words", F.col("at") + 1), F.col("at")).alias("follows"),
+    )
+    # Words have no blanks, so blanks can mark where a finding begins and ends: every second part is one.
+    run = F.when(word.rlike("[0-9]"), F.regexp_replace(word, f"{ASSIGNED}|({RUN})", "$1 $2$3 ")).otherwise(
+        F.regexp_replace(word, ASSIGNED, "$1 $2 ")
+    )
+    rest = F.regexp_replace(F.regexp_extract(word, FOLLOWING, 3), f"({RUN})", " $1 ")
+    whole = F.concat(F.regexp_replace(word, FOLLOWING, "$1 $2 "), rest)
+    marked = F.when(F.col("follows") & ~word.rlike(ASSIGNED), whole).otherwise(run)
+    parts = found.withColumn("parts", F.split(marked, " ")).select("*", F.posexplode("parts").alias("part", "finding"))
+    assigned = F.try_element_at("before", F.lit(-1)).rlike("[=:]>?$")
+    start = F.array_join(F.slice("parts", F.lit(1), F.col("part")), "")
+    return parts.where("part % 2 = 1 and finding != ''").select(
+        "id", "position", F.length(start).alias("offset"), "word", "finding",
+        F.coalesce(start.rlike(rf"{_NAME}[\\\"']*[=:]>?=?[\\\"']*$") | (F.col("follows") & assigned), F.lit(False)).alias("named"),
+        "before", "after",
+    )
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -91,7 +129,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "dots": F.length(F.regexp_replace(word, "[^.]", "")).cast("double"),
         "address": word.rlike("@|://|^www[.]").cast("double"),
         "assigned": (word.rlike("[A-Za-z_][=:]") | F.coalesce(just_before.rlike("[=:]$"), F.lit(False))).cast("double"),
-        "secret_name": _any_of(near, SECRET_NAMES),
+        "secret_name": F.greatest(F.col("named").cast("double"), _any_of(near, SECRET_NAMES)),
         "other_name": _any_of(F.concat(near, "after"), OTHER_NAMES),
     })
 
@@ -101,11 +139,14 @@ def settled(found: DataFrame) -> DataFrame:
 
     Secret is a key in a format that its issuer publishes, and a value assigned
     to a name such as password.  Not secret are addresses, plain numbers,
-    values that a neighbour names as a checksum or version, and dictionary
-    words in a row.
+    values that a neighbour names as a checksum or version, dictionary words in
+    a row, and plain words that nothing assigns.
     """
     named = (F.col("assigned") == 1) & (F.col("secret_name") == 1) & (F.col("other_name") == 0)
-    harmless = (F.col("address") == 1) | (F.col("digits") == 1) | (F.col("dictionary") > 0.5) | (
+    plain = (F.col("digits") == 1) | (F.col("dictionary") > 0.5) | (
+        (F.col("assigned") == 0) & F.col("finding").rlike("^[A-Za-z]?[a-z]*$")
+    )
+    harmless = ((F.col("address") == 1) & ~F.col("named")) | (plain & ~F.col("named")) | (
         (F.col("other_name") == 1) & (F.col("secret_name") == 0)
     )
     secret = F.when(F.col("word").rlike(ISSUED) | (named & ~harmless), 1).when(harmless, 0)
@@ -117,7 +158,7 @@ def fit_forest(labelled: DataFrame) -> PipelineModel | None:
 
     At most ``TRAINING_FINDINGS`` rows are read.
     """
-    key = F.xxhash64("finding", "position")
+    key = F.xxhash64("finding", "position", "offset")
     sample = written(
         labelled.select(*FEATURES, F.col("secret").cast("double").alias("secret"), key.alias("key"))
         .orderBy("key").limit(TRAINING_FINDINGS).drop("key"),
@@ -136,7 +177,7 @@ def find_secrets(
 ) -> DataFrame:
     """Every finding of a scan with the forest's probability that it is a secret.
 
-    Returns (id, position, finding, probability, secret).  ``labelled`` has
+    Returns (id, position, offset, finding, probability, secret).  ``labelled`` has
     (text, secret): reviewed findings, each text with one finding and its
     neighbours.  Without it the forest learns from the findings in ``docs``
     that are certain (see :func:`settled`) and judges the others by them.  If
@@ -156,6 +197,6 @@ def find_secrets(
     else:
         scored = model.transform(found).withColumn("chance", vector_to_array("probability")[1])
     return scored.select(
-        F.col("id").alias(id_col), "position", "finding", F.col("chance").alias("probability"),
+        F.col("id").alias(id_col), "position", "offset", "finding", F.col("chance").alias("probability"),
         (F.col("chance") >= threshold).alias("secret"),
     )

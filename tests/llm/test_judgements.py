@@ -74,6 +74,14 @@ def test_forest_removes_false_findings(spark, documents):
     assert [(r["doc_id"], r["position"], r["secret"]) for r in sorted(alone)] == [(0, 0, True), (2, 0, False)]
 
 
+def test_named_values_of_any_length_and_signs_are_found(spark, documents):
+    # All passwords here are made up for the test.
+    texts = ["login password=hunter2 now", 'pwd = "Tr0ub4dor&3xyz!" here', "the password: correct-horse-staple", "bearer Xy&z1"]
+    got = {r["doc_id"]: (r["position"], r["finding"], r["secret"]) for r in secret_scan.find_secrets(documents(texts)).collect()}
+    assert got[0] == (1, "hunter2", True) and got[1] == (2, "Tr0ub4dor&3xyz!", True)
+    assert got[2] == (2, "correct-horse-staple", True) and got[3][:2] == (1, "Xy&z1")
+
+
 def test_url_rules_and_aliases(spark):
     urls = {
         1: "http://Shop.Example.com/en/a?x#y", 2: "https://www.example.com/en/a", 3: "ftp://example.com/en",
