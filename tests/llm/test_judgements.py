@@ -82,6 +82,16 @@ def test_named_values_of_any_length_and_signs_are_found(spark, documents):
     assert got[2] == (2, "correct-horse-staple", True) and got[3][:2] == (1, "Xy&z1")
 
 
+def test_every_value_of_a_word_is_found(spark, documents):
+    # The keys are made up for the test.
+    keys = ["4f8a1b2c3d4e5f6a7b", "9z8y7x6w5v4u3t2s1r", "a1b2c3d4e5f6g7h8i9j0k"]
+    word = f'{{"token":"{keys[0]}","id":"{keys[1]}","password":"{keys[2]}"}}'
+    got = secret_scan.findings(documents([word])).collect()
+    assert sorted((r["offset"], r["finding"]) for r in got) == [(word.index(k), k) for k in keys]
+    got = secret_scan.findings(documents([f'token = "{keys[0]}"### "{keys[1]}","{keys[2]}"'])).collect()
+    assert sorted(r["finding"] for r in got) == sorted(keys)
+
+
 def test_url_rules_and_aliases(spark):
     urls = {
         1: "http://Shop.Example.com/en/a?x#y", 2: "https://www.example.com/en/a", 3: "ftp://example.com/en",
