@@ -65,14 +65,18 @@ def judge_urls(
     length the one with the longer host wins.  ``links`` has (source, target)
     addresses, host and path joined, that stand for one page.  An address
     without a rule is blocked when links connect it, over any number of
-    steps, with an address that a rule blocks; a rule that allows an address
-    always outranks that.  All else is allowed, a null url too.
+    steps, with an address that a rule blocks, be it among ``pages`` or not; a
+    rule that allows an address always outranks that.  All else is allowed, a null url too.
 
     Returns (id, host, path, rule, verdict), one row for each row of
     ``pages``.  Other columns are ignored.
     """
     seen = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    ruled = written(_fitting_rules(seen.select("host", "path").distinct(), rules), "ruled_addresses")
+    links = written(links.select("source", "target"), "address_links")
+    ends = links.select(F.explode(F.array("source", "target")).alias("address")).where("address is not null").select(
+        F.regexp_extract("address", "^[^/]*", 0).alias("host"), F.regexp_extract("address", "(?s)/.*", 0).alias("path")
+    )
+    ruled = written(_fitting_rules(seen.select("host", "path").union(ends).distinct(), rules), "ruled_addresses")
 
     linked = components(links, "source", "target").withColumnRenamed("component", "group")
     blocked = ruled.where("verdict = 'block'").select(F.concat("host", "path").alias("node"))

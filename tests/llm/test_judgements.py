@@ -118,6 +118,16 @@ def test_url_rules_and_aliases(spark):
     assert rows[11][2:] == ("com/", "allow") and rows[12] == ("host.only", "", None, "allow")
 
 
+def test_a_link_to_a_blocked_address_outside_the_pages_blocks(spark):
+    html = '<meta http-equiv="refresh" content="0; url=http://a.net/es/1">'
+    pages = spark.createDataFrame(
+        [(1, "http://hop.org/1", html), (2, "http://hop.org/2", None)], "page_id long, url string, html string"
+    )
+    rules = spark.createDataFrame([("net", "/es/", "block")], "host string, path string, verdict string")
+    got = url_filter.judge_urls(pages, rules, url_filter.page_links(pages)).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "allow"}
+
+
 def test_page_links_read_canonical_links_and_redirects(spark):
     html = '<link href="/b" rel="canonical"><meta http-equiv="refresh" content="0; url=http://C.org/d?q">'
     pages = spark.createDataFrame([("http://www.a.org/x/", html), (None, None)], "url string, html string")
