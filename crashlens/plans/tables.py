@@ -28,7 +28,7 @@ from crashlens.operators import typed, versions
 from crashlens.plans import commit
 from crashlens.session import checkpoint_root
 from crashlens.sources import raw as raw_source
-from crashlens.sources.raw import read_raw_crashes
+from crashlens.sources.raw import read_corrupt_csv_records, read_raw_crashes
 
 
 def _code_fingerprint() -> str:
@@ -52,11 +52,29 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join([CODE_FINGERPRINT, *sorted(parts)]).encode()).hexdigest()[:24]
 
 
+def _table_folder(spark: SparkSession, raw_path: str) -> str:
+    return f"{checkpoint_root(spark)}/crashlens/current_crashes/{source_fingerprint(spark, raw_path)}"
+
+
+def corrupt_records(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The records that the current table of a CSV extract leaves out, written beside it."""
+    current_table(spark, raw_path)
+    folder = f"{_table_folder(spark, raw_path)}/corrupt_records"
+    return spark.read.parquet(f"{folder}/{commit.current_version(spark, folder)}")
+
+
 def current_table(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The current crashes of the extract at ``raw_path``, from a written table."""
-    folder = f"{checkpoint_root(spark)}/crashlens/current_crashes/{source_fingerprint(spark, raw_path)}"
+    """The current crashes of the extract at ``raw_path``, from a written table.
+
+    Records of a CSV extract with too few or too many fields are written beside
+    it (see :func:`corrupt_records`).
+    """
+    folder = _table_folder(spark, raw_path)
     version = commit.current_version(spark, folder)
     if version is None:
+        if raw_path.rstrip("/").endswith(".csv"):
+            corrupt = read_corrupt_csv_records(spark, raw_path, multi_line=True)
+            commit.write_version(corrupt, f"{folder}/corrupt_records")
         current = versions.latest_versions(typed.type_crashes(read_raw_crashes(spark, raw_path)))
         version = commit.write_version(current, folder)
     return spark.read.parquet(f"{folder}/{version}")

@@ -52,10 +52,11 @@ def read_raw_crashes(spark: SparkSession, path: str) -> DataFrame:
     """Read a crash extract as delivered, bound by column name.
 
     ``path`` is a Parquet file or folder, or a CSV extract whose name ends in
-    ``.csv`` (see :func:`read_raw_crashes_csv`).
+    ``.csv`` (see :func:`read_raw_crashes_csv`), whose quoted fields may hold
+    line breaks.
     """
     if path.rstrip("/").endswith(".csv"):
-        return read_raw_crashes_csv(spark, path)
+        return read_raw_crashes_csv(spark, path, multi_line=True)
     return bind_raw_crashes(spark.read.parquet(path))
 
 

@@ -10,7 +10,7 @@ import pytest
 from crashlens import jobs, schema
 from crashlens.functions import parsing
 from crashlens.operators import typed, versions
-from crashlens.plans import commit
+from crashlens.plans import commit, tables
 from crashlens.sources import csv_files, raw
 
 # Made-up extract headers in the form a city portal exports.
@@ -88,6 +88,13 @@ def test_repeated_orphan_revisions_are_listed_once(spark):
     assert [tuple(r) for r in versions.orphan_corrections(current, revisions).collect()] == [(5, 9, "UPDATE")]
 
 
+def test_current_table_of_a_csv_extract_keeps_line_breaks_and_corrupt_records(spark):
+    line = csv_line(collision_id="1", contributing_factor_vehicle_1='"one\ntwo"', vehicle_type_code_1="Van")
+    folder = write_csv([",".join(HEADER), line, "3,too,few"])
+    assert [r["collision_id"] for r in tables.current_table(spark, folder).collect()] == [1]
+    assert [r["record"].strip() for r in tables.corrupt_records(spark, folder).collect()] == ["3,too,few"]
+
+
 def test_current_table_follows_a_replaced_part_file(spark):
     base = tempfile.mkdtemp(prefix="crash-parts-")
     path = raw.table_path(base, "crash_records")
