@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each takes a session and the folder holding the tables.
 
 A job reads the Parquet tables it needs from ``base_dir`` (crash_records,
-crash_corrections, crash_persons, zip_areas), builds its plan from the
+crash_corrections, crash_persons, crash_csv_files, zip_areas,
+weather_readings), builds its plan from the
 operators and returns the result DataFrame.  Most jobs return a lazy plan.
 Jobs whose result is a table of record (the typed, derived, quarantine and
 corrected tables, the analyses and the streaming jobs) write it to a new
@@ -13,9 +14,27 @@ crash table (see ``crashlens.plans.tables``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens import schema
-from crashlens.operators import derive, factors, features, lookups, reports, sketches, typed, versions
+from crashlens.operators import (
+    associations,
+    cleaning,
+    density,
+    derive,
+    factors,
+    fatality_factors,
+    features,
+    intervals,
+    level_changes,
+    lookups,
+    patterns,
+    reports,
+    sketches,
+    typed,
+    versions,
+    weather,
+)
 from crashlens.plans import commit, modeling, tables
 from crashlens.plans import reports as report_plans
 from crashlens.session import new_run_dir
@@ -70,11 +89,15 @@ def zip_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     return sources.read_table(spark, base_dir, sources.ZIP_AREAS)
 
 
+def weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sources.read_table(spark, base_dir, sources.WEATHER_READINGS)
+
+
 # Scan and typing ------------------------------------------------------------
 
 def raw_crash_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw extract as delivered, reduced to the columns every extract must carry."""
-    return raw_crashes(spark, base_dir).select(*schema.REQUIRED_RAW_COLUMNS)
+    """The raw extract as delivered, with every column under its own name."""
+    return raw_crashes(spark, base_dir)
 
 
 def parse_crash_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,18 +140,24 @@ def latest_crash_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_crashes(spark, base_dir)
 
 
+def _delivered_crashes(spark: SparkSession, base_dir: str, run: str) -> DataFrame:
+    """The accepted records of the delivered CSV files, typed; the others are written apart with their file."""
+    csv_files.parse_csv_files(sources.read_table(spark, base_dir, sources.CRASH_CSV_FILES)).write.parquet(f"{run}/records")
+    records = spark.read.parquet(f"{run}/records")
+    rejected = records.where("not accepted").select("file_id", "published_at", "record", "rejected_text")
+    rejected.write.parquet(f"{run}/rejected_records")
+    return typed.type_crashes(records.where("accepted").drop(*csv_files.SOURCE_COLUMNS))
+
+
 def csv_delivery_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load delivered CSV files into the current crash table and return the table.
 
     A record replaces a crash where it is the later delivery.  Rejected records
-    are written apart with their file, and loading a file again changes nothing.
+    are written apart with their file and text, and loading a file again
+    changes nothing.
     """
     run = new_run_dir(spark, "csv_delivery_merge")
-    csv_files.parse_csv_files(sources.read_table(spark, base_dir, "crash_csv_files")).write.parquet(f"{run}/records")
-    records = spark.read.parquet(f"{run}/records")
-    records.where("not accepted").write.parquet(f"{run}/rejected_records")
-    further = typed.type_crashes(records.where("accepted").drop(*csv_files.SOURCE_COLUMNS))
-    merged = versions.latest_versions(current_crashes(spark, base_dir).unionByName(further))
+    merged = versions.merge_delivery(current_crashes(spark, base_dir), _delivered_crashes(spark, base_dir, run))
     merged.write.parquet(f"{run}/current_crashes")
     return spark.read.parquet(f"{run}/current_crashes")
 
@@ -156,6 +185,17 @@ def correction_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/current_crashes")
 
 
+def cleaned_crash_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the corrected crashes with missing and inconsistent values mended, and return them."""
+    run = new_run_dir(spark, "cleaned_crash_table")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return report_plans.write_table(df, f"{run}/{name}")
+
+    cleaned = cleaning.cleaned_crashes(correction_merge(spark, base_dir), zip_areas(spark, base_dir), keep)
+    return keep(cleaned, "cleaned_crashes")
+
+
 def orphan_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revisions naming a collision_id that has no current crash (they change nothing)."""
     return versions.orphan_corrections(current_crashes(spark, base_dir), corrections(spark, base_dir))
@@ -324,6 +364,36 @@ def widespread_vehicle_breakdown(spark: SparkSession, base_dir: str, k: int = 10
     return reports.widespread_vehicle_breakdown(borough_vehicle_counts(spark, base_dir), k)
 
 
+def weather_crash_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes, deaths and crashes an hour for each kind of weather."""
+    return weather.weather_crash_report(
+        current_crashes(spark, base_dir), zip_areas(spark, base_dir), weather_readings(spark, base_dir)
+    )
+
+
+def severity_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly fatal crashes go with each of eight attributes; the counts by value are written beside it."""
+    counts = associations.severity_by_value(
+        current_crashes(spark, base_dir), zip_areas(spark, base_dir), weather_readings(spark, base_dir)
+    )
+    return associations.associations(_written(spark, "severity_by_value", counts))
+
+
+def factor_vehicle_patterns(spark: SparkSession, base_dir: str, min_percent: float = 1) -> DataFrame:
+    """Factors and vehicle types that at least ``min_percent`` percent of all crashes have together."""
+    return patterns.factor_vehicle_patterns(current_crashes(spark, base_dir), min_percent)
+
+
+def crash_density_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes and deaths on a grid of 0.01 degrees, with the crashes around each cell."""
+    return density.crash_density_map(current_crashes(spark, base_dir))
+
+
+def crash_level_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When the level of daily crashes changed in each borough, and by how much."""
+    return level_changes.crash_level_changes(current_crashes(spark, base_dir))
+
+
 # Lookups and sketches ------------------------------------------------------------
 
 def borough_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -396,8 +466,13 @@ def severity_forest_fit(spark: SparkSession, base_dir: str, model_path: str | No
 
 
 def severity_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much each input drives the severity forest; total_killed leads because it contains the label."""
-    return modeling.run_severity_regression(current_crashes(spark, base_dir)).importances(spark)
+    """How much each input drives the severity forest; total_killed leads because it contains the label.
+
+    The importances are written with a note that says so.
+    """
+    found = modeling.run_severity_regression(current_crashes(spark, base_dir)).importances(spark)
+    noted = found.withColumn("note", F.lit(report_plans.IMPORTANCE_LEAK_NOTE))
+    return _written(spark, "severity_feature_importance", noted).drop("note")
 
 
 def severity_forest_predict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -438,6 +513,58 @@ def fatality_confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.run_fatality_classification(current_crashes(spark, base_dir)).confusion()
 
 
+def score_new_crashes(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Score the crashes that came with delivered CSV files and aren't in the crash extract.
+
+    ``models_dir`` is a folder that an earlier run wrote its models to.
+    Without one, both models are trained on the extract and saved first.
+    Scores always come from the models as loaded from storage.
+    """
+    run, current = new_run_dir(spark, "score_new_crashes"), current_crashes(spark, base_dir)
+    if models_dir is None:
+        models_dir = f"{run}/models"
+        modeling.save_model(modeling.run_severity_regression(current).pipeline(), f"{models_dir}/severity")
+        modeling.run_fatality_classification(current).save(spark, f"{models_dir}/fatality")
+    delivered = _delivered_crashes(spark, base_dir, run).join(current.select(schema.KEY), schema.KEY, "left_anti")
+    new = report_plans.write_table(versions.latest_versions(delivered), f"{run}/new_crashes")
+    scores = modeling.score_new(spark, f"{models_dir}/severity", f"{models_dir}/fatality", new)
+    return report_plans.write_table(scores, f"{run}/scores")
+
+
+def fatality_factor_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each circumstance raises the odds that a crash is fatal; the fitted model is written beside it."""
+    counts = fatality_factors.feature_counts(current_crashes(spark, base_dir))
+    model = fatality_factors.fit_odds(counts, fatality_factors.CONTEXT)
+    _written(spark, "fatality_factor_model", model.table(spark))
+    return fatality_factors.factor_odds(spark, counts, model)
+
+
+def fatality_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validate the one-feature fatality classifier against the one with all circumstances.
+
+    The model with the lower mean loss is written beside the folds.
+    """
+    counts = fatality_factors.feature_counts(current_crashes(spark, base_dir), fold=fatality_factors.fold_of())
+    models = {"environment": fatality_factors.ENVIRONMENT, "context": fatality_factors.CONTEXT}
+    folds = fatality_factors.cross_validate(spark, counts, models)
+    mean_loss = folds.groupBy("model").agg(F.avg("log_loss").alias("mean_log_loss"))
+    _written(spark, "selected_fatality_model", mean_loss.orderBy("mean_log_loss", "model").limit(1))
+    return folds
+
+
+def model_metric_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The test metrics of both models with their 95 % intervals; a note on the label leak is written with them."""
+    current = current_crashes(spark, base_dir)
+    rows = [
+        intervals.rmse_interval(modeling.run_severity_regression(current).predictions),
+        *intervals.classifier_intervals(modeling.run_fatality_classification(current).predictions),
+    ]
+    note = F.when(F.col("metric") == "rmse", report_plans.REGRESSION_LEAK_NOTE)
+    return _written(
+        spark, "model_metric_intervals", spark.createDataFrame(rows, intervals.SCHEMA).withColumn("note", note)
+    ).drop("note")
+
+
 # Streaming ----------------------------------------------------------------------
 
 def crash_stream_ingest(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:

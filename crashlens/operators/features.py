@@ -108,11 +108,16 @@ def classification_features(indexed: DataFrame) -> DataFrame:
     return assembler.transform(indexed).withColumn("label", F.col("severity_label").cast("double"))
 
 
-def split_of(key: Column | str = schema.KEY, seed: int = DEFAULT_SEED) -> Column:
-    """'test' when the first 8 hex digits of md5('<seed>:<key>'), modulo 100, are at least 80."""
+def hash_number(key: Column | str = schema.KEY, seed: int = DEFAULT_SEED) -> Column:
+    """The first 8 hex digits of md5('<seed>:<key>') as a number."""
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def split_of(key: Column | str = schema.KEY, seed: int = DEFAULT_SEED) -> Column:
+    """'test' when the key's :func:`hash_number`, modulo 100, is at least 80."""
+    bucket = hash_number(key, seed) % 100
     return F.when(bucket >= 100 - TEST_PERCENT, F.lit(TEST)).otherwise(F.lit(TRAIN))
 
 

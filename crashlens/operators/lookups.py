@@ -30,21 +30,24 @@ def zip_lookup(zip_areas: DataFrame) -> DataFrame:
     )
 
 
-def borough_backfill(current: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    """Fill a missing borough from the postal lookup; a reported borough is kept as is."""
-    joined = current.select(schema.KEY, "zip_code", "borough").join(
-        zip_lookup(zip_areas), F.col("zip_code") == F.col("_zip"), "left"
-    )
-    reported = F.col("borough").isNotNull()
-    return joined.select(
-        schema.KEY,
-        "zip_code",
-        F.when(reported, F.col("borough")).otherwise(F.col("_zip_borough")).alias("borough"),
-        F.when(reported, F.lit(REPORTED))
+def with_filled_borough(crashes: DataFrame, zip_areas: DataFrame, source: str | None = None) -> DataFrame:
+    """``crashes`` with a missing borough filled from the postal lookup; a reported one is kept as is.
+
+    ``source`` names a further column that says where the borough comes from.
+    """
+    joined = crashes.join(zip_lookup(zip_areas), F.col("zip_code") == F.col("_zip"), "left")
+    found = (
+        F.when(F.col("borough").isNotNull(), F.lit(REPORTED))
         .when(F.col("_zip_borough").isNotNull(), F.lit(FROM_ZIP))
         .otherwise(F.lit(NO_SOURCE))
-        .alias("borough_source"),
     )
+    filled = {"borough": F.coalesce("borough", "_zip_borough")} | ({source: found} if source else {})
+    return joined.withColumns(filled).drop("_zip", "_zip_borough")
+
+
+def borough_backfill(current: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """The borough of every crash, filled from the postal lookup where it is missing, and its source."""
+    return with_filled_borough(current.select(schema.KEY, "zip_code", "borough"), zip_areas, "borough_source")
 
 
 def zip_area_crash_density(current: DataFrame, zip_areas: DataFrame) -> DataFrame:
@@ -120,9 +123,13 @@ def person_casualty_counts(persons: DataFrame) -> DataFrame:
 # Expected-result SQL (DuckDB).
 _ZIP_SQL = r"TRY_CAST(regexp_extract(zip_code, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER)"
 
+def zip_lookup_sql() -> str:
+    """The postal lookup as (z, b): the code as a number and its borough."""
+    return f"SELECT {_ZIP_SQL} AS z, min(borough) AS b FROM zip_areas WHERE {_ZIP_SQL} IS NOT NULL GROUP BY 1"
+
+
 BOROUGH_BACKFILL_SQL = CURRENT_CRASHES_CTE + (
-    ", lk AS (SELECT " + _ZIP_SQL + " AS z, min(borough) AS b FROM zip_areas "
-    "WHERE " + _ZIP_SQL + " IS NOT NULL GROUP BY 1)\n"
+    ", lk AS (" + zip_lookup_sql() + ")\n"
     "SELECT c.collision_id, c.zip_code, CASE WHEN c.borough IS NOT NULL THEN c.borough ELSE lk.b END AS borough, "
     "CASE WHEN c.borough IS NOT NULL THEN 'reported' WHEN lk.b IS NOT NULL THEN 'zip' ELSE 'none' END "
     "AS borough_source FROM current c LEFT JOIN lk ON c.zip_code = lk.z"

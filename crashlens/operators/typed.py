@@ -218,12 +218,7 @@ CAST_COUNT_COLUMNS_SQL = (
     "FROM (" + TYPED_CRASHES_SQL + ")"
 )
 
-RAW_CRASH_SCAN_SQL = """
-SELECT collision_id, published_at, crash_date, crash_time, time_of_day, borough, zip_code, latitude,
-       longitude, number_of_persons_injured, number_of_persons_killed, contributing_factor_vehicle_1,
-       contributing_factor_vehicle_2, vehicle_type_code_1
-FROM crash_records
-"""
+RAW_CRASH_SCAN_SQL = "SELECT * FROM crash_records"
 
 # One row per (raw row, checked column) with its state: 'missing' (blank),
 # 'bad' (non-blank but fails its rule) or 'ok'.

@@ -30,6 +30,17 @@ def latest_versions(typed: DataFrame) -> DataFrame:
     )
 
 
+def merge_delivery(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The current crashes after a further delivery of typed rows.
+
+    Versions are compared only for the delivered crashes; all others pass
+    through, so a small delivery does not shuffle the whole table.
+    """
+    keys = delivered.select(schema.KEY).distinct()
+    touched = current.join(keys, schema.KEY, "left_semi").unionByName(delivered)
+    return current.join(keys, schema.KEY, "left_anti").unionByName(latest_versions(touched))
+
+
 def late_arrivals(typed: DataFrame, max_days: int = 30) -> DataFrame:
     """Deliveries made more than ``max_days`` calendar days after the crash.
 

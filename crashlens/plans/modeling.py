@@ -87,9 +87,21 @@ class FatalityClassification:
     def parameters(self, spark: SparkSession) -> DataFrame:
         return models.logistic_parameters(spark, self.model)
 
+    def rates(self) -> dict[str, float]:
+        """The share of fatal crashes among the training crashes of each environment band."""
+        by_band = models.train_rows(self.dataset).groupBy("environmental_condition").agg(F.avg("label").alias("rate"))
+        return {r["environmental_condition"]: r["rate"] for r in by_band.collect()}
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the parameters with the environment bands in the order of their indices."""
-        self.parameters(spark).withColumn("levels", F.array(*map(F.lit, self.levels))).write.parquet(path)
+        """Write the parameters, the environment bands in the order of their indices, and each band's rate.
+
+        The rates say what the parameters cannot where a band's training
+        crashes are all fatal or all non-fatal.
+        """
+        pairs = [F.lit(x) for pair in self.rates().items() for x in pair]
+        self.parameters(spark).withColumns(
+            {"levels": F.array(*map(F.lit, self.levels)), "rates": F.create_map(*pairs).cast("map<string,double>")}
+        ).write.parquet(path)
 
     def confusion(self) -> DataFrame:
         return metrics.confusion_counts(self.predictions)
@@ -127,6 +139,27 @@ def score_fatality(spark: SparkSession, model_path: str, current: DataFrame) ->
     return models.score_logistic(model, crashes.withColumn("label", F.lit(None).cast("double"))).drop("label")
 
 
+def score_new(spark: SparkSession, severity_path: str, fatality_path: str, crashes: DataFrame) -> DataFrame:
+    """Scores of every crash by both saved models; no crash is lost.
+
+    Returns (collision_id, environmental_condition, fatal_probability,
+    fatal_prediction, predicted_deaths).  The probability is the rate that the
+    crash's environment band had in training, null for a band without training
+    crashes.  Expected deaths are null unless the crash is a complete case
+    whose bands the forest knows.
+    """
+    rates = spark.read.parquet(fatality_path).select("rates")
+    deaths = score_severity(spark, severity_path, crashes).withColumnRenamed("prediction", "predicted_deaths")
+    # The stored classifier is a single row, so the cross join only appends its rates.
+    scored = derive.environmental_condition(crashes).crossJoin(F.broadcast(rates)).withColumn(
+        "fatal_probability", F.try_element_at("rates", F.col("environmental_condition"))
+    )
+    return scored.join(deaths, schema.KEY, "left").select(
+        schema.KEY, "environmental_condition", "fatal_probability",
+        F.when(F.col("fatal_probability") > 0.5, 1.0).otherwise(0.0).alias("fatal_prediction"), "predicted_deaths",
+    )
+
+
 def save_model(model, path: str) -> str:
     """Save a fitted model to a new path (never over an existing one)."""
     model.write().save(path)

@@ -20,6 +20,10 @@ REGRESSION_LEAK_NOTE = (
     "The RMSE is optimistic: the feature total_killed contains persons_killed, which is the label itself."
 )
 
+IMPORTANCE_LEAK_NOTE = (
+    "total_killed leads because it contains persons_killed, which is the label itself; the importances are no causes."
+)
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new path and return the table read back."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashlens import schema
 
 #: What a record carries besides the columns of the crash extract.
-SOURCE_COLUMNS = ["file_id", "record", "accepted"]
+SOURCE_COLUMNS = ["file_id", "record", "accepted", "rejected_text"]
 _TEXT_COLUMNS = [c for c in schema.RAW_COLUMNS if c not in (schema.KEY, schema.PUBLISHED)]
 
 
@@ -25,13 +25,24 @@ def _key(text: str) -> int | None:
 
 
 def _records(file_id: int, delivered_at, content: str) -> Iterator[dict]:
-    lines = csv.reader(io.StringIO(content, newline=""))
-    names = [n.strip().lower().replace(" ", "_") for n in next(lines, [])]
-    for number, fields in enumerate(lines, start=1):
+    taken: list[str] = []  # the lines that the reader took for the record at hand
+
+    def lines() -> Iterator[str]:
+        for line in io.StringIO(content, newline=""):
+            taken.append(line)
+            yield line
+
+    records = csv.reader(lines())
+    names = [n.strip().lower().replace(" ", "_") for n in next(records, [])]
+    taken.clear()
+    for number, fields in enumerate(records, start=1):
+        text = "".join(taken)
+        taken.clear()
         row = dict(zip(names, fields))
         key = _key(row.get(schema.KEY, "")) if len(fields) == len(names) else None
         values = {c: row.get(c) or None for c in _TEXT_COLUMNS}
         source = {"file_id": file_id, "record": number, "accepted": key is not None}
+        source["rejected_text"] = text.rstrip("\r\n") if key is None else None
         yield {schema.KEY: key, schema.PUBLISHED: delivered_at, **values, **source}
 
 
@@ -40,9 +51,10 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     ``files`` has (file_id, delivered_at, content).  Adds file_id, record (its
     number in the file, from 1) and ``accepted``: false where the number of
-    fields differs from the header's or the key is no plain number.  Columns a
-    file lacks and empty fields are null, unknown columns are ignored, and the
-    delivery time is the file's.
+    fields differs from the header's or the key is no plain number; such a
+    record's own text is in ``rejected_text``.  Columns a file lacks and empty
+    fields are null, unknown columns are ignored, and the delivery time is the
+    file's.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,4 +66,4 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
                 yield rows.astype({schema.KEY: "Int64"})
 
     wanted = files.select("file_id", "delivered_at", F.coalesce("content", F.lit("")).alias("content"))
-    return wanted.mapInPandas(parse, schema.RAW_DDL + ", file_id bigint, record bigint, accepted boolean")
+    return wanted.mapInPandas(parse, schema.RAW_DDL + ", file_id bigint, record bigint, accepted boolean, rejected_text string")

@@ -7,6 +7,8 @@ missing required column fails the read with a message that names it.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ CRASH_RECORDS = "crash_records"
 CRASH_CORRECTIONS = "crash_corrections"
 CRASH_PERSONS = "crash_persons"
 ZIP_AREAS = "zip_areas"
+WEATHER_READINGS = "weather_readings"
+CRASH_CSV_FILES = "crash_csv_files"
 
 
 class MissingColumnError(ValueError):
@@ -63,12 +67,22 @@ def read_raw_crashes(spark: SparkSession, path: str) -> DataFrame:
 CORRUPT_RECORD = "_corrupt_record"
 
 
+def _files_by_open_quotes(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files of a CSV extract, by whether some line has a quote that it does not close.
+
+    Only such a file can hold a field with a line break.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    is_open = (F.length("value") - F.length(F.translate("value", '"', ""))) % 2
+    files = lines.groupBy("file").agg(F.max(is_open).alias("open")).collect()  # one row for each file
+    return {state: [unquote(f["file"]) for f in files if bool(f["open"]) == state] for state in (False, True)}
+
+
 def _csv_records(spark: SparkSession, path: str, null_value: str | None, multi_line: bool) -> DataFrame:
     """Every record of a CSV extract as text, with the whole record where its field count is wrong."""
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
         .option("ignoreLeadingWhiteSpace", False)
@@ -79,7 +93,12 @@ def _csv_records(spark: SparkSession, path: str, null_value: str | None, multi_l
     names = reader.csv(path).columns
     fields = ", ".join(f"`{c.replace('`', '``')}` string" for c in [*names, CORRUPT_RECORD])
     # A file whose header names other columns, or in another order, fails the read.
-    return reader.option("enforceSchema", False).schema(fields).csv(path)
+    reader = reader.option("enforceSchema", False).schema(fields)
+    files = _files_by_open_quotes(spark, path) if multi_line else {}
+    if not files.get(True):
+        return reader.csv(path)
+    whole = reader.option("multiLine", True).csv(files[True])
+    return whole.union(reader.option("multiLine", False).csv(files[False])) if files[False] else whole
 
 
 def read_raw_crashes_csv(
@@ -91,7 +110,9 @@ def read_raw_crashes_csv(
     use ("CRASH DATE" becomes crash_date).  All files of a folder must have the
     same header; one that differs fails the read instead of mixing up columns.
     Quotes inside quoted fields are doubled.  Set ``multi_line`` for extracts
-    with line breaks inside quoted fields; each file is then read by one task.
+    that may have line breaks inside quoted fields.  A file that does is read
+    by one task; a pass over the lines tells which ones those are, and many
+    tasks read each of the others.
     Records with too few or too many fields are left out; see
     :func:`read_corrupt_csv_records`.
 

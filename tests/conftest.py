@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("crash_records", "crash_corrections", "crash_persons", "zip_areas")
+TABLES = ("crash_records", "crash_corrections", "crash_persons", "zip_areas", "weather_readings")
 
 
 @pytest.fixture(scope="session")

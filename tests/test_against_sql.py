@@ -9,13 +9,29 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.operators import derive, factors, features, lookups, metrics, models, reports, typed, versions
+from crashlens.operators import (
+    cleaning,
+    density,
+    derive,
+    factors,
+    features,
+    lookups,
+    metrics,
+    models,
+    reports,
+    typed,
+    versions,
+    weather,
+)
 from crashlens.plans import reports as report_plans
 from crashlens.streaming import ingest
 
 from .conftest import duck, rows_of, same_rows, sql_rows
 
-SQL_MODULES = [typed, versions, derive, factors, reports, lookups, features, models, metrics, report_plans, ingest]
+SQL_MODULES = [
+    typed, versions, derive, factors, reports, lookups, weather, density, cleaning, features, models, metrics, report_plans,
+    ingest,
+]
 
 # Queries whose result order is part of their definition.
 ORDERED = {

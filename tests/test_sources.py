@@ -49,6 +49,23 @@ def test_csv_line_breaks_in_quotes(spark):
     assert (row["contributing_factor_vehicle_1"], row["vehicle_type_code_1"]) == ("one\ntwo", "Van")
 
 
+def test_only_csv_files_with_line_breaks_are_read_whole(spark):
+    plain = [csv_line(collision_id=str(i), contributing_factor_vehicle_1='"Glare ""low"" sun"') for i in range(2000)]
+    folder = write_csv([",".join(HEADER), *plain], "plain file.csv")
+    write_csv([",".join(HEADER), csv_line(collision_id="-1", contributing_factor_vehicle_1='"one\n""two"""')], "broken.csv", folder)
+    files = raw._files_by_open_quotes(spark, folder)
+    assert [[os.path.basename(f) for f in files[state]] for state in (False, True)] == [["plain file.csv"], ["broken.csv"]]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        table = raw.read_raw_crashes_csv(spark, folder, multi_line=True)
+        assert table.rdd.getNumPartitions() > 4
+        factors = {r["collision_id"]: r["contributing_factor_vehicle_1"] for r in table.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert factors == {-1: 'one\n"two"', **{i: 'Glare "low" sun' for i in range(2000)}}
+
+
 def test_csv_files_with_another_header_fail_instead_of_mixing_columns(spark):
     folder = write_csv([",".join(HEADER), csv_line(collision_id="1")], "a.csv")
     write_csv([",".join(reversed(HEADER)), csv_line(collision_id="2")], "b.csv", folder)
@@ -139,6 +156,7 @@ def test_delivered_csv_files_bind_by_their_own_header(spark):
         (1, 1, True, 7, "QUEENS", 'A "b", c\nd'), (1, 2, True, 8, None, "x"), (2, 1, True, 7, None, " y "),
     ]
     assert [(r[0], r[1], r[2]) for r in got[3:]] == [(2, 2, False), (2, 3, False), (2, 4, False)]
+    assert [r["rejected_text"] for r in rows] == [None] * 3 + ["too,few", "z,web,pending", "z,web,99999999999999999999"]
 
 
 def test_csv_deliveries_replace_older_versions(spark, data_dir):
