@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import (
     exact_dedup,
+    fill_middle,
     mixing,
     near_dedup,
     neighbours,
@@ -22,6 +23,7 @@ from crashlens.llm import (
     sharding,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from crashlens.llm.storage import read_table, written
 
@@ -150,3 +152,18 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cut every 100-byte string that also starts earlier, and give a digest of what remains."""
     cut = repeated_text.remove_repeats(read_table(spark, base_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_filling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearrange every document for filling in its middle, with digests of the output and of the text rebuilt from it."""
+    moved = fill_middle.fill_in_middle(read_table(spark, base_dir, "documents"))
+    rebuilt = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(rebuilt, 256).alias("restored_sha256"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every embedding in eight bytes, with the error that this brings."""
+    return vector_codes.compress_vectors(read_table(spark, base_dir, "embeddings"))
