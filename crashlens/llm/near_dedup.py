@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.graph import components
+from crashlens.llm.set_links import document_components, hashed_sets, plain_texts, prefix_links, similar_pairs
 from crashlens.llm.shingles import mix, shingle_sets
 from crashlens.llm.storage import written
 
@@ -59,78 +60,11 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, bands: i
                 rows.append((doc, len(hashes), *sums, keys))
             yield pd.DataFrame(rows, columns=["id", "n", "set_a", "set_b", "buckets"])
 
-    return _texts(docs, id_col, text_col).mapInPandas(
+    return plain_texts(docs, id_col, text_col).mapInPandas(
         sign, "id long, n long, set_a long, set_b long, buckets array<long>"
     )
 
 
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-
-
-def _sets(texts: DataFrame, words: int) -> DataFrame:
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            sets = [s.tobytes() for s in shingle_sets(pdf["text"].tolist(), words)]
-            yield pd.DataFrame({"id": pdf["id"], "hashes": sets})
-
-    return texts.mapInPandas(cut, "id long, hashes binary")
-
-
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """(id, own): how many shingles of each set no other of the sets has; none gives no row."""
-
-    def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for first in range(0, len(pdf), 1000):
-                part = pdf.iloc[first : first + 1000]
-                sizes = part["hashes"].str.len().to_numpy() // 8
-                hashes = np.frombuffer(b"".join(part["hashes"]), dtype=np.int64)
-                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), sizes), "shingle": hashes})
-
-    shingles = sets.mapInPandas(unfold, "id long, shingle long")
-    once = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    return once.groupBy("id").agg(F.count("*").alias("own"))
-
-
-def _beside_centres(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(rep, centre, inside, outside): how many shingles of a set its centre has, and the others."""
-
-    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            outside = [
-                np.setdiff1d(np.frombuffer(x, dtype=np.int64), np.frombuffer(y, dtype=np.int64), assume_unique=True)
-                for x, y in zip(pdf["left"], pdf["right"])
-            ]
-            inside = [len(x) // 8 - len(o) for x, o in zip(pdf["left"], outside)]
-            yield pdf[["rep", "centre"]].assign(inside=inside, outside=outside)
-
-    both = pairs.join(sets.select(F.col("id").alias("rep"), F.col("hashes").alias("left")), "rep").join(
-        sets.select(F.col("id").alias("centre"), F.col("hashes").alias("right")), "centre"
-    )
-    return both.select("rep", "centre", "left", "right").mapInPandas(
-        part, "rep long, centre long, inside long, outside array<long>"
-    )
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int, name: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            keep = []
-            for left, right in zip(pdf["left"], pdf["right"]):
-                x, y = np.frombuffer(left, dtype=np.uint64), np.frombuffer(right, dtype=np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pdf.loc[keep, ["a", "b"]]
-
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b"
-    )
-    return written(both.select("a", "b", "left", "right").mapInPandas(confirm, "a long, b long"), name)
-
-
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -143,12 +77,11 @@ def near_duplicates(
 
     Equal sets are reduced to one representative first.  Representatives that
     share a bucket are compared with the bucket's smallest id.  Where a bucket
-    still holds unconnected groups, its members are compared across those
-    groups, unless the shingles that they do not share rule a link out.  So a
-    large group of near copies costs about a comparison for each copy, and no
-    link is left out that could join two groups.
+    still holds unconnected sets, those are joined by their rarest shingles
+    (see :func:`prefix_links`).  So a large group of near copies costs about a
+    comparison for each copy, and no link is left out that could join two groups.
     """
-    texts = _texts(docs, id_col, text_col)
+    texts = plain_texts(docs, id_col, text_col)
     signed = written(signatures(docs, id_col, text_col, words, bands_needed(percent)), "signatures")
     own_set = ["n", "set_a", "set_b"]
     classes = written(
@@ -162,51 +95,15 @@ def near_duplicates(
     shared = written(members.join(centres.where("size > 1"), "bucket"), "shared_buckets")
     compared = shared.select(F.col("rep").alias("id")).distinct()
     # The merge hint keeps the plan, and what it moves, alike at every size.
-    sets = written(_sets(texts.join(compared.hint("merge"), "id", "left_semi"), words), "shingle_sets")
+    sets = written(hashed_sets(texts.join(compared.hint("merge"), "id", "left_semi"), words), "shingle_sets")
     near_in_size = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     stars = shared.where(f"rep != centre and {near_in_size}").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
-    links = _similar(stars.distinct(), sets, percent, "links_to_centres")
+    links = similar_pairs(stars.distinct(), sets, percent, "links_to_centres")
 
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
-    labelled = written(
-        shared.select("bucket", "centre", "rep", "n").join(groups, "rep", "left").withColumn("label", F.coalesce("component", "rep")),
-        "labelled_buckets",
-    )
-    sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("label", "size").alias("main"), F.count("*").alias("labels"))
-    unsettled = labelled.join(mixed.where("labels > 1"), "bucket").drop("labels", "component")
-    own = _own_shingles(sets.join(unsettled.select(F.col("rep").alias("id")).distinct().hint("merge"), "id", "left_semi"))
-    # A link needs this share of a set's shingles in the other set too.
-    unsettled = written(
-        unsettled.join(own.withColumnRenamed("id", "rep"), "rep", "left")
-        .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-        .where(f"100 * common >= {percent} * n").drop("own"),
-        "unsettled_buckets",
-    )
-    # Two sets that share too little with their bucket's centre to be alike in
-    # that alone must share a shingle that the centre lacks.
-    beside = written(_beside_centres(unsettled.select("rep", "centre").distinct(), sets), "beside_centres")
-    members = unsettled.join(beside.drop("outside"), ["rep", "centre"])
-    most = "least(common, other_common)"
-    possible = f"label != other_label and 100 * {most} >= {percent} * (n + m - {most})"
-    inside = f"{100 + percent} * least(inside, other_inside) >= {percent} * (n + m)"
-    renamed = {"rep": "other", "n": "m", "label": "other_label", "common": "other_common", "inside": "other_inside"}
-    in_buckets = (
-        members.where("label != main").join(members.drop("centre", "main").withColumnsRenamed(renamed), "bucket")
-        .where(f"{possible} and {inside} and (other_label = main or rep < other)")
-    )
-    facts = members.select("rep", "centre", "n", "label", "common").distinct()
-    outside = facts.join(beside.select("rep", "centre", F.explode("outside").alias("shingle")), ["rep", "centre"])
-    by_shingle = outside.join(outside.withColumnsRenamed(renamed), ["centre", "shingle"]).where(f"{possible} and rep < other")
-    pair = [F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")]
-    across = in_buckets.select(*pair).union(by_shingle.select(*pair)).distinct()
-    links = links.union(_similar(across, sets, percent, "links_across_groups"))
-    groups = components(links, "a", "b").withColumnRenamed("node", "rep")
-    placed = classes.select(*own_set, "rep").join(groups, "rep", "left").select(
-        *own_set, F.coalesce("component", "rep").alias("group")
-    )
-    component = F.coalesce("group", "id")
-    return signed.select("id", *own_set).join(placed, own_set, "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
-        F.col("id").eqNullSafe(component).alias("kept"),
-    )
+    labelled = shared.select("bucket", "rep").join(groups, "rep", "left").withColumn("label", F.coalesce("component", "rep"))
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    unsettled = written(labelled.join(mixed, "bucket").select(F.col("rep").alias("id")).distinct(), "unsettled_sets")
+    open_sets = sets.join(unsettled.hint("merge"), "id", "left_semi")
+    links = links.union(prefix_links(open_sets, percent, groups.withColumnRenamed("rep", "node")))
+    return document_components(signed, classes, links, id_col)

@@ -20,6 +20,7 @@ from crashlens.llm import (
     packing,
     repeated_text,
     secret_scan,
+    set_join,
     sharding,
     toxicity,
     url_filter,
@@ -164,6 +165,11 @@ def middle_filling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose 4-word shingles overlap by 85 % or more."""
+    return set_join.similar_documents(read_table(spark, base_dir, "documents"), words=4, percent=85)
+
+
 def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every embedding in eight bytes, with the error that this brings."""
     return vector_codes.compress_vectors(read_table(spark, base_dir, "embeddings"))

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from crashlens.llm import exact_dedup, near_dedup, repeated_text
+from crashlens.llm import exact_dedup, near_dedup, repeated_text, set_join
 from crashlens.llm.graph import components
 from tests.llm.conftest import ODD_TEXTS
 
@@ -64,10 +64,26 @@ def brute_components(texts: list[str | None], words: int, percent: int) -> dict[
     return {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def family(size: int = 120) -> list[str]:
+    """Made-up near copies of one text, edited so that some link only through others, all with one long common line."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(150)]
+    common, texts = " ".join(f"licence{i}" for i in range(40)), []
+    for i in range(size):
+        parts = list(words)
+        for k in range(rng.choice([0, 1, 2, 3, 4, 6])):
+            parts[rng.randrange(len(parts))] = f"new{rng.randrange(30)}x{i * (k % 2)}"
+        texts.append(" ".join([*parts[rng.randrange(12) :], common]))
+        texts.append(" ".join([*(f"alone{i}y{k}" for k in range(rng.randrange(4, 60))), common]))
+    return texts
+
+
 @pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
-def test_near_duplicates_match_brute_force(documents, words, percent):
-    texts = invented_texts() + ODD_TEXTS
-    found = near_dedup.near_duplicates(documents(texts, "bucket"), words=words, percent=percent).collect()
+@pytest.mark.parametrize("search", [near_dedup.near_duplicates, set_join.similar_documents])
+@pytest.mark.parametrize("made", [invented_texts, family])
+def test_near_duplicates_match_brute_force(documents, search, made, words, percent):
+    texts = made() + ODD_TEXTS
+    found = search(documents(texts, "bucket"), words=words, percent=percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_components(texts, words, percent)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
@@ -95,6 +111,7 @@ def test_empty_tables(documents, spark):
     none = documents(["x"]).where("false")
     assert exact_dedup.copy_groups(none).count() == 0
     assert near_dedup.near_duplicates(none).count() == 0
+    assert set_join.similar_documents(none).count() == 0
     assert repeated_text.remove_repeats(none).count() == 0
     assert components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
 
