@@ -19,9 +19,6 @@ from crashlens.llm.graph import components
 from crashlens.llm.shingles import shingle_sets
 from crashlens.llm.storage import written
 
-#: Sizes in one class differ by less than this factor.
-SIZE_STEP = 1.03
-
 
 def plain_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -76,30 +73,101 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int, name: str) ->
     return written(both.select("a", "b", "left", "right").mapInPandas(confirm, "a long, b long"), name)
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, n, own, prefix): the rarest shingles of each set that may have a similar one.
+def ranked_shingles(items: DataFrame, scope: list[str]) -> DataFrame:
+    """Each row's shingles that other rows have too, the rarest first.
 
-    ``prefix`` leaves out the ``own`` shingles that no other set has.
+    ``items`` has a row for each shingle: the columns ``scope``, ``shingle``
+    and what tells rows apart.  Only rows with equal ``scope`` are seen
+    together.  Adds ``ranked`` and ``counts``, in how many rows each occurs.
     """
+    counts = items.groupBy(*scope, "shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    row = [c for c in items.columns if c != "shingle"]
+    ranked = items.join(counts, [*scope, "shingle"]).groupBy(*row).agg(
+        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("ranked")
+    )
+    return ranked.select(*row, F.col("ranked.shingle").alias("ranked"), F.col("ranked.sets").alias("counts"))
+
+
+def _prefix(needed: F.Column) -> F.Column:
+    """So many of the rarest shingles that any row sharing ``needed`` of them or more shares one of these."""
+    return F.slice("ranked", F.lit(1), F.greatest(F.lit(0), F.size("ranked") - needed + 1).cast("int"))
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, n, strangeness, prefix) of the sets that may have a similar one."""
     shingles = unfolded(sets)
     sizes = sets.select("id", (F.length("hashes") / 8).cast("long").alias("n"))
-    own = F.coalesce("own", F.lit(0)).alias("own")
+    needed = F.expr(f"(n * {percent} + 99) div 100").alias("needed")
     # A set with too many shingles of its own is like no other.
     live = written(
-        sizes.join(own_shingles(shingles), "id", "left").select("id", "n", own).where(f"100 * (n - own) >= {percent} * n"),
+        sizes.join(own_shingles(shingles), "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n").select("id", "n", needed),
         "sets_with_common_shingles",
     )
-    common = shingles.join(live.hint("merge"), "id")
-    counts = common.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
-    length = F.expr(f"int(greatest(0, n - (n * {percent} + 99) div 100 + 1 - own))")
-    return common.join(counts, "shingle").groupBy("id", "n", "own").agg(ranked.alias("ranked")).select(
-        "id", "n", "own", F.slice("ranked", F.lit(1), length).alias("prefix")
+    ranked = ranked_shingles(shingles.join(live.hint("merge"), "id"), [])
+    # The least sum of differences to all sets around: shingles of most sets count for a set, others against it.
+    typical = F.expr("counts[size(counts) div 2]")
+    strangeness = F.col("n") * typical - 2 * F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    return ranked.select("id", "n", strangeness.alias("strangeness"), _prefix(F.col("needed")).alias("prefix")).where("size(prefix) > 0")
+
+
+def _changes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How sets differ from their centres: (id, label, n, centre, changed, beyond, shingles).
+
+    ``shingles`` are those that only one of the two has, and ``changed`` counts
+    them.  ``beyond`` is how many there are too many for the two to be similar,
+    times 100 + ``percent``; up to 0, they are similar.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            changed = [
+                np.setxor1d(np.frombuffer(x, dtype=np.int64), np.frombuffer(y, dtype=np.int64), assume_unique=True)
+                for x, y in zip(pdf["left"], pdf["right"])
+            ]
+            count = np.array([len(c) for c in changed], dtype=np.int64)
+            both = (pdf["left"].str.len() + pdf["right"].str.len()).to_numpy() // 8
+            beyond = (100 + percent) * count - (100 - percent) * both
+            yield pdf[["id", "label", "n", "centre"]].assign(changed=count, beyond=beyond, shingles=changed)
+
+    both = pairs.join(sets.select("id", F.col("hashes").alias("left")), "id").join(
+        sets.select(F.col("id").alias("centre"), F.col("hashes").alias("right")), "centre"
+    )
+    found = both.select("id", "label", "n", "centre", "left", "right").mapInPandas(
+        compare, "id long, label long, n long, centre long, changed long, beyond long, shingles array<long>"
     )
+    return written(found, "changes_to_centres")
+
 
+def _alike_in_changes(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with one centre, not both similar to it, that may be similar: both changed the same shingles.
 
-def _size_class(n: str) -> F.Column:
-    return F.floor(F.log(F.expr(n).cast("double")) / F.lit(float(np.log(SIZE_STEP)))).cast("int")
+    Say x has ``beyond`` changes too many to be similar to the centre.  By the
+    sizes of the sets, a similar y shares at least half of that plus
+    percent / (100 + percent) of its own changes with x.  So y needs few of its
+    rarest changes to meet a far x.  Each x stands in a class of ``beyond``,
+    and y in every class that it can reach, with the changes needed there.
+    """
+    whole = 100 + percent
+    step = 4 * whole
+    ranked = ranked_shingles(compared.withColumn("shingle", F.explode("shingles")).drop("shingles"), ["centre"])
+    ranked = written(ranked.drop("counts"), "ranked_changes")
+    least = F.greatest(F.lit(1), F.ceil(F.col("beyond") / 200))
+    far = ranked.where("beyond > 0").select(
+        "id", "label", "n", "centre", "changed", F.floor(F.col("beyond") / step).alias("class"), F.explode(_prefix(least)).alias("shingle")
+    )
+    reach = F.sequence(F.lit(0).cast("long"), F.floor(F.col("changed") * 200 / step))
+    met = ranked.withColumn("class", F.explode(reach)).withColumn(
+        "needed", F.greatest(F.lit(1), F.ceil((F.col("class") * step + 2 * percent * F.col("changed")) / (2 * whole)))
+    )
+    met = met.select(
+        F.col("id").alias("other"), F.col("label").alias("other_label"), F.col("n").alias("m"), "centre",
+        F.col("changed").alias("other_changed"), "beyond", "class", F.explode(_prefix(F.col("needed"))).alias("shingle"),
+    )
+    # Two sets differ in at least as many shingles as their distances to the centre do.
+    possible = f"label != other_label and {whole} * abs(changed - other_changed) <= {100 - percent} * (n + m)"
+    return far.join(met, ["centre", "class", "shingle"]).where(f"id != other and {possible}").select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
+    ).distinct()
 
 
 def prefix_links(sets: DataFrame, percent: int, known: DataFrame | None = None) -> DataFrame:
@@ -109,20 +177,23 @@ def prefix_links(sets: DataFrame, percent: int, known: DataFrame | None = None)
     or by the components in ``known`` (node, component).
 
     Sets with equal prefix and size form one group.  Each member is compared
-    with its group's first, and that with the plainest set that shares a prefix
-    shingle.  What this leaves apart is compared pair by pair, where sizes and
-    unshared shingles allow a link.
+    with its group's first, and that with a centre: of the sets that share a
+    prefix shingle, the one most like the others.  Among copies with edits that
+    is the original.  What this leaves apart can only be similar if it differs
+    from the centre in the same shingles, which tells the pairs left to compare.
     """
     known = sets.sparkSession.createDataFrame([], "node long, component long") if known is None else known
-    prefixed = _prefixes(sets, percent).where("size(prefix) > 0").join(known, F.col("id") == F.col("node"), "left")
+    prefixed = _prefixes(sets, percent).join(known, F.col("id") == F.col("node"), "left")
     label = F.coalesce("component", "id").alias("label")
-    prefixed = written(prefixed.select("id", "n", "own", "prefix", label), "shingle_prefixes")
-    groups = prefixed.groupBy("n", "prefix").agg(F.min(F.struct("own", "id", "label")).alias("first"))
+    prefixed = written(prefixed.select("id", "n", "strangeness", "prefix", label), "shingle_prefixes")
+    groups = prefixed.groupBy("n", "prefix").agg(F.min(F.struct("strangeness", "id", "label")).alias("first"))
     grouped = written(prefixed.join(groups, ["n", "prefix"]), "prefix_groups")
     postings = groups.select(F.explode("prefix").alias("shingle"), "n", "first")
-    plainest = postings.groupBy("shingle").agg(F.min(F.struct("first.own", "first.id", "first.label", "n")).alias("centre"))
+    centres = written(
+        postings.groupBy("shingle").agg(F.min(F.struct("first.strangeness", "first.id", "first.label", "n")).alias("centre")), "prefix_centres"
+    )
     near_in_size = f"100 * least(n, centre.n) >= {percent} * greatest(n, centre.n)"
-    to_centres = postings.join(plainest, "shingle").where(f"first.label != centre.label and {near_in_size}").select(
+    to_centres = postings.join(centres, "shingle").where(f"first.label != centre.label and {near_in_size}").select(
         F.col("first.id").alias("a"), F.col("centre.id").alias("b")
     )
     to_firsts = grouped.where("first.label != label").select(F.col("first.id").alias("a"), F.col("id").alias("b"))
@@ -132,28 +203,14 @@ def prefix_links(sets: DataFrame, percent: int, known: DataFrame | None = None)
     joined = links.union(prefixed.where("id != label").select("id", "label"))
     found = components(joined, "a", "b").withColumnRenamed("node", "id")
     labelled = grouped.join(found, "id", "left").select(
-        F.explode("prefix").alias("shingle"), "id", "n", (F.col("n") - F.col("own")).alias("common"),
-        F.coalesce("component", "id").alias("label"),
-    )
-    labelled = written(labelled, "labelled_prefixes")
-    sizes = labelled.groupBy("shingle", "label").agg(F.count("*").alias("members"))
-    apart = sizes.groupBy("shingle").agg(F.max_by("label", "members").alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    members = labelled.join(apart, "shingle").withColumn("size_class", _size_class("n"))
-    # Sizes that a similar set may have: its overlap is at most what the set shares with any other.
-    least = f"greatest(1, {percent} * n / 100)"
-    most = f"greatest({least}, common * {100 + percent} / {percent} - n)"
-    classes = F.sequence(_size_class(least) - 1, _size_class(most) + 1)
-    sought = members.where("label != main").withColumn("size_class", F.explode(classes))
-    others = members.drop("labels", "main").withColumnsRenamed(
-        {"id": "other", "n": "m", "common": "other_common", "label": "other_label"}
-    )
-    overlap = "least(common, other_common)"
-    possible = f"label != other_label and 100 * {overlap} >= {percent} * (n + m - {overlap})"
-    once = "(other_label = main or id < other)"
-    left = sought.join(others, ["shingle", "size_class"]).where(f"{possible} and {once}").select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
+        F.explode("prefix").alias("shingle"), "id", "n", F.coalesce("component", "id").alias("label")
     )
-    return links.union(similar_pairs(left.distinct(), sets, percent, "links_left_by_prefix"))
+    apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    members = labelled.join(apart.join(centres, "shingle").select("shingle", F.col("centre.id").alias("centre")), "shingle")
+    around = members.where("id != centre").select("id", "label", "n", "centre").distinct()
+    compared = _changes(around, sets, percent)
+    links = links.union(compared.where("beyond <= 0").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    return links.union(similar_pairs(_alike_in_changes(compared, percent), sets, percent, "links_left_by_prefix"))
 
 
 def document_components(signed: DataFrame, classes: DataFrame, links: DataFrame, id_col: str) -> DataFrame:
