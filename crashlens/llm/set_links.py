@@ -148,16 +148,21 @@ def _alike_in_changes(compared: DataFrame, percent: int) -> DataFrame:
     and y in every class that it can reach, with the changes needed there.
     """
     whole = 100 + percent
-    step = 4 * whole
+
+    def reached(beyond: F.Column) -> F.Column:  # the class of ``beyond``; each is half as wide again as the one before
+        return F.floor(F.log(F.greatest(beyond / whole, F.lit(1.0))) / F.log(F.lit(1.5))).cast("int")
+
     ranked = ranked_shingles(compared.withColumn("shingle", F.explode("shingles")).drop("shingles"), ["centre"])
     ranked = written(ranked.drop("counts"), "ranked_changes")
     least = F.greatest(F.lit(1), F.ceil(F.col("beyond") / 200))
     far = ranked.where("beyond > 0").select(
-        "id", "label", "n", "centre", "changed", F.floor(F.col("beyond") / step).alias("class"), F.explode(_prefix(least)).alias("shingle")
+        "id", "label", "n", "centre", "changed", reached(F.col("beyond")).alias("class"), F.explode(_prefix(least)).alias("shingle")
     )
-    reach = F.sequence(F.lit(0).cast("long"), F.floor(F.col("changed") * 200 / step))
-    met = ranked.withColumn("class", F.explode(reach)).withColumn(
-        "needed", F.greatest(F.lit(1), F.ceil((F.col("class") * step + 2 * percent * F.col("changed")) / (2 * whole)))
+    classes = F.explode(F.sequence(F.lit(0), reached(F.col("changed") * 200)))
+    # The least excess of a class, a little lower against rounding; that of the first is 0.
+    least_beyond = F.when(F.col("class") > 0, F.pow(F.lit(1.5), F.col("class")) * whole * (1 - 1e-9)).otherwise(0.0)
+    met = ranked.withColumn("class", classes).withColumn(
+        "needed", F.greatest(F.lit(1), F.ceil((least_beyond + 2 * percent * F.col("changed")) / (2 * whole) - 1e-6))
     )
     met = met.select(
         F.col("id").alias("other"), F.col("label").alias("other_label"), F.col("n").alias("m"), "centre",
