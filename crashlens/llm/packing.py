@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from crashlens.llm import bins
+from crashlens.llm.storage import kept_in_worker
 
 #: Pieces that one task packs.
 CELL_PIECES = 100_000
@@ -70,9 +70,8 @@ class WordTokenizer:
                     yield b"".join(map(self.known.__getitem__, parts))
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+    return kept_in_worker(("tokenizer", path), lambda: WordTokenizer(path))
 
 
 def tokenized_pieces(
@@ -103,12 +102,17 @@ def tokenized_pieces(
     )
 
 
-def with_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+def with_token_counts(
+    docs: DataFrame, tokenizer_file: str, text_col: str = "text", signs: dict[str, str] | None = None
+) -> DataFrame:
     """The rows of ``docs`` with ``tokens``, the number of each text's tokens, in place of the text.
 
     A text's end counts as one token, as in :func:`tokenized_pieces`; a null
-    text has that one alone.  The other columns pass through as they are.
+    text has that one alone.  ``signs`` names further columns, each with the
+    ASCII characters that it counts in the text.  The other columns pass
+    through as they are.
     """
+    counted = {name: chars.encode("ascii") for name, chars in (signs or {}).items()}
     kept = [c for c in docs.columns if c != text_col]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +120,15 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "tex
         for batch in batches:
             texts = [text or "" for text in batch.column(text_col).to_pylist()]
             tokens = pa.array([len(ids) // 4 + 1 for ids in encode(texts)], pa.int64())
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), tokens], names=[*kept, "tokens"])
-
-    return docs.mapInArrow(count, StructType([docs.schema[c] for c in kept]).add("tokens", LongType()))
+            raw = [text.encode("utf-8", "surrogatepass") for text in texts] if counted else []
+            found = [pa.array([len(r) - len(r.translate(None, chars)) for r in raw], pa.int64()) for chars in counted.values()]
+            names = [*kept, "tokens", *counted]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), tokens, *found], names=names)
+
+    schema = StructType([docs.schema[c] for c in kept])
+    for name in ("tokens", *counted):
+        schema = schema.add(name, LongType())
+    return docs.mapInArrow(count, schema)
 
 
 def pack(pieces: DataFrame, tokens: int, segments: int, loss_tokens: int) -> DataFrame:

@@ -143,8 +143,12 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mix_to_targets(docs: DataFrame) -> DataFrame:
     """Mix documents to tempered shares of source, language and form, counted in tokens."""
-    formed = docs.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("form"), "text")
-    sized = written(packing.with_token_counts(formed, tokenizer_file()), "document_sizes")
+    length = F.length(F.coalesce("text", F.lit(""))).alias("length")
+    counted = packing.with_token_counts(
+        docs.select("doc_id", "source", "lang", length, "text"), tokenizer_file(), signs=mixing.FORM_SIGNS
+    )
+    form = mixing.text_form(F.col("length"), F.col("signs"), F.col("lines")).alias("form")
+    sized = written(counted.select("doc_id", "source", "lang", "tokens", form), "document_sizes")
     targets = mixing.tempered_targets(sized, ["source", "lang", "form"], "tokens")
     return mixing.mix(sized, targets, "tokens")
 

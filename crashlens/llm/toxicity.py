@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.storage import written
+from crashlens.llm.storage import kept_in_worker, written
 
 #: Insults known before any training.
 SEED_TERMS = (
@@ -36,6 +36,9 @@ MISSPELLED, QUOTED = 0.7, 0.3
 #: Words and automaton states that a worker remembers before it starts afresh.
 REMEMBERED = 150_000
 
+#: Marks the one edit of a word as spent on its first letter.
+AT_FIRST = 2
+
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _QUOTES = re.compile("[\"“”„«»]")
 
@@ -46,14 +49,18 @@ class TermAutomaton:
     The lexicon is a trie.  A state holds the trie nodes that the letters read
     so far can reach, with the edits spent, which is the Levenshtein automaton
     of the word intersected with the trie.  Moves are worked out once and
-    kept.  The first letter must agree, and only terms of five letters or more
-    may be misspelled.
+    kept.  Only terms of five letters or more may be misspelled, and only
+    ``masked`` ones at the first letter, which may be missing or hidden behind
+    another sign.  Another letter there mostly makes another word.
     """
 
-    def __init__(self, stems: Iterable[str], terms: Iterable[str]):
+    def __init__(self, stems: Iterable[str], terms: Iterable[str], masked: Iterable[str] = ()):
         self.next: list[dict[str, int]] = [{}]
         self.stem_ends = {self._add(stem) for stem in stems}
-        self.term_ends = {self._add(term) for term in terms if len(term) >= 5}
+        whole = {term: self._add(term) for term in terms}
+        self.whole_ends = set(whole.values())
+        self.term_ends = {end for term, end in whole.items() if len(term) >= 5}
+        self.masked_ends = {self._add(term) for term in masked if len(term) >= 5}
         self.moves: dict[tuple[frozenset, str], frozenset] = {}
 
     def _add(self, term: str) -> int:
@@ -80,12 +87,21 @@ class TermAutomaton:
                 reached.update((child, 1) for child in self.next[node].values())
         return self._closed(reached) if reached else frozenset()
 
+    def _start(self, first: str) -> frozenset:
+        """The state after a word's first letter; an edit there counts as ``AT_FIRST``."""
+        initials = self.next[0].values()
+        reached = {(self.next[node][first], AT_FIRST) for node in initials if first in self.next[node]}
+        if first in self.next[0]:
+            reached.add((self.next[0][first], 0))
+        if not first.isalpha():
+            reached.update((node, AT_FIRST) for node in initials)
+        return self._closed(reached)
+
     def weight(self, word: str) -> float:
-        """1 for a stem at the start of the word, less for a misspelled term, else 0."""
-        start = self.next[0].get(word[:1])
-        if start is None:
+        """1 for a whole term or a stem at the start of the word, less for a misspelled term, else 0."""
+        state = self._start(word[0]) if word else frozenset()
+        if not state:
             return 0.0
-        state = self._closed({(start, 0)})
         if len(self.moves) > REMEMBERED:
             self.moves.clear()
         for letter in word[1:]:
@@ -96,16 +112,17 @@ class TermAutomaton:
             state = self.moves[state, letter]
             if not state:
                 return 0.0
-        if any(not edits and node in self.stem_ends for node, edits in state):
+        if any(not edits and (node in self.stem_ends or node in self.whole_ends) for node, edits in state):
             return 1.0
-        return MISSPELLED if any(node in self.term_ends for node, _ in state) else 0.0
+        misspelled = any(node in (self.masked_ends if edits == AT_FIRST else self.term_ends) for node, edits in state)
+        return MISSPELLED if misspelled else 0.0
 
 
 class AbuseMeter:
     """Adds up the hits of a text, each weighed by the words around it."""
 
     def __init__(self, stems: Iterable[str], terms: Iterable[str]):
-        self.automaton = TermAutomaton(stems, terms)
+        self.automaton = TermAutomaton(stems, terms, SEED_TERMS)
         self.clean: set[str] = set()
         self.hits: dict[str, float] = {}
 
@@ -182,7 +199,7 @@ def _measured(texts: DataFrame, stems: list[str], terms: list[str]) -> DataFrame
     """``texts`` (id, text) as (id, abuse), which rises from 0 towards 1 with the hits."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        meter = AbuseMeter(stems, terms)
+        meter = kept_in_worker(("abuse", *stems, "", *terms), lambda: AbuseMeter(stems, terms))
         for pdf in batches:
             yield pd.DataFrame({"id": pdf["id"], "abuse": [-math.expm1(-meter.measure(t)) for t in pdf["text"]]})
 
@@ -200,13 +217,13 @@ def toxicity_scores(
     as one without hits.  Without labels of both kinds the seed terms alone
     decide.  Other columns of either table are ignored.
 
-    Terms are the seeds and those learned from the labels.  A hit counts less
+    Terms are the seeds, as whole words, and those learned from the labels.  A hit counts less
     when misspelled, and less when the words around it quote or report it.  A
     logistic curve fitted on the labelled texts turns the sum into a score.
     """
-    sample = written(labelled.orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS), "toxicity_training")
+    sample = written(labelled.orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).repartition(16, "id"), "toxicity_training")
     stems, terms = learn_terms(sample)
-    stems, terms = sorted({*SEED_TERMS, *stems}), sorted({*SEED_TERMS, *terms})
+    stems, terms = sorted(stems), sorted({*SEED_TERMS, *terms})
     slope, offset = 5.0, -3.0
     if sample.select("toxic").distinct().count() == 2:
         measured = _measured(sample.select("id", F.coalesce("text", F.lit("")).alias("text")), stems, terms)

@@ -22,36 +22,58 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def canonical_address(host: Column, path: Column) -> Column:
+def url_address(url: Column) -> Column:
+    """Host, path and query of a url: what tells one page from another."""
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+    return F.concat(url_host(url), url_path(url), query)
+
+
+def canonical_address(url: Column) -> Column:
     """The address that a site's own variants lead to: no www or mobile host, index page or last slash."""
-    return F.concat(
-        F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.)", ""),
-        F.regexp_replace(F.regexp_replace(path, r"(/index)?\.html?$", ""), "/+$", ""),
+    path = F.regexp_replace(F.regexp_replace(url_path(url), r"(/index)?\.html?$", ""), "/+$", "")
+    host = F.regexp_replace(url_host(url), r"^(www|m)\.(?=[^.]+\.)", "")
+    return F.concat(host, path, F.regexp_extract(url_address(url), r"(?s)\?.*", 0))
+
+
+def resolved_url(link: Column, page: Column) -> Column:
+    """The url that a page's link leads to, relative links included; null for one that is no web address."""
+    site, path = F.concat(F.lit("http://"), url_host(page)), url_path(page)
+    folder = F.regexp_extract(path, r"(?s)^.*/", 0)
+    near = (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path, link))
+        .when(link.startswith("#") | (link == ""), F.lit(None))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
     )
+    # "." and ".." name the folder itself and the one above.
+    steps = F.split(url_path(near), "/")
+    ends_open = F.when(F.element_at(steps, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    kept = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda above, step: F.when(step == "..", F.slice(above, F.lit(1), F.greatest(F.size(above) - 1, F.lit(1))))
+        .when(step == ".", above).otherwise(F.concat(above, F.array(step))),
+    )
+    query = F.regexp_extract(url_address(near), r"(?s)\?.*", 0)
+    return F.concat(F.lit("http://"), url_host(near), F.array_join(F.concat(kept, ends_open), "/"), query)
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(source, target) addresses that the pages declare equal.
 
     These are each page's canonical link and immediate redirect, and the
-    canonical form of its own address.  Relative links without a leading slash
-    are not followed.
+    canonical form of its own address.  Addresses keep their query, since it
+    can tell pages apart.
     """
-    html = F.coalesce(html_col, F.lit(""))
-    tag = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
-    canonical = F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\brefresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
-    own = F.concat(host, path)
-
-    def target(link: Column) -> Column:
-        near = F.when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(
-            link.startswith("/"), F.concat(F.lit("http://"), host, link)
-        ).otherwise(link)
-        return F.nullif(F.concat(url_host(near), url_path(near)), F.lit(""))
-
-    targets = F.array(target(canonical), target(refresh), canonical_address(host, path))
-    links = pages.select(own.alias("source"), F.explode(F.array_distinct(targets)).alias("target"))
+    html, url = F.coalesce(html_col, F.lit("")), F.col(url_col)
+    link = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
+    canonical = F.regexp_extract(link, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    meta = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*>""", 0)
+    refresh = F.regexp_extract(meta, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
+    found = [url_address(resolved_url(F.replace(x, F.lit("&amp;"), F.lit("&")), url)) for x in (canonical, refresh)]
+    links = pages.select(url_address(url).alias("source"), F.explode(F.array_distinct(F.array(*found, canonical_address(url)))).alias("target"))
     return links.where("source != '' and target != '' and source != target")
 
 
@@ -63,7 +85,7 @@ def judge_urls(
     ``rules`` has (host, path, verdict).  A rule fits its host and all
     subdomains where the path begins with the rule's; of two rules of one
     length the one with the longer host wins.  ``links`` has (source, target)
-    addresses, host and path joined, that stand for one page.  An address
+    addresses, host, path and query joined, that stand for one page.  An address
     without a rule is blocked when links connect it, over any number of
     steps, with an address that a rule blocks, be it among ``pages`` or not; a
     rule that allows an address always outranks that.  All else is allowed, a null url too.
@@ -71,20 +93,23 @@ def judge_urls(
     Returns (id, host, path, rule, verdict), one row for each row of
     ``pages``.  Other columns are ignored.
     """
-    seen = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    url = F.col(url_col)
+    seen = pages.select(
+        F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"), url_address(url).alias("address")
+    )
     links = written(links.select("source", "target"), "address_links")
-    ends = links.select(F.explode(F.array("source", "target")).alias("address")).where("address is not null").select(
-        F.regexp_extract("address", "^[^/]*", 0).alias("host"), F.regexp_extract("address", "(?s)/.*", 0).alias("path")
+    ends = links.select(F.explode(F.array("source", "target")).alias("node")).where("node is not null").distinct().select(
+        "node", F.regexp_extract("node", "^[^/?]*", 0).alias("host"), F.regexp_extract("node", r"(?s)^[^/?]*(/[^?]*)", 1).alias("path")
     )
-    ruled = written(_fitting_rules(seen.select("host", "path").union(ends).distinct(), rules), "ruled_addresses")
+    ruled = written(_fitting_rules(seen.select("host", "path").union(ends.select("host", "path")).distinct(), rules), "ruled_addresses")
 
     linked = components(links, "source", "target").withColumnRenamed("component", "group")
-    blocked = ruled.where("verdict = 'block'").select(F.concat("host", "path").alias("node"))
+    blocked = ends.join(ruled.where("verdict = 'block'"), ["host", "path"]).select("node")
     blocked_groups = linked.join(blocked, "node").select("group").distinct()
     aliases = linked.join(blocked_groups, "group", "left_semi").select(F.col("node").alias("address"), F.lit(True).alias("alias"))
     return (
         seen.join(ruled, ["host", "path"], "left")
-        .withColumn("address", F.concat("host", "path")).join(aliases, "address", "left")
+        .join(aliases, "address", "left")
         .select(
             F.col("id").alias(id_col), "host", "path", "rule",
             F.coalesce("verdict", F.when(F.col("alias"), "block").otherwise("allow")).alias("verdict"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from urllib.parse import urljoin, urlsplit
+
 import numpy as np
 import pytest
 
@@ -31,6 +33,13 @@ def made_up_posts(seed: int, n: int) -> list[tuple[int, str, int]]:
     return rows
 
 
+def test_masked_first_letters_are_found():
+    found = toxicity.AbuseMeter([], toxicity.SEED_TERMS)
+    # Made-up comments.
+    assert all(found.measure(f"what a {word} you are") == toxicity.MISSPELLED for word in ("1diot", "diot", "@sshole", "*diot"))
+    assert all(found.measure(f"the {word} was fine") == 0 for word in ("boron", "closer", "regenerate", "retardant"))
+
+
 def test_toxicity_learns_terms_and_forgives_quotes(spark, documents):
     labelled = spark.createDataFrame(made_up_posts(1, 400), "id long, text string, toxic int")
     held_out = made_up_posts(2, 200)
@@ -132,7 +141,28 @@ def test_page_links_read_canonical_links_and_redirects(spark):
     html = '<link href="/b" rel="canonical"><meta http-equiv="refresh" content="0; url=http://C.org/d?q">'
     pages = spark.createDataFrame([("http://www.a.org/x/", html), (None, None)], "url string, html string")
     found = {tuple(r) for r in url_filter.page_links(pages).collect()}
-    assert found == {("www.a.org/x/", "www.a.org/b"), ("www.a.org/x/", "c.org/d"), ("www.a.org/x/", "a.org/x")}
+    assert found == {("www.a.org/x/", "www.a.org/b"), ("www.a.org/x/", "c.org/d?q"), ("www.a.org/x/", "a.org/x")}
+
+
+def test_queries_tell_pages_apart(spark):
+    html = '<meta content="0; url=http://a.net/es/1" http-equiv="refresh">'
+    pages = spark.createDataFrame(
+        [(1, "http://b.org/w?p=1", html), (2, "http://b.org/w?p=2", None), (3, "http://b.org/w?p=1#top", None)],
+        "page_id long, url string, html string",
+    )
+    rules = spark.createDataFrame([("net", "/es/", "block")], "host string, path string, verdict string")
+    got = url_filter.judge_urls(pages, rules, url_filter.page_links(pages)).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "allow", 3: "block"}
+
+
+def test_links_resolve_as_a_browser_does(spark):
+    page = "http://a.org/x/y/z?q=1"
+    links = ["b", "./b", "../b?c", "../../../b", "/b/../c", "?n=2", "//c.org/d", "https://C.org/e", "..", ".", "b/"]
+    table = spark.createDataFrame([(x, page) for x in links], "link string, page string")
+    got = {r[0]: r[1] for r in table.select("link", url_filter.url_address(url_filter.resolved_url(table["link"], table["page"]))).collect()}
+    for link in links:
+        parts = urlsplit(urljoin(page, link))
+        assert got[link] == parts.netloc.lower() + parts.path + (f"?{parts.query}" if parts.query else ""), link
 
 
 def test_neighbours_match_brute_force(spark):
