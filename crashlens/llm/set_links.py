@@ -36,7 +36,7 @@ def hashed_sets(texts: DataFrame, words: int) -> DataFrame:
 
 
 def unfolded(sets: DataFrame) -> DataFrame:
-    """(id, shingle): a row for each shingle of each set."""
+    """(id, n, shingle): a row for each shingle of each set, with the set's size."""
 
     def unfold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -44,9 +44,10 @@ def unfolded(sets: DataFrame) -> DataFrame:
                 part = pdf.iloc[first : first + 1000]
                 sizes = part["hashes"].str.len().to_numpy() // 8
                 hashes = np.frombuffer(b"".join(part["hashes"]), dtype=np.int64)
-                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), sizes), "shingle": hashes})
+                row = {"id": np.repeat(part["id"].to_numpy(), sizes), "n": np.repeat(sizes, sizes), "shingle": hashes}
+                yield pd.DataFrame(row)
 
-    return sets.select("id", "hashes").mapInPandas(unfold, "id long, shingle long")
+    return sets.select("id", "hashes").mapInPandas(unfold, "id long, n long, shingle long")
 
 
 def own_shingles(shingles: DataFrame) -> DataFrame:
@@ -95,19 +96,18 @@ def _prefix(needed: F.Column) -> F.Column:
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """(id, n, strangeness, prefix) of the sets that may have a similar one."""
-    shingles = unfolded(sets)
     sizes = sets.select("id", (F.length("hashes") / 8).cast("long").alias("n"))
-    needed = F.expr(f"(n * {percent} + 99) div 100").alias("needed")
     # A set with too many shingles of its own is like no other.
     live = written(
-        sizes.join(own_shingles(shingles), "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n").select("id", "n", needed),
+        sizes.join(own_shingles(unfolded(sets)), "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n").select("id"),
         "sets_with_common_shingles",
     )
-    ranked = ranked_shingles(shingles.join(live.hint("merge"), "id"), [])
+    ranked = ranked_shingles(unfolded(sets.join(live.hint("merge"), "id", "left_semi")), [])
+    needed = F.expr(f"(n * {percent} + 99) div 100")
     # The least sum of differences to all sets around: shingles of most sets count for a set, others against it.
     typical = F.expr("counts[size(counts) div 2]")
     strangeness = F.col("n") * typical - 2 * F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
-    return ranked.select("id", "n", strangeness.alias("strangeness"), _prefix(F.col("needed")).alias("prefix")).where("size(prefix) > 0")
+    return ranked.select("id", "n", strangeness.alias("strangeness"), _prefix(needed).alias("prefix")).where("size(prefix) > 0")
 
 
 def _changes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
