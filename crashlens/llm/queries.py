@@ -30,7 +30,7 @@ from crashlens.llm.storage import read_table, written
 
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
-SEQUENCE_SEGMENTS = 64
+SEQUENCE_SEGMENTS = 512
 END_OF_TEXT = 1
 
 
@@ -73,7 +73,9 @@ def packed_pieces(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     slots = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, SEQUENCE_SEGMENTS, SEQUENCE_TOKENS)
     packed = slots.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     if with_ids:
-        packed = packed.join(pieces.select("doc_id", "start", "ids_crc32", "ids").distinct(), ["doc_id", "start", "ids_crc32"])
+        ids = pieces.select(F.col("doc_id").alias("doc"), F.col("start").alias("at"), F.col("ids_crc32").alias("crc"), "ids")
+        same_piece = F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("start") == F.col("at")) & (F.col("ids_crc32") == F.col("crc"))
+        packed = packed.join(ids.distinct(), same_piece).drop("doc", "at", "crc")
     return packed
 
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import kept_in_worker, written
@@ -33,6 +33,8 @@ WINDOW = 8
 STEM_LETTERS = range(4, 9)
 #: What a hit counts when misspelled, and when quoted.
 MISSPELLED, QUOTED = 0.7, 0.3
+#: Score from which a text is toxic.
+TOXIC_FROM = 0.7
 #: Words and automaton states that a worker remembers before it starts afresh.
 REMEMBERED = 150_000
 
@@ -195,46 +197,56 @@ def learn_terms(labelled: DataFrame) -> tuple[list[str], list[str]]:
     return stems, terms
 
 
-def _measured(texts: DataFrame, stems: list[str], terms: list[str]) -> DataFrame:
-    """``texts`` (id, text) as (id, abuse), which rises from 0 towards 1 with the hits."""
+def _abuse(stems: list[str], terms: list[str], text_col: str) -> Column:
+    """A column that rises from 0 towards 1 with the hits of a text; null counts as empty."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         meter = kept_in_worker(("abuse", *stems, "", *terms), lambda: AbuseMeter(stems, terms))
-        for pdf in batches:
-            yield pd.DataFrame({"id": pdf["id"], "abuse": [-math.expm1(-meter.measure(t)) for t in pdf["text"]]})
+        for texts in batches:
+            yield pd.Series([-math.expm1(-meter.measure(t)) for t in texts], dtype="float64")
 
-    return texts.mapInPandas(run, "id long, abuse double")
+    return measure(F.coalesce(text_col, F.lit("")))
+
+
+def _fitted_score(labelled: DataFrame, text_col: str) -> Column:
+    """The score of a text, by terms and a logistic curve fitted on ``labelled``."""
+    sample = written(labelled.orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).repartition(16, "id"), "toxicity_training")
+    stems, terms = learn_terms(sample)
+    stems, terms = sorted(stems), sorted({*SEED_TERMS, *terms})
+    slope, offset = 5.0, -3.0
+    if sample.select("toxic").distinct().count() == 2:
+        measured = sample.select(F.col("toxic").cast("double").alias("label"), _abuse(stems, terms, "text").alias("abuse"))
+        rows = VectorAssembler(inputCols=["abuse"], outputCol="features").transform(measured)
+        model = LogisticRegression(regParam=1e-4, standardization=False).fit(rows)
+        if model.coefficients[0] > 0:
+            slope, offset = float(model.coefficients[0]), float(model.intercept)
+    return 1 / (1 + F.exp(-(_abuse(stems, terms, text_col) * slope + offset)))
 
 
 def toxicity_scores(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.7
+    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = TOXIC_FROM
 ) -> DataFrame:
     """Score every text from 0 to 1 and predict toxic from ``threshold`` on.
 
     ``labelled`` has (id, text, toxic) with toxic 0 or 1; at most
     ``TRAINING_TEXTS`` of its rows are read.  Returns (id, score, predicted),
-    one row for each row of ``docs``.  A null text counts as empty and scores
-    as one without hits.  Without labels of both kinds the seed terms alone
-    decide.  Other columns of either table are ignored.
+    one row for each row of ``docs``, repeated and null ids included.  A null
+    text counts as empty and scores as one without hits.  Without labels of
+    both kinds the seed terms alone decide.  Other columns of either table are
+    ignored.
 
     Terms are the seeds, as whole words, and those learned from the labels.  A hit counts less
     when misspelled, and less when the words around it quote or report it.  A
     logistic curve fitted on the labelled texts turns the sum into a score.
     """
-    sample = written(labelled.orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS).repartition(16, "id"), "toxicity_training")
-    stems, terms = learn_terms(sample)
-    stems, terms = sorted(stems), sorted({*SEED_TERMS, *terms})
-    slope, offset = 5.0, -3.0
-    if sample.select("toxic").distinct().count() == 2:
-        measured = _measured(sample.select("id", F.coalesce("text", F.lit("")).alias("text")), stems, terms)
-        rows = VectorAssembler(inputCols=["abuse"], outputCol="features").transform(
-            measured.join(sample.select("id", F.col("toxic").cast("double").alias("label")), "id")
-        )
-        model = LogisticRegression(regParam=1e-4, standardization=False).fit(rows)
-        if model.coefficients[0] > 0:
-            slope, offset = float(model.coefficients[0]), float(model.intercept)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    score = 1 / (1 + F.exp(-(F.col("abuse") * slope + offset)))
-    return _measured(texts, stems, terms).select(
-        F.col("id").alias(id_col), score.alias("score"), (score >= threshold).cast("int").alias("predicted")
-    )
+    scored = docs.select(F.col(id_col).cast("long").alias(id_col), _fitted_score(labelled, text_col).alias("score"))
+    return scored.select(id_col, "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labelled: DataFrame, text_col: str = "text", threshold: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``docs`` that :func:`toxicity_scores` would not call toxic, unchanged.
+
+    Each row is judged by its own text, so its id may be null or repeated.
+    """
+    return docs.where(_fitted_score(labelled, text_col) < threshold)
