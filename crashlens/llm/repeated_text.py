@@ -5,7 +5,8 @@ Every window of ``WINDOW`` bytes is assigned to an anchor inside it: the
 windows need to be compared only where their anchors repeat.  A segment is a
 run of windows with one anchor.  Segments that agree as a whole are settled by
 one row each.  Single windows are compared only in the first segment of each
-kind, and only where the strings around the anchor repeat too.
+kind, and only where the strings around the anchor repeat too.  A text that
+equals an earlier one goes as a whole and has no segments.
 """
 
 from __future__ import annotations
@@ -120,11 +121,32 @@ def _filter(keys: DataFrame) -> KeyFilter:
     return KeyFilter(bits)
 
 
-def _scan(texts: DataFrame, schema: str, rows: Callable[[Windows, np.ndarray], pd.DataFrame]) -> DataFrame:
-    """Apply ``rows`` to the windows of each block of texts and their ids."""
+def _whole_copies(texts: DataFrame) -> tuple[DataFrame, KeyFilter]:
+    """(id, low, high) of the texts that equal an earlier one, and a filter that only such ids pass.
+
+    An id whose slot it shares with a text that is no copy does not pass.  So
+    a fuller filter lets fewer copies be skipped, which costs time alone.
+    """
+    digest = F.sha2("text", 256).alias("digest")
+    sized = written(
+        texts.where(F.octet_length("text") >= WINDOW).select("id", F.octet_length("text").cast("long").alias("high"), digest),
+        "text_digests",
+    )
+    firsts = sized.groupBy("digest").agg(F.min("id").alias("first"))
+    marked = written(sized.join(firsts, "digest").select("id", "high", (F.col("id") > F.col("first")).alias("copied")), "marked_copies")
+    slot = F.col("id").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("key")
+    settled = marked.groupBy(slot).agg(F.bool_and("copied").alias("settled")).where("settled").select("key")
+    return marked.where("copied").select("id", F.lit(0).cast("long").alias("low"), "high"), _filter(settled)
+
+
+def _scan(
+    texts: DataFrame, settled: KeyFilter, schema: str, rows: Callable[[Windows, np.ndarray], pd.DataFrame]
+) -> DataFrame:
+    """Apply ``rows`` to the windows of each block of texts and their ids, but for ids that pass ``settled``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            pdf = pdf[~settled.passes(pdf["id"].to_numpy())]
             ids, block, size = [], [], 0
             for doc, text in zip(pdf["id"], pdf["text"]):
                 ids.append(doc)
@@ -145,12 +167,13 @@ def _place(doc: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(id, low, high): byte ranges of each text made of windows that start earlier elsewhere."""
+    whole_copies, settled = _whole_copies(texts)
 
     def anchors(w: Windows, ids: np.ndarray) -> pd.DataFrame:
         keys, n = np.unique(w.key[w.first], return_counts=True)
         return pd.DataFrame({"key": keys, "n": n})
 
-    counted = _scan(texts, "key long, n long", anchors).groupBy("key").agg(F.sum("n").alias("n"))
+    counted = _scan(texts, settled, "key long, n long", anchors).groupBy("key").agg(F.sum("n").alias("n"))
     repeated = _filter(counted.where("n > 1"))
 
     def candidates(w: Windows, ids: np.ndarray) -> pd.DataFrame:
@@ -176,7 +199,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         return pd.concat([rows[~again], own]).astype({"key": "Int64", "whole": "Int64"})
 
     segments = written(
-        _scan(texts, "key long, whole long, id long, low long, size long", candidates), "text_segments"
+        _scan(texts, settled, "key long, whole long, id long, low long, size long", candidates), "text_segments"
     )
     earliest = F.min(F.struct("id", "low")).alias("earliest")
     keyed = segments.where("key is not null")
@@ -216,7 +239,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
             keys, n = np.unique(w.around(left[new], block).astype(np.int64), return_counts=True)
             return pd.DataFrame({"key": keys, "n": n})
 
-        found = _scan(texts, "key long, n long", strings).groupBy("key").agg(F.sum("n").alias("n"))
+        found = _scan(texts, settled, "key long, n long", strings).groupBy("key").agg(F.sum("n").alias("n"))
         filters.append(_filter(found.where("n > 1")))
 
     def single(w: Windows, ids: np.ndarray) -> pd.DataFrame:
@@ -227,13 +250,13 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
             "low": w.at[left] - w.starts[doc],
         })
 
-    windows = written(_scan(texts, "key long, whole long, id long, low long", single), "single_windows")
+    windows = written(_scan(texts, settled, "key long, whole long, id long, low long", single), "single_windows")
     earliest = windows.groupBy("key", "whole").agg(F.min(F.struct("id", "low")).alias("earliest"), F.count("*").alias("n"))
     later = (
         windows.join(earliest.where("n > 1"), ["key", "whole"]).where("id != earliest.id or low != earliest.low")
         .select("id", "low", (F.col("low") + WINDOW).alias("high"))
     )
-    return within.union(copies).union(later)
+    return whole_copies.union(within).union(copies).union(later)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -90,6 +90,7 @@ def test_near_duplicates_match_brute_force(documents, search, made, words, perce
 
 def test_repeated_strings_match_brute_force(documents):
     texts = invented_texts() + ODD_TEXTS
+    texts += texts[:9] + [(texts[3] or "") + " " + (texts[5] or "")]  # whole copies, and a text made of two
     found = {r["doc_id"]: r for r in repeated_text.remove_repeats(documents(texts, "low")).collect()}
     seen, removed = set(), 0
     for i, text in enumerate(texts):
