@@ -23,12 +23,12 @@ def _needed(n: int) -> int:
 
 
 def _probed_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, n, set_a, set_b, needed, hashes): the size and two digests of each text's set, and its probes.
+    """(id, n, set_a, set_b, spare, hashes): the size and two digests of each text's set, and its probes.
 
     The probes are the shingles with the least hashes.  A set lacks at most
     100 - ``percent`` percent of its shingles in a similar one; with
-    :func:`_needed` probes beyond that, ``needed`` of them are in the other's
-    probes too.
+    :func:`_needed` probes beyond that, all but ``spare`` of them are in the
+    other's probes too.
     """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -38,10 +38,11 @@ def _probed_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 n = len(hashes)
                 shared = -(-percent * n // 100)
                 sums = [int(mix(hashes + np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
-                rows.append((doc, n, *sums, _needed(shared), hashes[: n - shared + _needed(n)].tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "n", "set_a", "set_b", "needed", "hashes"])
+                probes = hashes[: n - shared + _needed(n)]
+                rows.append((doc, n, *sums, len(probes) - _needed(shared), probes.tobytes()))
+            yield pd.DataFrame(rows, columns=["id", "n", "set_a", "set_b", "spare", "hashes"])
 
-    return texts.mapInPandas(sign, "id long, n long, set_a long, set_b long, needed long, hashes binary")
+    return texts.mapInPandas(sign, "id long, n long, set_a long, set_b long, spare long, hashes binary")
 
 
 def similar_documents(
@@ -66,8 +67,7 @@ def similar_documents(
     classes = written(signed.where("n > 0").groupBy(*own_set).agg(F.min("id").alias("rep")), "set_classes")
     probes = signed.join(classes.select(F.col("rep").alias("id")).hint("merge"), "id", "left_semi")
     own = own_shingles(unfolded(probes))
-    n_probes = F.length("hashes") / 8
-    likely = probes.join(own, "id", "left").where(n_probes - F.coalesce("own", F.lit(0)) >= F.col("needed")).select("id")
+    likely = probes.join(own, "id", "left").where("coalesce(own, 0) <= spare").select("id")
     # The merge hint keeps the plan, and what it moves, alike at every size.
     sets = written(hashed_sets(texts.join(likely.hint("merge"), "id", "left_semi"), words), "likely_sets")
     return document_components(signed, classes, prefix_links(sets, percent), id_col)

@@ -129,7 +129,8 @@ def _changes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             beyond = (100 + percent) * count - (100 - percent) * both
             yield pdf[["id", "label", "n", "centre"]].assign(changed=count, beyond=beyond, shingles=changed)
 
-    both = pairs.join(sets.select("id", F.col("hashes").alias("left")), "id").join(
+    # Both sides rename the same columns, so Spark moves the sets only once.
+    both = pairs.join(sets.select(F.col("id").alias("member"), F.col("hashes").alias("left")), F.col("id") == F.col("member")).join(
         sets.select(F.col("id").alias("centre"), F.col("hashes").alias("right")), "centre"
     )
     found = both.select("id", "label", "n", "centre", "left", "right").mapInPandas(
