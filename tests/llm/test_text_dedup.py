@@ -10,6 +10,7 @@ import pytest
 
 from crashlens.llm import exact_dedup, near_dedup, repeated_text, set_join
 from crashlens.llm.graph import components
+from crashlens.llm.storage import written
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -88,7 +89,9 @@ def test_near_duplicates_match_brute_force(documents, search, made, words, perce
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
-def test_repeated_strings_match_brute_force(documents):
+@pytest.mark.parametrize("at_once", [0, repeated_text.KINDS_AT_ONCE])
+def test_repeated_strings_match_brute_force(documents, monkeypatch, at_once):
+    monkeypatch.setattr(repeated_text, "KINDS_AT_ONCE", at_once)
     texts = invented_texts() + ODD_TEXTS
     texts += texts[:9] + [(texts[3] or "") + " " + (texts[5] or "")]  # whole copies, and a text made of two
     found = {r["doc_id"]: r for r in repeated_text.remove_repeats(documents(texts, "low")).collect()}
@@ -108,6 +111,22 @@ def test_repeated_strings_match_brute_force(documents):
     assert removed > 5000
 
 
+def test_partly_repeated_strings_travel_as_one_row_for_each_segment(documents, monkeypatch):
+    """Made-up texts that differ in single words: their shared windows need fewer rows than there are windows."""
+    rows = {}
+
+    def counted(df, name):
+        table = written(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(repeated_text, "written", counted)
+    cut = repeated_text.remove_repeats(documents(invented_texts())).agg({"n_removed": "sum"}).first()[0]
+    assert cut > 5000
+    assert rows["single_windows"] == 0
+    assert 0 < rows["open_segments"] < cut / 20
+
+
 def test_empty_tables(documents, spark):
     none = documents(["x"]).where("false")
     assert exact_dedup.copy_groups(none).count() == 0
