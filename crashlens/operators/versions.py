@@ -12,6 +12,8 @@ collision_id, so joins on the key in the same plan reuse that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from crashlens import schema
 from crashlens.functions.parsing import lenient_int, trimmed_upper
 from crashlens.operators.typed import TYPED_CRASHES_SQL
 
+#: Slots that mark a set of crashes.  They are as many for any table; full ones only save less.
+MARK_SLOTS = 1 << 26
+
 
 def latest_versions(typed: DataFrame) -> DataFrame:
     """One row per collision_id: its greatest version; exact repeats collapse."""
@@ -30,15 +35,42 @@ def latest_versions(typed: DataFrame) -> DataFrame:
     )
 
 
+def split_by_keys(crashes: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``crashes`` that surely have none of ``keys``, and all other rows.
+
+    The keys are marked in slots of a hash, 64 to a row, which every task gets,
+    so ``crashes`` is not shuffled.  A crash that shares its slot with one of
+    the keys is among the other rows too.
+    """
+    slot = F.pmod(F.xxhash64(schema.KEY), F.lit(MARK_SLOTS))
+    word, bit = F.shiftright(slot, 6), F.pmod(slot, F.lit(64)).cast("int")
+    marks = keys.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks")
+    )
+    marked = crashes.join(F.broadcast(marks), word == F.col("_word"), "left")
+    is_marked = F.coalesce(F.getbit("_marks", bit) == 1, F.lit(False))
+    return marked.where(~is_marked).select(*crashes.columns), marked.where(is_marked).select(*crashes.columns)
+
+
+def current_versions(crashes: DataFrame, typing: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The same rows as ``latest_versions(typing(crashes))`` for a stored table where most crashes come once.
+
+    Those pass through as they are; only the others are shuffled and compared.
+    The table is read three times, once for its keys alone.
+    """
+    counts = crashes.groupBy(schema.KEY).agg(F.count(F.lit(1)).alias("n"))
+    once, repeated = split_by_keys(crashes, counts.where("n > 1"))
+    return typing(once).unionByName(latest_versions(typing(repeated)))
+
+
 def merge_delivery(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """The current crashes after a further delivery of typed rows.
 
-    Versions are compared only for the delivered crashes; all others pass
+    Versions are compared only for the delivered crashes; the others pass
     through, so a small delivery does not shuffle the whole table.
     """
-    keys = delivered.select(schema.KEY).distinct()
-    touched = current.join(keys, schema.KEY, "left_semi").unionByName(delivered)
-    return current.join(keys, schema.KEY, "left_anti").unionByName(latest_versions(touched))
+    others, touched = split_by_keys(current, delivered.select(schema.KEY))
+    return others.unionByName(latest_versions(touched.unionByName(delivered)))
 
 
 def late_arrivals(typed: DataFrame, max_days: int = 30) -> DataFrame:

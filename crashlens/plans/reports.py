@@ -33,7 +33,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def prepare_current(raw: DataFrame, out_dir: str) -> DataFrame:
     """Type and de-duplicate the raw extract, write the current crash table, read it back."""
-    return write_table(versions.latest_versions(typed.type_crashes(raw)), f"{out_dir}/current_crashes")
+    return write_table(versions.current_versions(raw, typed.type_crashes), f"{out_dir}/current_crashes")
 
 
 def exploratory_report_from(current: DataFrame, out_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The current crash table, written once per source snapshot and reused.
 
 Typing and de-duplicating the raw extract is the one expensive step that
-nearly every query shares: it parses every raw value and shuffles every row by
-collision_id.  Jobs therefore write the current crash table once to the
+nearly every query shares: it parses every raw value and compares the versions
+of every crash.  Jobs therefore write the current crash table once to the
 session's checkpoint folder and read that compact Parquet table afterwards.
 
 A written table is reused only for the same source snapshot and the same
@@ -75,6 +75,6 @@ def current_table(spark: SparkSession, raw_path: str) -> DataFrame:
         if raw_path.rstrip("/").endswith(".csv"):
             corrupt = read_corrupt_csv_records(spark, raw_path, multi_line=True)
             commit.write_version(corrupt, f"{folder}/corrupt_records")
-        current = versions.latest_versions(typed.type_crashes(read_raw_crashes(spark, raw_path)))
+        current = versions.current_versions(read_raw_crashes(spark, raw_path), typed.type_crashes)
         version = commit.write_version(current, folder)
     return spark.read.parquet(f"{folder}/{version}")

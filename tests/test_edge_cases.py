@@ -140,6 +140,28 @@ def test_latest_version_prefers_later_then_greater_row(spark):
     assert got[3].crash_date == dt.date(2024, 1, 1)
 
 
+@pytest.mark.parametrize("slots", [64, versions.MARK_SLOTS])
+def test_only_crashes_delivered_again_are_compared(spark, monkeypatch, slots):
+    monkeypatch.setattr(versions, "MARK_SLOTS", slots)
+    rows = [(i % 90 if i % 9 else None, i) for i in range(100)]
+    crashes = spark.createDataFrame(rows, "collision_id bigint, persons_killed int")
+    expected = sorted(versions.latest_versions(crashes).collect(), key=str)
+    compared, latest = [], versions.latest_versions
+
+    def counted(df):
+        compared.append(df.count())
+        return latest(df)
+
+    monkeypatch.setattr(versions, "latest_versions", counted)
+    assert sorted(versions.current_versions(crashes).collect(), key=str) == expected
+    delivered = spark.createDataFrame([(1, 500), (1, 400), (1000, 0)], crashes.schema)
+    merged = {r["collision_id"]: r["persons_killed"] for r in versions.merge_delivery(crashes.where("persons_killed < 50"), delivered).collect()}
+    assert (merged[1], merged[2], merged[1000]) == (500, 2, 0)
+    if slots > 64:
+        repeated = 12 + 2 * 8  # without a key, and those of 91 to 98 with their first deliveries
+        assert compared == [repeated, 4]
+
+
 def test_duplicate_deliveries_and_late_arrivals(spark):
     t1, t2 = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 3, 1, 8)
     rows = [
