@@ -118,7 +118,7 @@ def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current crash table written by the ingest: one greatest version per crash."""
     table, last = _compacted(spark, table_dir)
     newer = _log(spark, table_dir).where(F.col(BATCH_COLUMN) > last).drop(BATCH_COLUMN)
-    return latest_versions(newer if table is None else table.union(newer))
+    return versions.current_versions(newer if table is None else table.union(newer))
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
