@@ -14,6 +14,9 @@ from crashlens.operators.versions import CURRENT_CRASHES_CTE
 
 _KINDS = {"factor: ": [typed for _, typed in schema.FACTOR_COLUMNS], "vehicle: ": [typed for _, typed in schema.VEHICLE_COLUMNS]}
 
+#: Crashes whose items one task holds in memory.
+CRASHES_PER_TASK = 250_000
+
 
 def crash_items() -> Column:
     """The distinct factors and vehicle types of a crash, over all its vehicles, as labelled text."""
@@ -38,7 +41,9 @@ def factor_vehicle_patterns(current: DataFrame, min_percent: float = 1) -> DataF
         return current.sparkSession.createDataFrame([], schema_out)
     # A little below the bound, so that no set is lost to rounding; the filter is exact.
     miner = FPGrowth(itemsCol="items", minSupport=min(1.0, max(0.0, (min_percent / 100) * (1 - 1e-9))))
-    sets = miner.fit(current.select(crash_items().alias("items"))).freqItemsets
+    # Parts of the stored table grow with its files, and the miner keeps each part in memory.
+    spread = current.select(crash_items().alias("items")).repartition(-(-total // CRASHES_PER_TASK))
+    sets = miner.fit(spread).freqItemsets
     frequent = sets.where(F.col("freq") * 100 >= F.lit(min_percent) * F.lit(total)).select(
         F.array_sort("items").alias("items"), F.col("freq").alias("n_crashes")
     )

@@ -173,6 +173,16 @@ def test_patterns_agree_with_every_combination(spark):
     assert patterns.factor_vehicle_patterns(crashes(spark, [])).count() == 0
 
 
+def test_patterns_hold_few_crashes_in_each_task(spark, monkeypatch):
+    parts, fit = [], patterns.FPGrowth.fit
+    monkeypatch.setattr(patterns, "CRASHES_PER_TASK", 4)
+    monkeypatch.setattr(patterns.FPGrowth, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    made_up = [{"factor_1": "Ice", "vehicle_type_1": "Bus"}] * 10
+    found = patterns.factor_vehicle_patterns(crashes(spark, made_up).coalesce(1)).collect()
+    assert [(r["items"], r["n_crashes"]) for r in found] == [(["factor: ice", "vehicle: bus"], 10)]
+    assert parts == [3]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_pairs_match_sql(spark, data_dir, folder):
     found = jobs.factor_vehicle_patterns(spark, f"{data_dir}/{folder}").where("size(items) = 2")
