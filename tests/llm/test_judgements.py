@@ -137,6 +137,12 @@ def test_a_link_to_a_blocked_address_outside_the_pages_blocks(spark):
     assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "allow"}
 
 
+def test_page_links_search_each_page_once(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/", "")], "page_id long, url string, html string")
+    plan = url_filter.page_links(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("http-equiv") == 1
+
+
 def test_page_links_read_canonical_links_and_redirects(spark):
     html = '<link href="/b" rel="canonical"><meta http-equiv="refresh" content="0; url=http://C.org/d?q">'
     pages = spark.createDataFrame([("http://www.a.org/x/", html), (None, None)], "url string, html string")
