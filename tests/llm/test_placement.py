@@ -87,6 +87,29 @@ def test_loads_and_mix_count_the_tokens_that_packing_makes(documents, tokenizer_
     assert {r["doc_id"]: r["tokens"] for r in queries.mix_to_targets(documents(texts)).collect()} == want
 
 
+def test_new_words_keep_the_tokenizers_ids(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    signs = "".join(map(chr, range(256)))
+    texts = [signs, "word word, (word) it's IT'S 'see' x2y 10½ª\xb5", *(f"a{c}b {c}{c}1{c}" for c in signs)]
+    plain = Tokenizer.from_file(tokenizer_file)
+    tokenizer = packing.WordTokenizer(tokenizer_file)
+    got = [np.frombuffer(ids, dtype="<u4").tolist() for ids in tokenizer.encode(texts)]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert b"(word)" in tokenizer.known and "word" in tokenizer.known_runs and "(word)" not in tokenizer.known_runs
+
+
+def test_topics_come_from_the_words(documents, tokenizer_file):
+    rng = random.Random(5)
+    fields = ["goal match league striker referee", "flour oven butter dough sugar", "planet orbit comet galaxy lunar"]
+    fields += [" ".join(f"{stem}{end}" for end in ("ine", "ora", "ume")) for stem in ("bal", "cor", "dun", "fex", "gim", "hov", "jat", "kel", "lum")]
+    texts = [" ".join(rng.choices(fields[i % 12].split(), k=12)) + "." for i in range(600)]  # made up for the test
+    got = {r["doc_id"]: r["topic"] for r in queries.mix_to_targets(documents([*texts, None, "7 %"])).collect()}
+    topics_of = [{got[i] for i in range(field, 600, 12)} for field in range(12)]
+    assert sum(map(len, topics_of)) == len(set().union(*topics_of)) > 6  # no topic spans two fields
+    assert got[600] == got[601] == mixing.REST
+
+
 def test_raking_meets_all_targets_within_what_there_is():
     tokens = np.array([[800.0, 100.0], [50.0, 50.0]])
     targets = [np.array([0.7, 0.3]), np.array([0.6, 0.4])]
