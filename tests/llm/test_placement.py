@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -99,6 +100,20 @@ def test_new_words_keep_the_tokenizers_ids(tokenizer_file):
     assert b"(word)" in tokenizer.known and "word" in tokenizer.known_runs and "(word)" not in tokenizer.known_runs
 
 
+def test_new_words_are_learned_together_and_may_be_forgotten(tokenizer_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(packing, "TEXTS_AT_ONCE", 2)
+    texts = ["one two three four five", "", " two  six ", "漢字 one", "five one"]
+    plain, tokenizer, calls = Tokenizer.from_file(tokenizer_file), packing.WordTokenizer(tokenizer_file), []
+    learn = tokenizer.by_blanks.encode_batch_fast
+    tokenizer.by_blanks = SimpleNamespace(encode_batch_fast=lambda t, **how: calls.append(t) or learn(t, **how))
+    got = [np.frombuffer(ids, dtype="<u4").tolist() for ids in tokenizer.encode(texts)]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) == 3  # one for every two texts
+
+
 def test_topics_come_from_the_words(documents, tokenizer_file):
     rng = random.Random(5)
     fields = ["goal match league striker referee", "flour oven butter dough sugar", "planet orbit comet galaxy lunar"]
